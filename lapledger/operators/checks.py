@@ -56,21 +56,19 @@ def implies(premise: Column, conclusion: Column) -> Column:
     return ~premise.eqNullSafe(True) | conclusion
 
 
-def check_rows(
-    df: DataFrame, rules: Mapping[str, Column], weight: str | None = None, allow_empty: bool = True
-) -> DataFrame:
+def check_rows(df: DataFrame, rules: Mapping[str, Column], allow_empty: bool = True) -> DataFrame:
     """Test all rules in one pass: ``check_name``, ``checked_rows``, ``failed_rows`` and ``passed``.
 
-    A rule must be true on every row; null counts as a failure. On an aggregated table, ``weight``
-    names the column that says how many rows each line stands for.
+    A rule must be true on every row; null counts as a failure.
     """
-    rows = F.col(weight) if weight else F.lit(1)
+    return check_counts(df, F.lit(1), {name: F.when(rule, 0).otherwise(1) for name, rule in rules.items()}, allow_empty)
+
+
+def check_counts(df: DataFrame, rows: Column, failures: Mapping[str, Column], allow_empty: bool = True) -> DataFrame:
+    """The same report from an aggregated table, whose lines each stand for ``rows`` rows and so many ``failures``."""
     verdicts = (
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.zeroifnull(F.sum(F.when(rule, 0).otherwise(rows))).alias("failed_rows"),
-        )
-        for name, rule in rules.items()
+        F.struct(F.lit(name).alias("check_name"), F.zeroifnull(F.sum(failed)).alias("failed_rows"))
+        for name, failed in failures.items()
     )
     counted = df.agg(F.zeroifnull(F.sum(rows)).alias("checked_rows"), F.array(*verdicts).alias("verdicts"))
     passed = (F.col("failed_rows") == 0) & (F.lit(allow_empty) | (F.col("checked_rows") > 0))
@@ -93,7 +91,8 @@ def check_same_size(name: str, before: DataFrame, after: DataFrame) -> DataFrame
 
 def check_group_size(name: str, df: DataFrame, by: Sequence[str], most: int) -> DataFrame:
     """Check that no group has more than ``most`` rows; with 1, that ``by`` is a key."""
-    return check_rows(df.groupBy(*by).count(), {name: F.col("count") <= most}, weight="count")
+    size = F.col("count")
+    return check_counts(df.groupBy(*by).count(), size, {name: F.when(size > most, size)})
 
 
 def check_link(name: str, child: DataFrame, parent: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.checks import check_rows
+from lapledger.operators.checks import check_counts
 from lapledger.operators.ranking import number_rows
 
 TRAIN, TEST = "train", "test"
@@ -65,12 +65,12 @@ def check_holdout(df: DataFrame, divided: DataFrame, key: str, test_percent: int
         F.count_if((trains > 0) & (tests > 0)).alias("shared"),
         F.count_if(trains + tests != sources).alias("unaccounted"),
     )
-    rules = {
-        "sets_disjoint": F.col("shared") == 0,
-        "sets_complete": F.col("unaccounted") == 0,
-        "sizes_exact": tests == F.ceil(sources * test_percent / 100),
+    failures = {
+        "sets_disjoint": F.col("shared"),
+        "sets_complete": F.col("unaccounted"),
+        "sizes_exact": F.abs(tests - F.ceil(sources * test_percent / 100)),
     }
-    return check_rows(totals, rules, weight="sources")
+    return check_counts(totals, sources, failures)
 
 
 def with_shuffled(df: DataFrame, key: str, columns: Sequence[str], seed: int) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.operators.joins import lookup
-from lapledger.plans import cleaning, pit_stops, results
+from lapledger.plans import cleaning, frames, pit_stops, results
 from lapledger.sources.raw import read_raw_parquet
 
 
@@ -60,3 +60,8 @@ class Archive:
     @cached_property
     def pit_averages(self) -> DataFrame:
         return pit_stops.team_averages(self.team_pit_totals)
+
+    @cached_property
+    def frame(self) -> DataFrame:
+        """The training rows of the models."""
+        return frames.complete_rows(frames.frame_candidates(self.results, self.pit_averages))

@@ -49,6 +49,11 @@ def seconds() -> Column:
     return F.col("milliseconds") / 1000
 
 
+def used_columns(table: str, raw: DataFrame) -> DataFrame:
+    """A raw table narrowed to the columns that cleaning reads."""
+    return raw.select(*(name for name in raw.columns if name in CLEAN[table].names or name in RENAMED.get(table, {})))
+
+
 def clean_table(table: str, raw: DataFrame, *carried: str) -> DataFrame:
     """Give a raw table the columns, names and types of the clean layer, after any ``carried`` raw columns."""
     typed = raw.withColumnsRenamed(RENAMED.get(table, {}))

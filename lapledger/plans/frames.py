@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger import study
-from lapledger.operators.checks import check_rows, enforce, filled, implies
+from lapledger.operators.checks import CheckFailed, filled
 from lapledger.operators.joins import lookup
 from lapledger.operators.sampling import TEST, TRAIN
 from lapledger.plans.results import TEAM_SEASON, is_finisher
@@ -38,15 +38,21 @@ def complete_rows(candidates: DataFrame) -> DataFrame:
 def modeling_frame(results: DataFrame, pit_averages: DataFrame, strict: bool = False) -> DataFrame:
     """Build the training rows once, reporting how many finishers were dropped and whether that was expected."""
     candidates = materialize(frame_candidates(results, pit_averages))
-    rules = {
-        "circuit_present": filled("circuit_id"),
-        "dropped_only_before_pit_data": implies(
-            ~filled("avg_pit_stop_duration"), F.col("year") == study.SEASON_WITHOUT_PIT_DATA
-        ),
-    }
-    before, after = candidates.agg(F.count("*"), F.count("avg_pit_stop_duration")).first()
-    logger.info("modelling frame: %d finishers, %d left after dropping those without a pit mean", before, after)
-    enforce(check_rows(candidates, rules), strict=strict, always=["circuit_present"])
+    dropped = ~filled("avg_pit_stop_duration")
+    sizes = candidates.agg(
+        F.count("*").alias("before"),
+        F.count_if(~dropped).alias("after"),
+        F.count_if(dropped & (F.col("year") != study.SEASON_WITHOUT_PIT_DATA)).alias("unexpected"),
+        F.count_if(~filled("circuit_id")).alias("without_circuit"),
+    ).first()
+    logger.info("%d finishers, %d after dropping those without a pit mean", sizes.before, sizes.after)
+    if sizes.without_circuit:
+        raise CheckFailed(f"{sizes.without_circuit} finishers have no circuit")
+    if sizes.unexpected:
+        message = f"{sizes.unexpected} finishers from seasons with pit data were dropped for lack of a pit mean"
+        if strict:
+            raise CheckFailed(message)
+        logger.warning(message)
     return complete_rows(candidates)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapledger import study
-from lapledger.operators.checks import check_rows, filled
+from lapledger.operators.checks import check_counts, check_rows, filled
 from lapledger.operators.distribution import Distribution
 from lapledger.operators.joins import lookup
 from lapledger.plans.cleaning import seconds
@@ -87,7 +87,8 @@ def entry_totals(stops: DataFrame, results: DataFrame) -> DataFrame:
 def team_totals(entries: DataFrame, races: DataFrame, *race_columns: str) -> DataFrame:
     """Add up entry totals per team and year of ``races``. Stops without a team gather under a null one."""
     dated = lookup(entries.where(F.col("stops") > 0), races.select("race_id", "year", *race_columns), ["race_id"])
-    return dated.groupBy(*TEAM_SEASON, *race_columns).agg(*_sums(*_STOP_TOTALS))
+    ambiguous = F.sum(F.when(F.col("matching_results") > 1, F.col("stops"))).alias("ambiguous_stops")
+    return dated.groupBy(*TEAM_SEASON, *race_columns).agg(*_sums(*_STOP_TOTALS), ambiguous)
 
 
 def team_averages(totals: DataFrame) -> DataFrame:
@@ -97,9 +98,13 @@ def team_averages(totals: DataFrame) -> DataFrame:
 
 
 def check_team_totals(totals: DataFrame) -> DataFrame:
-    """Count stops of any length without a team, and averages for the season that should have no pit data."""
-    orphans = check_rows(totals, {"stop_has_a_team": filled("constructor_id")}, weight="stops")
-    return orphans.unionByName(check_rows(team_averages(totals), first_season_rule()))
+    """Count stops of any length with no result or several, and means for the season without pit data."""
+    failures = {
+        "stop_has_a_result": F.when(~filled("constructor_id"), F.col("stops")),
+        "stop_has_no_second_result": F.col("ambiguous_stops"),
+    }
+    matches = check_counts(totals, F.col("stops"), failures)
+    return matches.unionByName(check_rows(team_averages(totals), first_season_rule()))
 
 
 def first_season_rule() -> dict[str, Column]:

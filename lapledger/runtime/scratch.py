@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.runtime import files
+from lapledger.runtime.threads import map_concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -70,6 +72,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return ScratchTable(df).rows
 
 
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Materialize several independent tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return map_concurrently(spark, lambda name: materialize(tables[name]), tables)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` while keeping its partitions and row order exactly."""
     context = df.sparkSession.sparkContext

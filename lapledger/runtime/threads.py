@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -20,3 +20,8 @@ def map_concurrently(
     with ThreadPoolExecutor(workers) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
         return {item: future.result() for item, future in futures.items()}
+
+
+def call_concurrently(spark: SparkSession, calls: Mapping[Item, Callable[[], Result]]) -> dict[Item, Result]:
+    """Make several named calls side by side and return their results under the same names."""
+    return map_concurrently(spark, lambda name: calls[name](), calls)

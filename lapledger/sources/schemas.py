@@ -115,3 +115,9 @@ MODELING = {
 
 # A clean result under its own id: what delivered files carry and corrections refer to.
 KEYED_RESULT = schema(StructField("result_id", LONG), *CLEAN["race_results"])
+
+# Where a delivered result came from, in the order in which these decide between its versions.
+ISSUE = schema(issued_at=TimestampNTZType(), source_file_id=LONG, record_no=LONG)
+ISSUED_RESULT = schema(*KEYED_RESULT, *ISSUE)
+
+REJECTED_RECORD = schema(file_id=LONG, record_no=LONG, reason=TEXT, raw_text=TEXT)

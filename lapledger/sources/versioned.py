@@ -40,11 +40,13 @@ class AppendTable:
         self.folder = folder
         self.schema = schema
 
+    def has(self, version: int) -> bool:
+        return files.is_committed(self.spark, f"{self.folder}/rows-{version}")
+
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows``, unless this version has been written before."""
-        path = f"{self.folder}/rows-{version}"
-        if not files.is_committed(self.spark, path):
-            rows.select(*self.schema.names).write.parquet(path, mode="overwrite")
+        if not self.has(version):
+            rows.select(*self.schema.names).write.parquet(f"{self.folder}/rows-{version}", mode="overwrite")
 
     def read(self) -> DataFrame:
         versions = _committed_versions(self.spark, self.folder, "rows")
@@ -73,6 +75,9 @@ class KeyedTable:
         snapshot, updates = self._history()
         return max([snapshot, *updates])
 
+    def has(self, version: int) -> bool:
+        return version <= self.version()
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write_snapshot(rows, self.version() + 1)
@@ -116,6 +121,10 @@ class KeyedTable:
         untouched = scan(self.schema, "snapshot", [snapshot]).join(changes, self.keys, "left_anti")
         return changed.unionByName(untouched)
 
+    def written_in(self, version: int) -> DataFrame:
+        """The keys that one update inserted, replaced or deleted."""
+        return _read(self.spark, self.schema, [f"{self.folder}/update-{version}"]).select(*self.keys)
+
     def _history(self) -> tuple[int, list[int]]:
         """The latest snapshot, -1 without one, and the updates made since."""
         snapshot = max(_committed_versions(self.spark, self.folder, "snapshot"), default=-1)
