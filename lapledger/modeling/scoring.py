@@ -112,4 +112,5 @@ def improvement_ladder(scored: DataFrame, label: str, steps: list[str]) -> DataF
 
 def squared_error_curve(model: Model, rows: DataFrame) -> list[float]:
     """A boosted model's mean squared error on ``rows`` after each of its trees, from one pass."""
-    return model.regressor.evaluateEachIteration(model.vectorize(rows).withColumn(WEIGHT, F.lit(1.0)), "squared")
+    examples = model.vectorize(rows).withColumns({"label": F.col(model.features.label), WEIGHT: F.lit(1.0)})
+    return model.regressor.evaluateEachIteration(examples, "squared")

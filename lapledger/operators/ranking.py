@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapledger.runtime.scratch import materialize
+from lapledger.runtime.scratch import ScratchTable, materialize
 
 _SLICE = "_slice"
 
@@ -25,33 +25,42 @@ def running_totals(
     sums of the slices before it, so the only per-group window runs over one row per slice.
     Slices are Spark's sampled ranges, stored so that both passes see the same ones. A caller who
     knows the distribution can skip that step by passing ``slices``, an expression that never
-    falls along ``order``. Rows with a null group key are left out.
+    falls along ``order``. A table measured to be tiny is a single slice. Rows with a null group
+    key are left out.
     """
-    if slices is None:
-        sliced = materialize(df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    else:
+    if by:
+        df = df.dropna(subset=list(by))
+    if slices is not None:
         sliced = df.withColumn(_SLICE, slices)
+    elif (stored := ScratchTable(df)).is_small():
+        return _accumulate(stored.rows.coalesce(1), order, amounts, by)
+    else:
+        sliced = materialize(stored.rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+
     keys = [*by, _SLICE]
+    slice_sums = sliced.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    offsets = _accumulate(slice_sums, [_SLICE], amounts, by).drop(*amounts)
+    earlier_rows = _earlier(Window.partitionBy(*keys), order)
+    shifted = {
+        f"{name}_before": F.col(f"{name}_before") + F.zeroifnull(F.sum(name).over(earlier_rows)) for name in amounts
+    }
+    return sliced.join(offsets, keys).withColumns(shifted).select(*df.columns, *offsets.drop(*keys).columns)
+
 
+def _earlier(group: WindowSpec, order: Sequence[str]) -> WindowSpec:
+    return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _accumulate(df: DataFrame, order: Sequence[str], amounts: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Running totals by a plain window, for groups known to be small."""
     group = Window.partitionBy(*by or [F.lit(0)])
-    earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    slice_sums = sliced.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = slice_sums.select(
-        *keys,
-        *(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(f"{name}_offset") for name in amounts),
+    earlier_rows = _earlier(group, order)
+    return df.select(
+        "*",
+        *(F.zeroifnull(F.sum(name).over(earlier_rows)).alias(f"{name}_before") for name in amounts),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
 
-    earlier_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return sliced.join(offsets, keys).select(
-        *df.columns,
-        *(
-            (F.col(f"{name}_offset") + F.zeroifnull(F.sum(name).over(earlier_rows))).alias(f"{name}_before")
-            for name in amounts
-        ),
-        *(f"{name}_total" for name in amounts),
-    )
-
 
 def number_rows(df: DataFrame, order: Sequence[str], slices: Column | None = None) -> DataFrame:
     """Add ``row_no``, counted from 0 along ``order``, and ``row_total``, the table's size."""
@@ -64,8 +73,8 @@ def with_content_key(df: DataFrame, name: str) -> DataFrame:
 
     Copies of a row are interchangeable, so an arbitrary tie-break may spread them over many slices.
     """
-    stored = materialize(df.withColumn("_copy", F.monotonically_increasing_id()))
-    return number_rows(stored, [*df.columns, "_copy"]).select((F.col("row_no") + 1).alias(name), *df.columns)
+    told_apart = df.withColumn("_copy", F.monotonically_increasing_id())
+    return number_rows(told_apart, [*df.columns, "_copy"]).select((F.col("row_no") + 1).alias(name), *df.columns)
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int, place: str = "place") -> DataFrame:

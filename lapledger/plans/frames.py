@@ -17,17 +17,17 @@ from lapledger.sources.schemas import MODELING
 
 logger = logging.getLogger(__name__)
 
-FRAME_COLUMNS = MODELING["frame"].names
 LAST_TRAINING_SEASON = 2021
 
 
 def frame_candidates(results: DataFrame, pit_averages: DataFrame) -> DataFrame:
     """Finishers with their team's pit mean for the year, which is null where the team has none.
 
-    ``results`` are enriched results that also have ``result_id`` and ``circuit_id``. The mean
-    includes later races, so a model on these rows explains a season and does not forecast it.
+    ``results`` are enriched results with ``circuit_id`` and, if they have one, their ``result_id``. The
+    mean includes later races, so a model on these rows explains a season and does not forecast it.
     """
-    return lookup(results.where(is_finisher()), pit_averages, TEAM_SEASON, "left").select(*FRAME_COLUMNS)
+    candidates = lookup(results.where(is_finisher()), pit_averages, TEAM_SEASON, "left")
+    return candidates.select(*(name for name in MODELING["frame"].names if name in candidates.columns))
 
 
 def complete_rows(candidates: DataFrame) -> DataFrame:

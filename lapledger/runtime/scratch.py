@@ -13,6 +13,9 @@ from lapledger.runtime import files
 from lapledger.runtime.threads import map_concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SMALL_TABLE_SETTING = "spark.lapledger.smallTableBytes"
+
+_SMALL_TABLE_BYTES = 512 * 1024
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
@@ -57,6 +60,11 @@ class ScratchTable:
         df.write.parquet(self._path)
         self.rows = self._spark.read.schema(df.schema).parquet(self._path)
 
+    def is_small(self) -> bool:
+        """Whether the table is measured to be so small that spreading it over tasks would only add work."""
+        limit = int(self._spark.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_BYTES)))
+        return files.size(self._spark, self._path) <= limit
+
     def discard(self) -> None:
         """Free the table's space early; ``rows`` cannot be read afterwards."""
         system, location = files.locate(self._spark, self._path)

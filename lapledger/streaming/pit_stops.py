@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.checks import filled
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import keep_mentioned, lookup
 from lapledger.plans import cleaning, pit_stops
 from lapledger.plans.pit_stops import ENTRY
 from lapledger.plans.results import TEAM_SEASON
@@ -32,7 +32,8 @@ def track_team_averages(feed: DataFrame, results: DataFrame, races: DataFrame, t
 
     def handle(batch: DataFrame, number: int) -> None:
         reason = F.when(~filled("constructor_id"), "no_team").when(~filled("milliseconds"), "untimed")
-        with runner.cached(lookup(batch, entries, ENTRY, "left").withColumn("reason", reason)) as stops:
+        matched = lookup(batch, keep_mentioned(entries, batch, ["race_id"]), ENTRY, "left")
+        with runner.cached(matched.withColumn("reason", reason)) as stops:
             quarantine.append(stops.where(filled("reason")), number)
             service = stops.where(cleaning.in_seasons() & pit_stops.is_service()).select(
                 *TEAM_SEASON, F.lit(1).alias("service_stops"), F.col("milliseconds").alias("service_ms")

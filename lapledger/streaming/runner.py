@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lapledger.runtime.session import session_settings
 from lapledger.sources.schemas import RAW
 from lapledger.sources.versioned import AppendTable, KeyedTable
 
@@ -64,7 +65,8 @@ def start(
     """Call ``handle`` with every micro-batch and its number. After a restart the last one may come again."""
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
-    with _session_settings(stream.sparkSession, {**STATE_SETTINGS, **target.settings}):
+    # A query copies the session's settings as it starts, so they can be put back right afterwards.
+    with session_settings(stream.sparkSession, {**STATE_SETTINGS, **target.settings}):
         return writer.option("checkpointLocation", target.path("checkpoint")).start()
 
 
@@ -107,19 +109,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back right afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

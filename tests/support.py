@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lapledger.sources.schemas import RAW
 
@@ -22,6 +26,25 @@ def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def table(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
+    """A small table from literal rows."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def executed_plan(df: DataFrame) -> str:
+    """The plan as adaptive execution finally ran it."""
+    df.collect()
+    return plan(df)
+
+
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run a DuckDB statement over the raw tables of a folder."""
     if folder not in _connections:
@@ -48,10 +71,14 @@ def _same(found, expected, tolerance: float) -> bool:
 
 def assert_rows(df: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """Assert that ``df`` holds exactly these rows, in any order."""
-    found, wanted = sorted(map(tuple, df.collect()), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    assert_same_rows(df.collect(), expected, tolerance)
+
+
+def assert_same_rows(rows: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+    found, wanted = sorted(map(tuple, rows), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:5]} and {wanted[:5]}"
     for row, other in zip(found, wanted):
-        assert _same(row, other, tolerance), f"{df.columns}: {row} instead of {other}"
+        assert _same(row, other, tolerance), f"{row} instead of {other}"
 
 
 def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
@@ -66,16 +93,3 @@ def _spark_type(kind: str) -> str:
     if kind.endswith("[]"):
         return f"array<{_spark_type(kind[:-2])}>"
     return _SPARK_TYPE_NAMES.get(kind, kind.lower())
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
