@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from lapledger.functions.distributions import normal_two_sided, student_two_side
 Z_95 = 1.96
 
 _PERFECT = 1 - 1e-14
+_PAIR_SUMS = ("n", "x", "y", "xx", "xy", "yy")
 
 
 def varies(value: Column) -> Column:
@@ -32,17 +35,35 @@ def pearson(x: Column, y: Column) -> Column:
     return F.when(defined, _correlation(F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)))
 
 
-def weighted_pearson(x: Column, y: Column, weight: Column) -> Column:
-    """Aggregate: Pearson's r of complete pairs that each stand for ``weight`` rows.
+def pair_sums(x: Column, y: Column, weight: Column | None = None) -> Column:
+    """Aggregate: a struct of the sums and extremes of complete pairs, each standing for ``weight`` rows.
 
-    It works from raw moments, so centre values whose mean is far larger than their spread.
+    They can be pooled over groups later, and are exact for whole numbers. Centre values whose mean
+    is far larger than their spread.
     """
-    weight = weight.cast("double")
+    weight = F.lit(1.0) if weight is None else weight.cast("double")
+    terms = (weight, weight * x, weight * y, weight * x * x, weight * x * y, weight * y * y)
+    return _sums_and_extremes(dict(zip(_PAIR_SUMS, terms)), {"x": (x, x), "y": (y, y)})
+
+
+def pooled_sums(sums: Column) -> Column:
+    """Aggregate: the :func:`pair_sums` of several groups taken together."""
+    extremes = {axis: (sums[f"min_{axis}"], sums[f"max_{axis}"]) for axis in "xy"}
+    return _sums_and_extremes({name: sums[name] for name in _PAIR_SUMS}, extremes)
+
+
+def _sums_and_extremes(terms: Mapping[str, Column], extremes: Mapping[str, tuple[Column, Column]]) -> Column:
+    return F.struct(
+        *(F.sum(term).alias(name) for name, term in terms.items()),
+        *(F.min(low).alias(f"min_{axis}") for axis, (low, _) in extremes.items()),
+        *(F.max(high).alias(f"max_{axis}") for axis, (_, high) in extremes.items()),
+    )
 
-    def co_moment(a: Column, b: Column) -> Column:
-        return F.sum(weight * a * b) - F.sum(weight * a) * F.sum(weight * b) / F.sum(weight)
 
-    return F.when(varies(x) & varies(y), _correlation(co_moment(x, y), co_moment(x, x), co_moment(y, y)))
+def pearson_of_sums(sums: Column) -> Column:
+    """Pearson's r from :func:`pair_sums`, null if either side is constant."""
+    co_moments = (sums[a + b] - sums[a] * sums[b] / sums["n"] for a, b in ("xy", "xx", "yy"))
+    return F.when((sums["min_x"] < sums["max_x"]) & (sums["min_y"] < sums["max_y"]), _correlation(*co_moments))
 
 
 def correlation_p_value(r: Column, n: Column) -> Column:

@@ -36,9 +36,10 @@ def decimal_number(text: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """The value of ``3``, `` 3`` or ``3.0`` as a long; null for fractions, words and overflows.
 
-    The digits never pass through a double, so large ids stay exact.
+    The digits never pass through a double, so large ids stay exact. Bare digits, the usual case, skip the pattern.
     """
-    return F.when(text.rlike(_WHOLE), F.substring_index(text, ".", 1).try_cast("long"))
+    bare_digits = (F.ltrim(text, F.lit("0123456789")) == "") & (text != "")
+    return F.when(bare_digits, text).when(text.rlike(_WHOLE), F.substring_index(text, ".", 1)).try_cast("long")
 
 
 def csv_fields(line: Column) -> Column:

@@ -16,21 +16,21 @@ from lapledger.plans.results import era
 def wide_results(archive: Archive, races: DataFrame) -> DataFrame:
     """The results of ``races`` with names and pit figures. An unknown id leaves a null name; the row stays."""
 
-    def names(table: str, key: str, title: str) -> DataFrame:
-        name = F.concat("forename", F.lit(" "), "surname") if table == "drivers" else F.col("name")
-        return archive.raw(table).select(key, name.alias(title))
+    def names(entity: str) -> DataFrame:
+        name = F.concat("forename", F.lit(" "), "surname") if entity == "driver" else F.col("name")
+        return archive.raw(f"{entity}s").select(f"{entity}_id", name.alias(f"{entity}_name"))
 
     service = archive.raw("pit_stops").where(pit_stops.is_service())
     mean = pit_stops.mean_seconds(F.sum(F.col("milliseconds").cast("double")), F.count("*"))
     crews = service.groupBy(*pit_stops.ENTRY).agg(F.count("*").alias("service_stops"), mean.alias("mean_pit_seconds"))
-    venues = lookup(races, names("circuits", "circuit_id", "circuit_name"), ["circuit_id"], "left").select(
-        "race_id", "year", F.col("name").alias("race_name"), "circuit_name"
-    )
-
-    wide = lookup(archive.typed_results, venues, ["race_id"])
-    wide = lookup(wide, names("drivers", "driver_id", "driver_name"), ["driver_id"], "left")
-    wide = lookup(wide, names("constructors", "constructor_id", "constructor_name"), ["constructor_id"], "left")
-    return lookup(wide, crews, pit_stops.ENTRY, "left").select(
+    calendar = races.select("race_id", "year", "circuit_id", F.col("name").alias("race_name"))
+
+    # The largest join comes first, while the rows are still narrow.
+    wide = lookup(archive.typed_results, crews, pit_stops.ENTRY, "left")
+    wide = lookup(wide, calendar, ["race_id"])
+    for entity in ("driver", "constructor", "circuit"):
+        wide = lookup(wide, names(entity), [f"{entity}_id"], "left")
+    return wide.select(
         "result_id",
         "year",
         era(),

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.statistics import weighted_pearson
+from lapledger.functions.statistics import pair_sums, pearson_of_sums
 from lapledger.plans import exploration
 from lapledger.plans.results import team_points, with_points_per_race
 from lapledger.runtime.scratch import materialize
@@ -27,7 +27,7 @@ def build_exploration_report(
     circuits = read_raw_csv(spark, raw_folder, "circuits")
     results = materialize(processed["results"].drop("driver_id", "constructor_id", "points", "status_id"))
     gaps, pit_averages = processed["team_season"], processed["avg_pit_stop"]
-    by_circuit = exploration.finishers_by_circuit(results, clean["races"], circuits)
+    by_circuit = exploration.circuit_eras(results, clean["races"], circuits)
 
     ordered = call_concurrently(
         spark,
@@ -56,7 +56,7 @@ def build_exploration_report(
 
 def _headlines(eras: DataFrame, charts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per era, taken from the stored chart tables so that the two cannot disagree."""
-    r = weighted_pearson(F.col("grid"), F.col("position"), F.col("finishers"))
+    r = pearson_of_sums(pair_sums(F.col("grid"), F.col("position"), F.col("finishers")))
     mean_of_teams = F.sum(F.col("teams") * F.col("mean_pit_seconds")) / F.sum("teams")
     sources = {
         "grid_finish_counts": [F.sum("finishers").alias("finishers"), r.alias("grid_finish_r")],

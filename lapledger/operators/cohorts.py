@@ -24,10 +24,11 @@ class CohortComparison:
 
     def __init__(self, df: DataFrame, cohort: str, measure: str, labels: Sequence[str]):
         names = {label: f"cohort_{index}" for index, label in enumerate(labels)}
+        known = is_number(F.col(measure))
         counts = (
-            df.where(is_number(F.col(measure)) & F.col(cohort).isin(*labels))
-            .groupBy(F.col(measure).alias("value"))
-            .agg(*(F.count_if(F.col(cohort) == label).alias(name) for label, name in names.items()))
+            df.groupBy(F.col(measure).alias("value"))
+            .agg(*(F.count_if(known & (F.col(cohort) == label)).alias(name) for label, name in names.items()))
+            .where(add_up(map(F.col, names.values())) > 0)
         )
         self._counts = in_value_order(counts, list(names.values()))
         self._tallies = {label: Tally(name) for label, name in names.items()}

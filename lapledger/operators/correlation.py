@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.functions.statistics import correlation_p_value, fisher_interval, pearson, varies, weighted_pearson
+from lapledger.functions.numeric import is_number
+from lapledger.functions.statistics import (
+    correlation_p_value,
+    fisher_interval,
+    pair_sums,
+    pearson,
+    pearson_of_sums,
+    varies,
+)
 from lapledger.operators.distribution import Tally, in_value_order
 from lapledger.operators.joins import lookup
 from lapledger.runtime.scratch import materialize
@@ -22,7 +30,8 @@ def supported_pearson(x: Column, y: Column) -> Column:
 
 def pair_counts(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """The number of ``rows`` at each complete pair of values within each group."""
-    return df.dropna(subset=[x, y]).groupBy(*by, x, y).agg(F.count("*").alias("rows"))
+    complete = is_number(F.col(x)) & is_number(F.col(y))
+    return df.groupBy(*by, x, y).agg(F.count_if(complete).alias("rows")).where(F.col("rows") > 0)
 
 
 def correlation_test(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +56,7 @@ def correlation_test(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> D
         pairs = lookup(pairs, scores, [axis, *by])
 
     def coefficient(score: str) -> Column:
-        r = weighted_pearson(F.col(f"x_{score}"), F.col(f"y_{score}"), F.col("rows"))
+        r = pearson_of_sums(pair_sums(F.col(f"x_{score}"), F.col(f"y_{score}"), F.col("rows")))
         return F.when(tally.size() >= MIN_PAIRS, r)
 
     n, r, rho = F.col("n"), F.col("pearson_r"), F.col("spearman_rho")

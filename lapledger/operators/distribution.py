@@ -16,8 +16,9 @@ from lapledger.operators.ranking import running_totals
 
 def value_counts(df: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct ``value``, with the number of ``rows`` that hold it."""
-    known = df.where(is_number(F.col(measure)))
-    return known.groupBy(*by, F.col(measure).alias("value")).agg(F.count("*").alias("rows"))
+    counts = df.groupBy(*by, F.col(measure).alias("value")).agg(F.count_if(is_number(F.col(measure))).alias("rows"))
+    # Filtering the counts, not the rows, keeps a derived measure from being computed once more per test.
+    return counts.where(F.col("rows") > 0)
 
 
 def in_value_order(counts: DataFrame, tallies: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

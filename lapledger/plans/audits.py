@@ -16,6 +16,7 @@ from lapledger.operators.joins import lookup
 from lapledger.operators.ranking import top_per_group, top_rows
 from lapledger.plans import pit_stops
 from lapledger.plans.results import TEAM_SEASON, era, is_finisher, is_pit_lane_start, is_start
+from lapledger.runtime.scratch import materialize
 
 # Lookups between the raw tables: child, parent and key.
 LINKS = {
@@ -91,7 +92,7 @@ def _unparsed(stops: DataFrame) -> DataFrame:
 
 def unparsed_by_year(stops: DataFrame) -> DataFrame:
     """Per year, the stops whose duration text a numeric cast would lose, and how long they really were."""
-    lost = _unparsed(stops)
+    lost = materialize(_unparsed(stops).select("year", "race_id", "duration_seconds"))
     counts = lost.groupBy("year").agg(
         F.count("*").alias("unparsed_stops"),
         F.count_distinct("race_id").alias("races_affected"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger import study
 from lapledger.functions.numeric import percentage, round_half_even, without_float_noise
-from lapledger.functions.statistics import pearson
+from lapledger.functions.statistics import pair_sums, pearson, pearson_of_sums, pooled_sums
 from lapledger.operators.checks import filled, stack
 from lapledger.operators.correlation import pair_counts
 from lapledger.operators.distribution import Distribution
@@ -88,44 +88,51 @@ def non_finish_rates(results: DataFrame) -> DataFrame:
     )
 
 
-def finishers_by_circuit(results: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
-    """The finishers of ``races`` with their year and ``circuit_name``; unknown circuits are left out.
+def circuit_eras(results: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Per ``circuit_name`` and era of ``races``: the ``races_held`` and the ``sums`` of its finishers' two places.
 
-    Names are attached to the races first, so that the results meet a single lookup.
+    Unknown circuits are left out. Results are summed per race before any join, so only races are shuffled.
     """
+    sums = pair_sums(F.col("grid"), F.col("position"))
+    per_race = results.where(is_finisher()).groupBy("race_id").agg(sums.alias("sums"))
     names = circuits.select("circuit_id", F.col("name").alias("circuit_name"))
-    venues = lookup(races, names, ["circuit_id"]).select("race_id", "year", "circuit_name")
-    return lookup(results.where(is_finisher()).select("race_id", "grid", "position"), venues, ["race_id"])
+    return (
+        lookup(per_race.join(races, "race_id"), names, ["circuit_id"])
+        .groupBy("circuit_name", era())
+        .agg(F.count("*").alias("races_held"), pooled_sums(F.col("sums")).alias("sums"))
+    )
 
 
-def _circuit_correlations(finishers: DataFrame, min_races: int) -> DataFrame:
+def _circuit_correlations(by_era: DataFrame, min_races: int) -> DataFrame:
     """Circuits with enough races and a defined correlation; ``strength`` is that figure made safe for ties."""
-    circuits = finishers.groupBy("circuit_name").agg(
-        F.count_distinct("race_id").alias("races_held"), grid_finish_r().alias("corr_grid_finish")
+    circuits = by_era.groupBy("circuit_name").agg(
+        F.sum("races_held").alias("races_held"), pearson_of_sums(pooled_sums(F.col("sums"))).alias("corr_grid_finish")
     )
     supported = circuits.where((F.col("races_held") >= min_races) & filled("corr_grid_finish"))
-    return materialize(supported.withColumn("strength", without_float_noise(F.col("corr_grid_finish"), 12)))
+    return supported.withColumn("strength", without_float_noise(F.col("corr_grid_finish"), 12))
 
 
-def circuit_ranking(finishers: DataFrame, n: int = 5, min_races: int = study.MIN_RACES_PER_CIRCUIT) -> DataFrame:
+def circuit_ranking(by_era: DataFrame, n: int = 5, min_races: int = study.MIN_RACES_PER_CIRCUIT) -> DataFrame:
     """The circuits where the starting slot decides most, and those where it decides least."""
-    ends = both_ends(_circuit_correlations(finishers, min_races), "strength", "circuit_name", n)
+    ends = both_ends(materialize(_circuit_correlations(by_era, min_races)), "strength", "circuit_name", n)
     lists = (end.select(F.lit(name).alias("list_name"), "*") for name, end in zip(("strongest", "weakest"), ends))
     return stack(lists).drop("strength")
 
 
-def circuit_type_comparison(finishers: DataFrame, min_races: int = study.MIN_RACES_PER_CIRCUIT) -> DataFrame:
+def circuit_type_comparison(by_era: DataFrame, min_races: int = study.MIN_RACES_PER_CIRCUIT) -> DataFrame:
     """The eras compared separately on the half of the circuits where overtaking is easy, and on the rest."""
-    circuits = _circuit_correlations(finishers, min_races)
+    stored = materialize(by_era)
+    circuits = _circuit_correlations(stored, min_races)
     easy = F.col("strength") <= Distribution(circuits, "strength").median()
     circuit_type = F.when(easy, "high_overtake").otherwise("low_overtake").alias("circuit_type")
+    sums = pooled_sums(F.col("sums"))
     return (
-        lookup(finishers, circuits.select("circuit_name", circuit_type), ["circuit_name"])
-        .groupBy("circuit_type", era())
+        stored.join(circuits.select("circuit_name", circuit_type), "circuit_name")
+        .groupBy("circuit_type", "era")
         .agg(
-            F.count_distinct("circuit_name").alias("circuit_names"),
-            F.count("*").alias("finishers"),
-            F.avg(F.col("grid").cast("double") - F.col("position")).alias("mean_position_change"),
-            grid_finish_r().alias("grid_finish_r"),
+            F.count("*").alias("circuit_names"),
+            sums["n"].cast("long").alias("finishers"),
+            ((sums["x"] - sums["y"]) / sums["n"]).alias("mean_position_change"),
+            pearson_of_sums(sums).alias("grid_finish_r"),
         )
     )

@@ -139,14 +139,16 @@ def circuit_trend(entries: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def prior_form(entries: DataFrame, races: DataFrame) -> DataFrame:
+def prior_form(entries: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """Each team's pit record as it stood before each of its races: this season so far, and last season.
 
     The windows run over one row per team and calendar day, so their size is bounded by the
     calendar, however many races a team enters.
     """
     totals = ("service_stops", "service_ms")
-    team_races = entries.where(filled("constructor_id")).groupBy("constructor_id", "race_id").agg(*_sums(*totals))
+    served = entries.where(filled("constructor_id") & (F.col("service_stops") > 0))
+    entered = results.select("constructor_id", "race_id")
+    team_races = served.unionByName(entered, allowMissingColumns=True).groupBy(*entered.columns).agg(*_sums(*totals))
     dated = materialize(lookup(team_races, races.select("race_id", "year", "date"), ["race_id"]))
 
     earlier_days = Window.partitionBy(*TEAM_SEASON).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)

@@ -77,15 +77,15 @@ def non_finish_rate_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.non_finish_rates(Archive(spark, data_dir).results)
 
 
-def _finishers_by_circuit(archive: Archive) -> DataFrame:
-    return exploration.finishers_by_circuit(archive.typed_results, archive.races, archive.raw("circuits"))
+def _circuit_eras(archive: Archive) -> DataFrame:
+    return exploration.circuit_eras(archive.typed_results, archive.races, archive.raw("circuits"))
 
 
 def circuit_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five circuits where the starting slot predicts the finish best, and the five where it does worst."""
-    return exploration.circuit_ranking(_finishers_by_circuit(Archive(spark, data_dir)))
+    return exploration.circuit_ranking(_circuit_eras(Archive(spark, data_dir)))
 
 
 def circuit_type_era_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eras compared separately on circuits where overtaking is easy and where it is hard."""
-    return exploration.circuit_type_comparison(_finishers_by_circuit(Archive(spark, data_dir)))
+    return exploration.circuit_type_comparison(_circuit_eras(Archive(spark, data_dir)))

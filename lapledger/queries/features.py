@@ -54,7 +54,7 @@ def driver_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_lead_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two main drivers of each team and season, and how many drivers the team used."""
-    leaders = materialize(results.lead_drivers(results.seat_totals(Archive(spark, data_dir).results)))
+    leaders = results.lead_drivers(materialize(results.seat_totals(Archive(spark, data_dir).results)))
     enforce(results.check_lead_drivers(leaders))
     return leaders
 

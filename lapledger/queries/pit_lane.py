@@ -33,7 +33,7 @@ def team_circuit_pit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_pit_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's pit time as it was known before each race, free of later information."""
     archive = Archive(spark, data_dir)
-    return pit_stops.prior_form(archive.entry_pit_totals, archive.races)
+    return pit_stops.prior_form(archive.entry_pit_totals, archive.raw("race_results"), archive.races)
 
 
 def approx_pit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

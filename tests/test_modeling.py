@@ -1,6 +1,7 @@
 """Models on a planted signal: position follows the grid and the team, and nothing else."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -152,8 +153,8 @@ def test_residual_bands_leave_out_other_grids_and_name_a_biased_band(spark):
     assert_rows(Expectations().check_bands(residuals), [("P1-P5", 0.0, True), ("P6-P10", 3.0, False)])
 
 
-def test_strict_acceptance_names_only_the_score_that_drifted(spark, odd_folder):
+def test_strict_acceptance_names_the_drifted_score_and_the_bias_of_an_underfitted_model(spark, odd_folder):
     recorded = Expectations(baseline_rmse=4, simple_rmse=2.5, boosted_rmse=9, rmse_tolerance=0.6)
     with pytest.raises(CheckFailed, match="boosted_rmse") as failure:
         models.model_acceptance_checks(spark, odd_folder, Boosting(trees=2), recorded, strict=True)
-    assert str(failure.value).count("check_name") == 1
+    assert re.findall(r"'check_name': '(\w+)'", str(failure.value)) == ["boosted_rmse", "residual_bias"]
