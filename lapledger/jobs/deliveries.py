@@ -12,20 +12,24 @@ from lapledger.sources import deliveries
 from lapledger.sources.schemas import ISSUED_RESULT, KEYED_RESULT, PROCESSED, REJECTED_RECORD
 from lapledger.sources.versioned import KeyedTable
 
+RECORD = ("file_id", "record_no")
+
 
 def ingest_folder(spark: SparkSession, delivery_folder: str, output_folder: str) -> DataFrame:
     """Sort the records of a folder of files into the tables ``accepted`` and ``quarantine`` under ``output_folder``.
 
-    Returns, as read back from both, every record with its ``verdict`` and, if accepted, its values.
+    Records are stored under their file and place, so loading a file again adds nothing. Returns, as
+    read back from both tables, every record with its ``verdict`` and, if accepted, its values.
     """
     records = materialize(deliveries.read_folder(spark, delivery_folder))
-    tables = {"accepted": deliveries.accepted(records), "quarantine": deliveries.rejected(records)}
+    sorted_out = {"accepted": deliveries.accepted(records), "quarantine": deliveries.rejected(records)}
 
     def store(name: str) -> DataFrame:
-        tables[name].write.parquet(f"{output_folder}/{name}", mode="overwrite")
-        return spark.read.schema(tables[name].schema).parquet(f"{output_folder}/{name}")
+        table = KeyedTable(spark, f"{output_folder}/{name}", sorted_out[name].schema, RECORD)
+        table.upsert(sorted_out[name])
+        return table.read()
 
-    stored = map_concurrently(spark, store, tables)
+    stored = map_concurrently(spark, store, sorted_out)
     reasons = stored["quarantine"].withColumnRenamed("reason", "verdict").drop("raw_text")
     return reasons.unionByName(stored["accepted"], allowMissingColumns=True).fillna({"verdict": deliveries.ACCEPTED})
 
@@ -53,7 +57,7 @@ class ResultStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.results = KeyedTable(spark, f"{folder}/results", ISSUED_RESULT, ["result_id"])
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", REJECTED_RECORD, ["file_id", "record_no"])
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", REJECTED_RECORD, RECORD)
 
     def start_from(self, typed_results: DataFrame) -> None:
         """Store the results as they stand before any delivery."""

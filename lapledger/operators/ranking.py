@@ -36,6 +36,7 @@ def running_totals(
         return _accumulate(stored.rows.coalesce(1), order, amounts, by)
     else:
         sliced = materialize(stored.rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+        stored.discard()
 
     keys = [*by, _SLICE]
     slice_sums = sliced.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))

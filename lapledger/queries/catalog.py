@@ -1,12 +1,20 @@
 """All ready-made queries by name."""
 
 import inspect
+from collections.abc import Callable
+from types import ModuleType
 
 from lapledger.queries import attribution, audits, exploration, features, hypotheses, models, pit_lane, upkeep
 
-QUERIES = {
-    name: function
-    for module in (features, audits, pit_lane, exploration, hypotheses, attribution, models, upkeep)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define themselves."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(features, audits, pit_lane, exploration, hypotheses, attribution, models, upkeep)

@@ -11,7 +11,7 @@ from lapledger import study
 from lapledger.plans import exploration, hypotheses, results
 from lapledger.plans.archive import Archive
 from lapledger.runtime.scratch import materialize, scratch_path
-from lapledger.sources.csv import write_csv
+from lapledger.sources.layers import publish_report
 
 logger = logging.getLogger(__name__)
 
@@ -44,9 +44,9 @@ def teammate_gap_era_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 def teammate_gap_bootstrap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A resampling interval around the median gap of the one-season era; its gaps are listed under ``output``."""
     gaps = materialize(Archive(spark, data_dir).team_season.where(F.col("year") == study.ONE_SEASON_ERA))
-    path = f"{output or scratch_path(spark, 'export')}/gap_list"
-    write_csv(exploration.season_gap_list(gaps), path)
-    logger.info("the gaps of %d are listed in ascending order in %s", study.ONE_SEASON_ERA, path)
+    folder = output or scratch_path(spark, "export")
+    publish_report(folder, {"gap_list": exploration.season_gap_list(gaps)}, {"raw_folder": data_dir})
+    logger.info("the gaps of %d are listed in ascending order in %s/gap_list", study.ONE_SEASON_ERA, folder)
     return hypotheses.gap_median_interval(gaps)
 
 

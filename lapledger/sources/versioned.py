@@ -1,14 +1,16 @@
 """Parquet tables that grow by numbered writes, so that a stopped or repeated write does no harm.
 
-Each write goes to a folder of its own and counts only once Spark has marked it as committed.
-Readers therefore see the table as it was before a write or after it, never in between. With the
-number of a streaming batch as the version, a replayed batch is recognised and skipped.
+Each attempt goes to a new folder and counts only once Spark has marked it as committed. Readers
+therefore see the table as it was before a write or after it, never in between, and nothing is
+ever overwritten. With the number of a streaming batch as the version, a replayed batch is
+recognised and skipped. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,41 +22,45 @@ from lapledger.runtime import files
 from lapledger.sources import schemas
 
 
-def _committed_versions(spark: SparkSession, folder: str, kind: str, after: int = -1) -> list[int]:
-    matches = (re.fullmatch(rf"{kind}-([0-9]+)", name) for name in files.child_names(spark, folder))
-    numbers = sorted(int(match[1]) for match in matches if match)
-    return [number for number in numbers if number > after and files.is_committed(spark, f"{folder}/{kind}-{number}")]
+class _VersionedTable:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
 
+    def _committed(self, kind: str, first: int = 0) -> dict[int, str]:
+        """The folders of the finished writes of one kind, by version, from version ``first`` on."""
+        names = files.child_names(self.spark, self.folder)
+        matches = filter(None, (re.fullmatch(rf"{kind}-([0-9]+)-[0-9a-f]+", name) for name in names))
+        attempts = [(int(match[1]), f"{self.folder}/{match[0]}") for match in matches if int(match[1]) >= first]
+        return {version: path for version, path in attempts if files.is_committed(self.spark, path)}
 
-def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*paths)
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        rows.write.parquet(f"{self.folder}/{kind}-{version}-{uuid.uuid4().hex}")
 
+    def _scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-class AppendTable:
-    """A table that only gains rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
+class AppendTable(_VersionedTable):
+    """A table that only gains rows."""
 
     def has(self, version: int) -> bool:
-        return files.is_committed(self.spark, f"{self.folder}/rows-{version}")
+        return version in self._committed("rows", version)
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows``, unless this version has been written before."""
         if not self.has(version):
-            rows.select(*self.schema.names).write.parquet(f"{self.folder}/rows-{version}", mode="overwrite")
+            self._write(rows.select(*self.schema.names), "rows", version)
 
     def read(self) -> DataFrame:
-        versions = _committed_versions(self.spark, self.folder, "rows")
-        return _read(self.spark, self.schema, [f"{self.folder}/rows-{version}" for version in versions])
+        return self._scan(self._committed("rows").values(), self.schema)
 
 
-class KeyedTable:
-    """A table with one row per key, for one writer at a time.
+class KeyedTable(_VersionedTable):
+    """A table with one row per key.
 
     An update stores only the rows that change, and a reader lays them over the latest full
     snapshot. After ``compact_after`` updates a new snapshot is written, which keeps reading cheap.
@@ -64,71 +70,62 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_after: int = 16
     ):
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
+        super().__init__(spark, folder, schema)
         self.keys = list(keys)
         self.compact_after = compact_after
 
     def version(self) -> int:
         """The number of the latest write, or -1 before the first."""
         snapshot, updates = self._history()
-        return max([snapshot, *updates])
+        return max([*snapshot, *updates], default=-1)
 
     def has(self, version: int) -> bool:
         return version <= self.version()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write_snapshot(rows, self.version() + 1)
+        self._write(rows.select(*self.schema.names), "snapshot", self.version() + 1)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None) -> None:
         """Insert or replace ``rows`` and drop the keys in ``deleted``, in one step.
 
         A given ``version`` that the table has already reached is skipped.
         """
-        snapshot, updates = self._history()
-        latest = max([snapshot, *updates])
         if version is None:
-            version = latest + 1
-        elif version <= latest:
+            version = self.version() + 1
+        elif self.has(version):
             return
         changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if deleted is not None:
             removals = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        stamped = changes.withColumn("_version", F.lit(version).cast("long"))
-        stamped.write.parquet(f"{self.folder}/update-{version}", mode="overwrite")
-        if len(updates) + 1 >= self.compact_after:
-            self._write_snapshot(self.read(), version)
+        self._write(changes.withColumn("_version", F.lit(version).cast("long")), "update", version)
+        _, updates = self._history()
+        if len(updates) >= self.compact_after:
+            self._write(self.read(), "snapshot", version)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, a table of some or all key columns, only those it mentions."""
         snapshot, updates = self._history()
-        update_schema = schemas.schema(*self.schema, _deleted=BooleanType(), _version=schemas.LONG)
 
-        def scan(schema: StructType, kind: str, versions: Sequence[int]) -> DataFrame:
-            rows = _read(self.spark, schema, [f"{self.folder}/{kind}-{version}" for version in versions])
+        def scan(writes: dict[int, str], schema: StructType) -> DataFrame:
+            rows = self._scan(writes.values(), schema)
             return rows if matching is None else keep_mentioned(rows, matching, matching.columns)
 
         if not updates:
-            return scan(self.schema, "snapshot", [snapshot] if snapshot >= 0 else [])
-        changes = scan(update_schema, "update", updates)
+            return scan(snapshot, self.schema)
+        changes = scan(updates, schemas.schema(*self.schema, _deleted=BooleanType(), _version=schemas.LONG))
         newest = top_per_group(changes, self.keys, [F.desc("_version")], 1, "_age") if len(updates) > 1 else changes
         changed = newest.where(~F.col("_deleted")).select(*self.schema.names)
-        if snapshot < 0:
+        if not snapshot:
             return changed
-        untouched = scan(self.schema, "snapshot", [snapshot]).join(changes, self.keys, "left_anti")
-        return changed.unionByName(untouched)
+        return changed.unionByName(scan(snapshot, self.schema).join(changes, self.keys, "left_anti"))
 
     def written_in(self, version: int) -> DataFrame:
         """The keys that one update inserted, replaced or deleted."""
-        return _read(self.spark, self.schema, [f"{self.folder}/update-{version}"]).select(*self.keys)
-
-    def _history(self) -> tuple[int, list[int]]:
-        """The latest snapshot, -1 without one, and the updates made since."""
-        snapshot = max(_committed_versions(self.spark, self.folder, "snapshot"), default=-1)
-        return snapshot, _committed_versions(self.spark, self.folder, "update", after=snapshot)
+        return self._scan([self._committed("update", version)[version]], self.schema).select(*self.keys)
 
-    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
-        rows.select(*self.schema.names).write.parquet(f"{self.folder}/snapshot-{version}", mode="overwrite")
+    def _history(self) -> tuple[dict[int, str], dict[int, str]]:
+        """The latest snapshot, if any, and the updates made since."""
+        snapshot = dict(sorted(self._committed("snapshot").items())[-1:])
+        return snapshot, self._committed("update", max(snapshot, default=-1) + 1)

@@ -91,5 +91,5 @@ def duel_ratings(rows: Sequence[tuple[Hashable, int, int]], prior_wins: float) -
     for _ in range(20_000):
         exposure = (duels / np.add.outer(strength, strength)).sum(axis=1) + 2 * prior_wins / (strength + 1)
         strength = (wins.sum(axis=1) + prior_wins) / exposure
-    ratings = zip(members, duels.sum(axis=1).astype(int).tolist(), wins.sum(axis=1).astype(int).tolist(), strength.tolist())
-    return [rating for rating in ratings if rating[1]]
+    ratings = zip(members, duels.sum(axis=1), wins.sum(axis=1), strength)
+    return [(member, int(fought), int(won), float(rating)) for member, fought, won, rating in ratings if fought]

@@ -45,9 +45,9 @@ def race(race_id: int, year: int, **other) -> dict:
 
 
 def result(race_id: int, driver_id: int, constructor_id: int, **other) -> dict:
-    keys = {"result_id": next(_result_ids), "race_id": race_id, "driver_id": driver_id, "constructor_id": constructor_id}
+    keys = {"race_id": race_id, "driver_id": driver_id, "constructor_id": constructor_id}
     usual = {"grid": 1, "position": "1", "position_text": "1", "position_order": 1, "points": 0.0}
-    return {**keys, **usual, "laps": 50, "status_id": 1, **other}
+    return {"result_id": next(_result_ids), **keys, **usual, "laps": 50, "status_id": 1, **other}
 
 
 def stop(race_id: int, driver_id: int, number: int, milliseconds: int | None, **other) -> dict:
@@ -194,11 +194,12 @@ def _drivers() -> list[dict]:
 
 def _deliveries(known_ids: list[int]) -> list[dict]:
     first, second, *_, lone = known_ids
+    broken = ["1,2,3", f"{first},19,1,2,PL,1,1,25,1", "4.5,19,1,2,3,1,1,25,1", f"{first},19,1,2,3,1,1,,1", " "]
     return [
         delivery(1, 5, f"{HEADER}\n{first},19,1,2,3,1,1,25,1\n900001,19,70,70,4,2.0,\"2\",0.5,1\n"),
         delivery(2, 4, f"\ufeff\r\n{HEADER}\r\n\r\n{first},19,1,3,3,1,1,99,1\r\n{second},19,2,1, 3,\\N,W,0,5"),
         delivery(3, 5, f"{HEADER}\n900001,19,70,70,4,2,2,7,1\n900001,19,70,70,4,2,\\N,8,1\n{lone},1,60,9,1,1,1,0,1"),
-        delivery(4, 9, f"{HEADER}\n1,2,3\n{first},19,1,2,PL,1,1,25,1\n4.5,19,1,2,3,1,1,25,1\n{first},19,1,2,3,1,1,,1\n "),
+        delivery(4, 9, "\n".join([HEADER, *broken])),
         delivery(5, 9, f'note,{",".join(reversed(KEYED_RESULT.names))}\n"a, ""b""",1,2.5,"x,y",R,3,2,1,43,900002\n'),
         delivery(6, 9, f"{HEADER.upper()}\n{first},19,1,2,3,1,1,25,1\n"),
         delivery(7, 9, ",".join(RAW["race_results"].names) + "\n900003,44,1,1,,2,1,1,1,3,50,,,,,,,1\n"),

@@ -21,7 +21,8 @@ def archive(spark, odd_folder):
 
 
 def test_each_record_gets_the_first_verdict_that_applies(archive):
-    records = {row[:2]: row[2:] for row in deliveries.parse_contents(archive.raw("result_files")).select(RECORD).collect()}
+    parsed = deliveries.parse_contents(archive.raw("result_files"))
+    records = {row[:2]: row[2:] for row in parsed.select(RECORD).collect()}
     verdicts = [records[4, number][0] for number in range(1, 6)]
     assert verdicts == ["field_count", "bad_value", "bad_value", "bad_value", "field_count"]
     assert records[6, 1] == ("missing_column", *[None] * 9)
@@ -31,14 +32,15 @@ def test_each_record_gets_the_first_verdict_that_applies(archive):
     assert len(records) == 15
 
 
-def test_a_folder_of_files_gives_the_same_records_and_quarantines_the_bad(spark, archive, odd_folder, tmp_path):
+def test_a_folder_loaded_twice_gives_the_same_records_and_quarantines_the_bad(spark, archive, odd_folder, tmp_path):
     (tmp_path / "in").mkdir()
     for file in made_up.read_rows(odd_folder, "result_files"):
         (tmp_path / "in" / f"{file['file_id']}_results.csv").write_bytes((file["content"] or "").encode())
-    records = ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    for _ in range(2):
+        records = ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert records.columns == RECORD
     assert_rows(records, deliveries.parse_contents(archive.raw("result_files")).select(RECORD).collect())
-    assert (4, 1, "field_count", "1,2,3") in spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert (4, 1, "field_count", "1,2,3") in ResultStore(spark, str(tmp_path / "out")).quarantine.read().collect()
 
 
 @pytest.mark.usefixtures("many_partitions")

@@ -41,10 +41,12 @@ def stored_rows(odd_folder: str, path: Path) -> list[tuple]:
 
 
 def assert_layers_are_right(spark, work: str, odd_folder: str) -> None:
-    tables = {name: rows for stage in stages.STAGES for name, rows in stages.stage_layer(spark, work, stage).load().items()}
+    loaded = (stages.stage_layer(spark, work, stage).load() for stage in stages.STAGES)
+    tables = {name: rows for layer in loaded for name, rows in layer.items()}
+    empty_as_null = "nullif(position_text, '') AS position_text"
     statements = {
         "drivers": features_sql.CLEAN_DRIVERS_ROUND_TRIP,
-        "results": f"SELECT * REPLACE (nullif(position_text, '') AS position_text) FROM ({features_sql.ENRICHED_RESULTS})",
+        "results": f"SELECT * REPLACE ({empty_as_null}) FROM ({features_sql.ENRICHED_RESULTS})",
         "driver_season": features_sql.DRIVER_SEASON_RATES,
         "team_season": features_sql.TEAMMATE_GAP,
         "avg_pit_stop": features_sql.TEAM_PIT_AVERAGE,
@@ -95,7 +97,11 @@ def test_clean_job_reports_what_it_read_back(spark, raw, odd_folder, tmp_path):
 
 @pytest.mark.parametrize(
     ("content", "complaint"),
-    [("constructor_id,constructor_ref,name,nationality,url\n", "no rows"), ("constructor_id\n1\n", "lacks"), ("", "lacks")],
+    [
+        ("constructor_id,constructor_ref,name,nationality,url\n", "no rows"),
+        ("constructor_id\n1\n", "lacks"),
+        ("", "lacks"),
+    ],
 )
 def test_clean_job_stops_on_an_empty_table_or_a_missing_column(spark, raw, tmp_path, content, complaint):
     broken = shutil.copytree(raw, tmp_path / "raw")
@@ -157,7 +163,8 @@ def test_republishing_a_season_replaces_it_and_touches_no_other(spark, odd_folde
     published = dashboard.publish_dashboard(spark, odd_folder, str(tmp_path / "out")).where("year <> 2021").collect()
     untouched = snapshot(tmp_path / "out" / "results" / "year=2022")
     races = [made_up.race(1, 2021), made_up.race(2, 2022)]
-    corrected = made_up.write_tables(tmp_path / "in", races=races, race_results=[made_up.result(n, 1, 1) for n in (1, 2)])
+    results = [made_up.result(race["race_id"], 1, 1) for race in races]
+    corrected = made_up.write_tables(tmp_path / "in", races=races, race_results=results)
     table = dashboard.publish_dashboard(spark, corrected, str(tmp_path / "out"), seasons=[2021])
     assert table.where("year = 2021").count() == 1
     assert_rows(table.where("year <> 2021"), published)

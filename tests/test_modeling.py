@@ -98,7 +98,8 @@ def test_importances_are_the_planted_shares_of_variance(boosted, divided):
 
 
 def test_shuffling_a_feature_costs_twice_its_variance_and_an_unused_one_nothing(boosted, divided):
-    found = {row.feature: row for row in explain.permutation_importance(boosted, scoring.held_out_rows(divided)).collect()}
+    importances = explain.permutation_importance(boosted, scoring.held_out_rows(divided))
+    found = {row.feature: row for row in importances.collect()}
     assert found["grid"].base_rmse == pytest.approx(held_out_rmse(boosted.predict(divided)))
     assert found["grid"].shuffled_rmse == pytest.approx(math.sqrt(2 * 21 + NOISE**2), rel=0.1)
     assert found["constructor"].shuffled_rmse == pytest.approx(math.sqrt(2 * 4 + NOISE**2), rel=0.1)
@@ -130,7 +131,8 @@ def test_deeper_trees_fit_the_training_rows_ever_better(divided):
 @pytest.mark.parametrize(("query", "most"), [(models.mean_baseline, 1), (models.shallow_tree_predictions, 32)])
 def test_each_prediction_is_the_mean_of_the_training_rows_that_get_it(spark, odd_folder, query, most):
     scored = query(spark, odd_folder).toPandas()
-    assert sorted(zip(scored.result_id)) == run_sql(odd_folder, f"{STUDY} SELECT result_id FROM frame ORDER BY 1").fetchall()
+    [(frame_ids,)] = run_sql(odd_folder, f"{STUDY} SELECT list(result_id) FROM frame").fetchall()
+    assert sorted(scored.result_id) == sorted(frame_ids)
     means = scored[scored.split == "train"].groupby("prediction").position.mean()
     assert len(means) == scored.prediction.nunique() <= most
     assert means.to_numpy() == pytest.approx(means.index.to_numpy())
@@ -147,7 +149,8 @@ def test_forecast_uses_last_seasons_pit_time_and_beats_the_mean(spark):
 
 
 def test_residual_bands_leave_out_other_grids_and_name_a_biased_band(spark):
-    scored = table(spark, "grid long, position long, prediction double", (1, 2, 1), (5, 1, 2), (6, 9, 6.0004), (26, 1, 9))
+    rows = [(1, 2, 1), (5, 1, 2), (6, 9, 6.0004), (26, 1, 9)]
+    scored = table(spark, "grid long, position long, prediction double", *rows)
     residuals = explain.residuals_by_band(scored, "position", "grid", study.GRID_BANDS)
     assert_rows(residuals, [(1, "P1-P5", 2, 0.0, 1.414), (2, "P6-P10", 1, 3.0, None)])
     assert_rows(Expectations().check_bands(residuals), [("P1-P5", 0.0, True), ("P6-P10", 3.0, False)])

@@ -27,7 +27,8 @@ def test_grid_finish_correlation(spark, odd_folder, select):
 
 def test_places_gained_between_eras(spark, odd_folder, select):
     changes = dict(select("era, list(position_change) FROM finishers GROUP BY era ORDER BY era"))
-    assert_rows(hypotheses.position_change_omnibus(spark, odd_folder), [brute_force.kruskal_wallis([*changes.values()])])
+    omnibus = brute_force.kruskal_wallis([*changes.values()])
+    assert_rows(hypotheses.position_change_omnibus(spark, odd_folder), [omnibus])
     expected = []
     for (era_a, a), (era_b, b) in combinations(changes.items(), 2):
         (t, df, p), (u, u_p) = brute_force.welch(a, b), brute_force.mann_whitney(a, b)
@@ -94,10 +95,10 @@ def test_gap_bootstrap_agrees_with_plain_resampling_and_lists_its_gaps(spark, tm
 
 
 def test_mean_change_bootstrap(spark, odd_folder, select):
-    figures = "era, count(*), avg(position_change), stddev(position_change) / sqrt(count(*)) FROM finishers GROUP BY era"
+    figures = "era, count(*), avg(position_change), stddev(position_change) / sqrt(count(*))"
     found = {row.era: row for row in hypotheses.position_change_bootstrap(spark, odd_folder).collect()}
     assert len(found) == 4
-    for era, n, mean, error in select(figures):
+    for era, n, mean, error in select(f"{figures} FROM finishers GROUP BY era"):
         assert found[era][1:3] == (n, pytest.approx(mean))
         assert found[era][3:] == pytest.approx((mean - 1.96 * error, mean + 1.96 * error), abs=0.3 * error)
 
@@ -132,7 +133,8 @@ def test_sketched_cardinalities_are_within_three_percent(spark):
     folder = sample_folder("sf0.1")
     exact = f"""{STUDY}
         SELECT coalesce(year::VARCHAR, era, 'all'),
-               [count(*), count(DISTINCT driver_id), count(DISTINCT constructor_id), count(DISTINCT (race_id, driver_id))]
+               [count(*), count(DISTINCT driver_id), count(DISTINCT constructor_id),
+                count(DISTINCT (race_id, driver_id))]
         FROM results GROUP BY ROLLUP (era, year)"""
     periods = dict(run_sql(folder, exact).fetchall())
     found = audits.approx_season_cardinality(spark, folder).collect()
