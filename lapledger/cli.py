@@ -14,11 +14,14 @@ from lapledger.jobs import clean, dashboard, deliveries, exploration, features,
 from lapledger.operators.checks import CheckFailed
 from lapledger.queries.catalog import QUERIES
 from lapledger.runtime.session import build_session
+from lapledger.streaming.catalog import STREAMS, run_stream
 
 logger = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 100
 
+_CHOICES = {"query": sorted(QUERIES), "stream": sorted(STREAMS)}
+
 _OPTIONS = {
     "--first-season": {"type": int, "default": study.FIRST_SEASON},
     "--last-season": {"type": int, "default": study.LAST_SEASON},
@@ -31,13 +34,16 @@ _OPTIONS = {
     "--only": {"choices": list(stages.STAGES), "help": "run just this stage"},
     "--force": {"action": "store_true", "help": "rebuild stages that are up to date"},
     "--seasons": {"type": int, "nargs": "+", "help": "republish just these years"},
+    "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "--files-per-batch": {"type": int},
+    "--model-folder": {"help": "the saved model that model_scoring applies"},
     "--save": {"help": "write the result as Parquet to this new folder instead of showing it"},
 }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, save: str | None = None) -> DataFrame | None:
+def run_query(spark: SparkSession, query: str, data_dir: str, save: str | None = None) -> DataFrame | None:
     """Answer a ready-made query from a folder of raw Parquet tables."""
-    result = QUERIES[name](spark, data_dir)
+    result = QUERIES[query](spark, data_dir)
     if save is None:
         return result
     result.write.parquet(save)
@@ -55,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:
-                sub.add_argument(parameter.name, choices=sorted(QUERIES) if parameter.name == "name" else None)
+                sub.add_argument(parameter.name, choices=_CHOICES.get(parameter.name))
         for option in options:
             sub.add_argument(option, **_OPTIONS[option])
         sub.set_defaults(job=job)
@@ -68,7 +74,9 @@ def _parser() -> argparse.ArgumentParser:
     command("hypotheses", hypotheses.build_hypothesis_report)
     command("train", training.train_models, "--strict")
     command("ingest", deliveries.ingest_folder)
+    command("merge", deliveries.merge_deliveries)
     command("publish", dashboard.publish_dashboard, "--seasons")
+    command("stream", run_stream, "--interval", "--files-per-batch", "--model-folder")
     command("query", run_query, "--save")
     return parser
 

@@ -38,7 +38,7 @@ def whole_number(text: Column) -> Column:
 
     The digits never pass through a double, so large ids stay exact. Bare digits, the usual case, skip the pattern.
     """
-    bare_digits = (F.ltrim(text, F.lit("0123456789")) == "") & (text != "")
+    bare_digits = (F.btrim(text, F.lit("0123456789")) == "") & (text != "")
     return F.when(bare_digits, text).when(text.rlike(_WHOLE), F.substring_index(text, ".", 1)).try_cast("long")
 
 

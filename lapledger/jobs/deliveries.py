@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapledger.plans import corrections
+from lapledger.plans.archive import Archive
 from lapledger.plans.results import TEAM_SEASON
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.threads import map_concurrently
@@ -88,3 +90,17 @@ class ResultStore:
     def read(self) -> DataFrame:
         """Every result, with the ``source_file_id`` that last set it, if any."""
         return self.results.read().select(*KEYED_RESULT.names, "source_file_id")
+
+
+def merge_deliveries(spark: SparkSession, data_dir: str, store_folder: str) -> DataFrame:
+    """Merge a raw folder's delivered files into stored results and teammate gaps; return the gaps that moved.
+
+    The first run builds both tables from the folder's raw results.
+    """
+    archive = Archive(spark, data_dir)
+    store, gaps = ResultStore(spark, store_folder), gap_table(spark, f"{store_folder}/team_season")
+    if not store.results.has(0):
+        gaps.replace(archive.team_season)
+        store.start_from(archive.typed_results)
+    movements = store.merge_and_refresh(archive.raw("result_files"), gaps, archive.races)
+    return movements.where(F.col("change_kind") != "same")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger import study
-from lapledger.operators.checks import stack
+from lapledger.operators.reshape import stack
 from lapledger.plans import exploration, hypotheses
 from lapledger.plans.results import team_points, team_season_rates, with_points_per_race
 from lapledger.runtime.scratch import materialize

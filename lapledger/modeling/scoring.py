@@ -14,6 +14,7 @@ from lapledger.modeling.features import FeatureSet
 from lapledger.modeling.learners import Learner
 from lapledger.modeling.model import Model
 from lapledger.modeling.training_set import WEIGHT, TrainingSet
+from lapledger.operators.reshape import aggregate_lines
 from lapledger.operators.sampling import TEST, TRAIN, holdout
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.threads import map_concurrently
@@ -39,6 +40,15 @@ def rmse(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
+def split_rmse(split: str, label: str, prediction: str) -> Column:
+    """Aggregate: the RMSE of a prediction column over the rows of one split."""
+    return rmse(F.when(F.col("split") == split, F.col(label) - F.col(prediction)))
+
+
+def _split_sizes() -> dict[str, Column]:
+    return {f"{split}_rows": F.count_if(F.col("split") == split) for split in (TRAIN, TEST)}
+
+
 def train(divided: DataFrame, features: FeatureSet, learner: Learner) -> Model:
     """Fit a learner on the training rows only."""
     return learner.fit(TrainingSet(training_rows(divided), features))
@@ -50,18 +60,12 @@ def errors_by_model(scored: DataFrame, label: str, predictions: Mapping[str, str
     ``predictions`` maps each model's name to its prediction column.
     """
 
-    def figures(model: str, prediction: str) -> Column:
-        error = F.col(label) - F.col(prediction)
-        errors = {split: rmse(F.when(F.col("split") == split, error)) for split in (TRAIN, TEST)}
-        return F.struct(
-            F.lit(model).alias("model"),
-            *(F.count_if(F.col("split") == split).alias(f"{split}_rows") for split in errors),
-            *(error.alias(f"{split}_rmse") for split, error in errors.items()),
-            (errors[TEST] - errors[TRAIN]).alias("overfit_gap"),
-        )
+    def line(model: str, prediction: str) -> dict[str, Column]:
+        train_rmse, test_rmse = (split_rmse(split, label, prediction) for split in (TRAIN, TEST))
+        errors = {"train_rmse": train_rmse, "test_rmse": test_rmse, "overfit_gap": test_rmse - train_rmse}
+        return {"model": F.lit(model), **_split_sizes(), **errors}
 
-    models = F.array(*(figures(model, prediction) for model, prediction in predictions.items()))
-    return scored.agg(models.alias("models")).select(F.inline("models"))
+    return aggregate_lines(scored, (line(model, prediction) for model, prediction in predictions.items()))
 
 
 def predict_and_report(divided: DataFrame, features: FeatureSet, learner: Learner) -> DataFrame:
@@ -94,20 +98,18 @@ def with_split_rmse(scored: DataFrame, label: str) -> DataFrame:
 
 def improvement_ladder(scored: DataFrame, label: str, steps: list[str]) -> DataFrame:
     """Test errors of ever richer models, each against the one before. ``steps`` name their prediction columns."""
-    is_test = F.col("split") == TEST
-    errors = [rmse(F.when(is_test, F.col(label) - F.col(step))) for step in steps]
+    errors = [split_rmse(TEST, label, step) for step in steps]
     rungs = (
-        F.struct(
-            F.lit(number).cast("long").alias("step"),
-            F.lit(step).alias("model"),
-            F.count_if(~is_test).alias("train_rows"),
-            F.count_if(is_test).alias("test_rows"),
-            round_half_even(error, 3).alias("test_rmse"),
-            round_half_even(error - before, 3).alias("rmse_change"),
-        )
+        {
+            "step": F.lit(number).cast("long"),
+            "model": F.lit(step),
+            **_split_sizes(),
+            "test_rmse": round_half_even(error, 3),
+            "rmse_change": round_half_even(error - before, 3),
+        }
         for number, (step, error, before) in enumerate(zip(steps, errors, [F.lit(None), *errors]), start=1)
     )
-    return scored.agg(F.array(*rungs).alias("rungs")).select(F.inline("rungs"))
+    return aggregate_lines(scored, rungs)
 
 
 def squared_error_curve(model: Model, rows: DataFrame) -> list[float]:

@@ -12,11 +12,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.distribution import Distribution, Tally, value_counts
 from lapledger.operators.joins import lookup
+from lapledger.runtime.scratch import materialize
 
 _VALUES_PER_SHARD = 1024
 _RESAMPLES_PER_BATCH = 2500
@@ -112,11 +113,12 @@ def mean_interval(
 
     keys = [_GROUP, *by]
     numbers = df.select(_group_code(by, seed).alias(_GROUP), *by, F.col(measure).cast("double").alias(measure))
-    shards = _shards(value_counts(numbers, measure, keys), keys)
+    shards = _shards(materialize(value_counts(numbers, measure, keys)), keys)
     batches = F.sequence(F.lit(0), F.lit(math.ceil(resamples / _RESAMPLES_PER_BATCH) - 1))
     task = F.struct(F.col(_GROUP).alias("group"), "batch", "shard_no", "n", "shard_sizes", "frequencies", "levels")
     means = (
         shards.withColumn("batch", F.explode(batches))
+        .repartition(_GROUP, "shard_no", "batch")
         .select(*keys, "n", "estimate", "batch", F.posexplode(shard_sums(task)).alias("resample", "part"))
         .groupBy(*keys, "n", "estimate", "batch", "resample")
         .agg((F.sum("part") / F.col("n")).alias("replicate"))
@@ -131,23 +133,23 @@ def _shards(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     distinct = F.count("*")
     needed = counts.groupBy(*keys).agg(F.ceil(F.least(distinct / _VALUES_PER_SHARD, F.sqrt(distinct))).alias("shards"))
-    packed = (
-        lookup(counts, needed, keys)
-        .groupBy(*keys, F.pmod(F.xxhash64("value"), F.col("shards")).alias("shard"))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("value", "rows"))).alias("cells"),
-            F.sum("rows").alias("rows"),
-            F.sum(F.col("rows") * F.col("value")).alias("mass"),
-        )
+    sharded = lookup(counts, needed, keys).groupBy(*keys, F.pmod(F.xxhash64("value"), F.col("shards")).alias("shard"))
+    packed = sharded.agg(
+        F.sort_array(F.collect_list(F.struct("value", "rows"))).alias("cells"),
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("rows") * F.col("value")).alias("mass"),
     )
-    in_order = Window.partitionBy(*keys).orderBy("shard")
-    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return packed.select(
+    groups = packed.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("shard", "rows"))).alias("sizes"),
+        F.sum("rows").alias("n"),
+        (F.sum("mass") / F.sum("rows")).alias("estimate"),
+    )
+    return lookup(packed, groups, keys).select(
         *keys,
         F.col("cells.value").alias("levels"),
         F.col("cells.rows").alias("frequencies"),
-        F.row_number().over(in_order).alias("shard_no"),
-        F.collect_list("rows").over(group).alias("shard_sizes"),
-        F.sum("rows").over(group).alias("n"),
-        (F.sum("mass").over(group) / F.sum("rows").over(group)).alias("estimate"),
+        F.array_position("sizes.shard", F.col("shard")).alias("shard_no"),
+        F.col("sizes.rows").alias("shard_sizes"),
+        "n",
+        "estimate",
     )

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapledger.operators.reshape import aggregate_lines, stack
+
 logger = logging.getLogger(__name__)
 
 _LOGGED_ROWS = 50
@@ -25,11 +27,6 @@ class CheckFailed(Exception):
     """The data broke a rule that the job cannot, or was told not to, work around."""
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """Put tables with the same columns under one another."""
-    return reduce(DataFrame.unionByName, tables)
-
-
 def enforce(*reports: DataFrame, strict: bool = True, always: Collection[str] = ()) -> None:
     """Run the reports in one action and log them, failures first.
 
@@ -66,15 +63,13 @@ def check_rows(df: DataFrame, rules: Mapping[str, Column], allow_empty: bool = T
 
 def check_counts(df: DataFrame, rows: Column, failures: Mapping[str, Column], allow_empty: bool = True) -> DataFrame:
     """The same report from an aggregated table, whose lines each stand for ``rows`` rows and so many ``failures``."""
-    verdicts = (
-        F.struct(F.lit(name).alias("check_name"), F.zeroifnull(F.sum(failed)).alias("failed_rows"))
+    checked = F.zeroifnull(F.sum(rows))
+    lines = (
+        {"check_name": F.lit(name), "checked_rows": checked, "failed_rows": F.zeroifnull(F.sum(failed))}
         for name, failed in failures.items()
     )
-    counted = df.agg(F.zeroifnull(F.sum(rows)).alias("checked_rows"), F.array(*verdicts).alias("verdicts"))
     passed = (F.col("failed_rows") == 0) & (F.lit(allow_empty) | (F.col("checked_rows") > 0))
-    return counted.select("checked_rows", F.inline("verdicts")).select(
-        "check_name", "checked_rows", "failed_rows", passed.alias("passed")
-    )
+    return aggregate_lines(df, lines).withColumn("passed", passed)
 
 
 def check_same_size(name: str, before: DataFrame, after: DataFrame) -> DataFrame:

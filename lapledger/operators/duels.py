@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators import fixed_point
-from lapledger.operators.checks import stack
 from lapledger.operators.distribution import Distribution, Tally
 from lapledger.operators.joins import lookup
+from lapledger.operators.reshape import stack
 from lapledger.runtime.scratch import materialize
 
 # Contests up to this size name each member's few rivals. Larger ones are never expanded into duels.

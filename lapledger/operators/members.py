@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lapledger.functions.numeric import without_float_noise
 from lapledger.operators.ranking import top_per_group
@@ -14,8 +15,19 @@ LEADING_SEATS = 2
 
 
 def event_totals(df: DataFrame, by: Sequence[str], event: str, measure: str) -> DataFrame:
-    """Per group: the measure's ``total`` and the number of distinct ``events`` it was gathered in."""
-    return df.groupBy(*by).agg(F.zeroifnull(F.sum(measure)).alias("total"), F.count_distinct(event).alias("events"))
+    """Per group: the measure's ``total`` and the number of distinct ``events`` it was gathered in.
+
+    A member has about one row per event, so a plain distinct count would shuffle every row. Integer
+    ids are first packed into 64-bit masks, which lets neighbouring events combine before the shuffle.
+    """
+    total = F.zeroifnull(F.sum(measure))
+    if not isinstance(df.schema[event].dataType, IntegralType):
+        return df.groupBy(*by).agg(total.alias("total"), F.count_distinct(event).alias("events"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(event, F.lit(64)).cast("int"))
+    masks = df.groupBy(*by, F.shiftright(event, 6)).agg(total.alias("total"), F.bit_or(bit).alias("mask"))
+    return masks.groupBy(*by).agg(
+        F.sum("total").alias("total"), F.zeroifnull(F.sum(F.bit_count("mask"))).alias("events")
+    )
 
 
 def leading_pair(totals: DataFrame, team: Sequence[str], member: str) -> DataFrame:

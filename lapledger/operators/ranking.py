@@ -54,7 +54,7 @@ def _earlier(group: WindowSpec, order: Sequence[str]) -> WindowSpec:
 
 def _accumulate(df: DataFrame, order: Sequence[str], amounts: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Running totals by a plain window, for groups known to be small."""
-    group = Window.partitionBy(*by or [F.lit(0)])
+    group = Window.partitionBy(*by)
     earlier_rows = _earlier(group, order)
     return df.select(
         "*",
@@ -89,7 +89,7 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n:
 
 def top_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of the table, with their ``place`` from 1. Only those rows meet in one task."""
-    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    rank = F.row_number().over(Window.orderBy(*order))
     return df.orderBy(*order).limit(n).select(rank.cast("long").alias("place"), *df.columns)
 
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger import study
 from lapledger.functions.text import decimal_number, is_decimal
 from lapledger.operators import profiling
-from lapledger.operators.checks import check_link, check_rows, filled, implies, stack
+from lapledger.operators.checks import check_link, check_rows, filled, implies
 from lapledger.operators.distribution import Distribution
 from lapledger.operators.joins import lookup
 from lapledger.operators.ranking import top_per_group, top_rows
+from lapledger.operators.reshape import aggregate_lines, stack
 from lapledger.plans import pit_stops
 from lapledger.plans.results import TEAM_SEASON, era, is_finisher, is_pit_lane_start, is_start
 from lapledger.runtime.scratch import materialize
@@ -46,9 +47,12 @@ def _has_outcome_code() -> Column:
 def null_position_reasons(results: DataFrame) -> DataFrame:
     """Missing finishing places by outcome code, with those that no code explains."""
     reason = F.when(_has_outcome_code(), F.col("position_text")).otherwise("unexplained")
-    counts = results.where(~filled("position")).groupBy(reason.alias("reason")).agg(F.count("*").alias("result_rows"))
-    all_reasons = Window.partitionBy(F.lit(0))
-    return counts.withColumn("share", F.col("result_rows") / F.sum("result_rows").over(all_reasons))
+    counts = {name: F.count_if(reason == name) for name in (*study.OUTCOME_CODES, "unexplained")}
+    lines = (
+        {"reason": F.lit(name), "result_rows": rows, "share": F.try_divide(rows, F.count("*"))}
+        for name, rows in counts.items()
+    )
+    return aggregate_lines(results.where(~filled("position")), lines).where(F.col("result_rows") > 0)
 
 
 def row_accounting(results: DataFrame, races: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from lapledger import study
 from lapledger.functions.numeric import percentage, round_half_even, without_float_noise
 from lapledger.functions.statistics import pair_sums, pearson, pearson_of_sums, pooled_sums
-from lapledger.operators.checks import filled, stack
+from lapledger.operators.checks import filled
 from lapledger.operators.correlation import pair_counts
 from lapledger.operators.distribution import Distribution
 from lapledger.operators.joins import lookup
 from lapledger.operators.ranking import both_ends, number_rows
+from lapledger.operators.reshape import stack
 from lapledger.plans.results import TEAM_SEASON, era, is_finisher, is_start
 from lapledger.runtime.scratch import materialize
 

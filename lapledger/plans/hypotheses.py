@@ -13,6 +13,7 @@ from lapledger.operators import bootstrap
 from lapledger.operators.cohorts import CohortComparison
 from lapledger.operators.correlation import correlation_test, supported_pearson
 from lapledger.operators.distribution import Distribution
+from lapledger.operators.reshape import aggregate_lines
 from lapledger.plans.results import era, is_finisher
 from lapledger.runtime.scratch import materialize
 
@@ -110,14 +111,13 @@ def low_attrition_retest(results: DataFrame) -> DataFrame:
         n, total, squares = (F.sum(F.when(counted, F.col(name))) for name in ("n", "total", "squares"))
         mean = F.try_divide(total, n)
         variance = F.try_divide(squares - total * mean, n - 1)
-        return F.struct(F.zeroifnull(n).alias("n"), mean.alias("mean"), variance.alias("variance")).alias(half)
+        return F.struct(F.zeroifnull(n).alias("n"), mean.alias("mean"), variance.alias("variance"))
 
     scopes = (
-        F.struct(F.lit(name).alias("scope"), *(moments(in_scope, half) for half in study.HALVES.labels))
+        {"scope": F.lit(name), **{half: moments(in_scope, half) for half in study.HALVES.labels}}
         for name, in_scope in {"all": F.lit(True), "low_attrition": F.col("low_attrition")}.items()
     )
-    cohorts = races.agg(F.array(*scopes).alias("scopes")).select(F.inline("scopes"))
-    tested = cohorts.select(
+    tested = aggregate_lines(races, scopes).select(
         "scope",
         *(F.col(half)[figure].alias(f"{figure}_{half}") for figure in ("n", "mean") for half in study.HALVES.labels),
         *welch(*map(F.col, study.HALVES.labels)),

@@ -8,7 +8,7 @@ from lapledger.operators.checks import check_rows, check_same_size, enforce
 from lapledger.plans import cleaning, pit_stops, results
 from lapledger.plans.archive import Archive
 from lapledger.runtime.scratch import materialize, scratch_path
-from lapledger.sources.layers import publish_report
+from lapledger.sources.layers import Layer
 from lapledger.sources.schemas import CLEAN
 
 
@@ -31,11 +31,11 @@ def clean_pit_stops(spark: SparkSession, data_dir: str, strict: bool = False) ->
 def clean_drivers_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The seasons' drivers, exported as CSV under ``output`` and read back with their text and types intact."""
     active = cleaning.restrict_to_seasons(Archive(spark, data_dir).raw_tables(*CLEAN))["drivers"]
-    drivers = cleaning.clean_table("drivers", active)
-    folder = output or scratch_path(spark, "export")
-    reloaded = publish_report(folder, {"drivers": drivers}, {"raw_folder": data_dir})["drivers"]
-    enforce(check_same_size("export_keeps_row_count", drivers, reloaded))
-    return reloaded
+    drivers = materialize(cleaning.clean_table("drivers", active))
+    export = Layer(spark, output or scratch_path(spark, "export"), {"drivers": CLEAN["drivers"]})
+    with export.publishing({"drivers": drivers}, {"raw_folder": data_dir}) as reloaded:
+        enforce(check_same_size("export_keeps_row_count", drivers, reloaded["drivers"]))
+        return reloaded["drivers"]
 
 
 def enriched_results(spark: SparkSession, data_dir: str) -> DataFrame:

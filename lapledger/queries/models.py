@@ -13,7 +13,8 @@ from lapledger.modeling.acceptance import RECORDED, Expectations
 from lapledger.modeling.features import FORECAST, FULL, SIMPLE
 from lapledger.modeling.learners import Boosting, Forest, Tree
 from lapledger.operators import levels, profiling, sampling
-from lapledger.operators.checks import enforce, stack
+from lapledger.operators.checks import enforce
+from lapledger.operators.reshape import stack
 from lapledger.plans import frames
 from lapledger.plans.archive import Archive
 from lapledger.runtime.scratch import materialize, scratch_path

@@ -5,17 +5,19 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from lapledger.runtime.scratch import SMALL_TABLE_SETTING
 from lapledger.runtime.session import build_session, session_settings
 from tests import made_up
+from tests.support import LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
+        # Generated code runs here on a few hundred rows, too few to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -24,14 +26,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Treat small tables as a cluster treats large ones: several partitions after every shuffle, no broadcasts."""
-    settings = {
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        SMALL_TABLE_SETTING: "0",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LIKE_A_CLUSTER):
         yield
 
 

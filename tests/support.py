@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -15,9 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lapledger.runtime.scratch import SMALL_TABLE_SETTING
 from lapledger.sources.schemas import RAW
 
+# Treat small tables as a cluster treats large ones: several partitions after every shuffle, no broadcasts.
+LIKE_A_CLUSTER = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    SMALL_TABLE_SETTING: "0",
+}
+
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
+_stdout_lock = threading.Lock()
 _connections: dict[str, duckdb.DuckDBPyConnection] = {}
 
 
@@ -34,7 +45,7 @@ def table(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
 
 
 def plan(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
+    with _stdout_lock, redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
     return text.getvalue()
 
@@ -83,10 +94,14 @@ def assert_same_rows(rows: Iterable[Sequence], expected: Iterable[Sequence], tol
 
 def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
     """Assert that ``df`` has the columns, types and rows of a DuckDB statement."""
+    assert_collected_matches_sql(df.dtypes, df.collect(), folder, sql)
+
+
+def assert_collected_matches_sql(dtypes: list[tuple], rows: Iterable[Sequence], folder: str, sql: str) -> None:
     relation = run_sql(folder, sql)
     columns = [(name, _spark_type(str(kind))) for name, kind in zip(relation.columns, relation.types)]
-    assert df.dtypes == columns, f"{df.dtypes} instead of {columns}"
-    assert_rows(df, relation.fetchall())
+    assert dtypes == columns, f"{dtypes} instead of {columns}"
+    assert_same_rows(rows, relation.fetchall())
 
 
 def _spark_type(kind: str) -> str:

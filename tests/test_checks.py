@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators import checks
 from lapledger.operators.checks import CheckFailed
+from lapledger.operators.reshape import stack
 from lapledger.queries import audits, features, models
 from lapledger.sources.schemas import LONG, TEXT, schema
 from tests.support import assert_rows, table
@@ -47,7 +48,7 @@ def test_size_checks(rows):
 
 
 def test_a_figure_must_exist_and_lie_strictly_within_its_allowance(rows):
-    report = checks.stack(
+    report = stack(
         [
             checks.check_figure("inside", rows, F.max("x"), 8.5, 1),
             checks.check_figure("on_the_edge", rows, F.max("x"), 8, 1),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lapledger.jobs.deliveries import ResultStore, gap_table, ingest_folder
+from lapledger.jobs.deliveries import ResultStore, gap_table, ingest_folder, merge_deliveries
 from lapledger.plans.archive import Archive
 from lapledger.queries import upkeep_sql
 from lapledger.runtime.session import session_settings
@@ -62,18 +62,21 @@ def test_header_check_minds_case_blanks_order_and_repeats(spark):
     )
 
 
-def test_merging_ignores_the_order_grouping_and_repetition_of_files(spark, archive, odd_folder, tmp_path):
-    store, gaps = ResultStore(spark, str(tmp_path / "store")), gap_table(spark, str(tmp_path / "gaps"))
-    store.start_from(archive.typed_results)
-    gaps.replace(archive.team_season)
-    files = archive.raw("result_files")
-    for group in ("file_id <> 2", "file_id = 2"):
-        store.merge_and_refresh(files.where(group), gaps, archive.races)
-    again = store.merge_and_refresh(files, gaps, archive.races)
+def test_merging_ignores_the_order_grouping_and_repetition_of_files(spark, odd_folder, tmp_path):
+    store_folder = str(tmp_path / "store")
+    tables = {name: made_up.read_rows(odd_folder, name) for name in ("race_results", "races", "result_files")}
+    tables["result_files"] = [file for file in tables["result_files"] if file["file_id"] != 2]
+    without_older_file = made_up.write_tables(tmp_path / "early", **tables)
 
+    folders = (without_older_file, odd_folder, odd_folder)
+    first, late, repeated = (merge_deliveries(spark, folder, store_folder) for folder in folders)
+    moved = f"FROM ({upkeep_sql.TEAMMATE_GAP_REFRESH}) WHERE change_kind <> 'same'"
+    assert_matches_sql(first, without_older_file, moved)
+    assert_matches_sql(late, odd_folder, f"{moved} AND constructor_id = 1")
+    assert repeated.isEmpty()
+
+    store, gaps = ResultStore(spark, store_folder), gap_table(spark, f"{store_folder}/team_season").read()
     assert_matches_sql(store.read(), odd_folder, upkeep_sql.RESULT_FILES_UPSERT)
-    rebuilt = run_sql(odd_folder, upkeep_sql.TEAMMATE_GAP_REFRESH).fetchall()
-    assert {row[-1] for row in rebuilt} == {"new", "changed", "same"}
-    assert_rows(again, [(*row[:5], row[4], "same") for row in rebuilt])
-    assert gaps.read().where("constructor_id = 9").isEmpty()
+    assert_rows(gaps, [row[:5] for row in run_sql(odd_folder, upkeep_sql.TEAMMATE_GAP_REFRESH).fetchall()])
+    assert gaps.where("constructor_id = 9").isEmpty()
     assert store.quarantine.read().count() == 6

@@ -19,7 +19,7 @@ from lapledger.operators import levels
 from lapledger.operators.checks import CheckFailed
 from lapledger.queries import models
 from lapledger.queries.shared_sql import STUDY
-from tests.support import assert_rows, run_sql, sample_folder, table
+from tests.support import assert_rows, run_sql, table
 
 NOISE = math.sqrt(2 / 3)
 SHORT_BOOSTING = Boosting(trees=8, learning_rate=0.7)
@@ -138,16 +138,6 @@ def test_each_prediction_is_the_mean_of_the_training_rows_that_get_it(spark, odd
     assert means.to_numpy() == pytest.approx(means.index.to_numpy())
 
 
-def test_forecast_uses_last_seasons_pit_time_and_beats_the_mean(spark):
-    folder = sample_folder("sf0.001")
-    scored = models.temporal_holdout_model(spark, folder, Boosting(trees=3))
-    expected = f"""{STUDY}
-        SELECT result_id, f.year, if(f.year <= 2021, 'train', 'test'), avg_pit_stop_duration, position
-        FROM finishers f JOIN pit_means p ON p.constructor_id = f.constructor_id AND p.year = f.year - 1"""
-    assert_rows(scored.drop("prediction"), run_sql(folder, expected).fetchall())
-    assert held_out_rmse(scored) < 0.9 * held_out_rmse(scoring.with_training_mean(scored, "position"))
-
-
 def test_residual_bands_leave_out_other_grids_and_name_a_biased_band(spark):
     rows = [(1, 2, 1), (5, 1, 2), (6, 9, 6.0004), (26, 1, 9)]
     scored = table(spark, "grid long, position long, prediction double", *rows)

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from lapledger import cli
+from lapledger.jobs.deliveries import gap_table
 from lapledger.jobs.training import train_live_model
 from lapledger.modeling.model import Model
 from lapledger.plans.archive import Archive
@@ -115,6 +117,17 @@ def test_stoppage_monitor_counts_copies_once(replay, odd_folder):
     assert_rows(job.table.read(), run_sql(odd_folder, expected).fetchall())
 
 
+def test_a_driver_who_enters_the_leading_pair_later_brings_earlier_points(spark, tmp_path):
+    data = made_up.write_tables(tmp_path / "data", races=[made_up.race(number, 2021) for number in range(1, 5)])
+    (tmp_path / "feeds" / "race_results").mkdir(parents=True)
+    batches = [[(1, 1, 10), (2, 1, 10), (1, 2, 1), (2, 2, 1), (1, 3, 50)], [(3, 3, 0), (4, 3, 2), (1, 2, 3)]]
+    for number, entries in enumerate(batches):
+        rows = [made_up.result(race, person, 1, points=points) for race, person, points in entries]
+        made_up.write_parquet(tmp_path / "feeds" / "race_results" / f"{number}.parquet", "race_results", rows)
+        assert cli.main(["stream", "teammate_gap", str(tmp_path / "feeds"), data, str(tmp_path / "job")]) == 0
+    assert_rows(gap_table(spark, str(tmp_path / "job" / "table")).read(), [(1, 2021, 52.0, 20.0, 32.0)])
+
+
 def test_the_newest_issue_wins_whenever_it_arrives(replay, odd_folder):
     job = replay(deliveries.upsert_result_files, ["result_files"])
     assert_matches_sql(job.table.read().drop("issued_at", "record_no"), odd_folder, f"{DELIVERIES} FROM winners")
