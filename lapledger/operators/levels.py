@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lapledger.operators.joins import lookup
 from lapledger.operators.ranking import number_rows
-from lapledger.runtime.scratch import materialize
+from lapledger.runtime.scratch import materialize_all
 
 COLUMN_NO = "column_no"
 
@@ -29,11 +29,23 @@ def level_table(df: DataFrame, columns: Sequence[str], *figures: Column) -> Data
     return grouped.agg(owner.alias(COLUMN_NO), F.count("*").alias("rows"), *figures)
 
 
-def with_level_figure(df: DataFrame, levels: DataFrame, columns: Sequence[str], figure: str) -> DataFrame:
-    """Add ``<column>_<figure>`` for each column from a level table; null for a level that it lacks."""
-    for number, name in enumerate(columns):
-        own = levels.where(F.col(COLUMN_NO) == number).select(name, F.col(figure).alias(f"{name}_{figure}"))
-        df = lookup(df, own, [name], "left")
+def level_lookups(levels: DataFrame, columns: Sequence[str], figure: str) -> dict[str, DataFrame]:
+    """Divide a level table into one stored table per column, of its levels and their ``<column>_<figure>``.
+
+    Stored apart, a column with few levels is seen to be small and broadcast, however many another one has.
+    """
+    return materialize_all(
+        {
+            name: levels.where(F.col(COLUMN_NO) == number).select(name, F.col(figure).alias(f"{name}_{figure}"))
+            for number, name in enumerate(columns)
+        }
+    )
+
+
+def with_level_figures(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the figure of each column's level; null for a level that its table lacks."""
+    for name, figures in lookups.items():
+        df = lookup(df, figures, [name], "left")
     return df
 
 
@@ -45,10 +57,10 @@ def one_hot(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -
     """
     present = level_table(df, categorical).dropna(how="all", subset=list(categorical))
     numbered = number_rows(present, [COLUMN_NO, *categorical])
-    slots = materialize(numbered.withColumn("slot", F.col("row_no") + len(numeric)))
-    return with_level_figure(df, slots, categorical, "slot").select(
+    slots = level_lookups(numbered.withColumn("slot", F.col("row_no") + len(numeric)), categorical, "slot")
+    return with_level_figures(df, slots).select(
         *df.columns,
-        (slots.agg(F.count("*")).scalar() + len(numeric)).alias("width"),
+        (numbered.agg(F.count("*")).scalar() + len(numeric)).alias("width"),
         F.array_compact(F.array(*(f"{name}_slot" for name in categorical))).alias("hot_slots"),
     )
 

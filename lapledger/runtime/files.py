@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Write options that guarantee the marker file, even on a cluster that has turned it off.
+MARK_COMMITTED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system and path objects for ``path``."""
@@ -17,7 +20,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` ran to its end."""
+    """Whether a Spark write into ``folder``, made with ``MARK_COMMITTED``, ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 

@@ -36,7 +36,7 @@ class _VersionedTable:
         return {version: path for version, path in attempts if files.is_committed(self.spark, path)}
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.parquet(f"{self.folder}/{kind}-{version}-{uuid.uuid4().hex}")
+        rows.write.options(**files.MARK_COMMITTED).parquet(f"{self.folder}/{kind}-{version}-{uuid.uuid4().hex}")
 
     def _scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
         if not paths:

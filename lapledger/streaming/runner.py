@@ -37,6 +37,7 @@ class Target:
 
     Without an ``interval`` the job works off what has arrived and stops. ``settings`` apply to this
     job only; the number of shuffle partitions among them is fixed for good at its first start.
+    Tables and checkpoint count batches together, so to start afresh use a new ``folder``.
     """
 
     folder: str

@@ -32,6 +32,13 @@ def test_awkward_text_and_doubles_survive_a_round_trip(spark, tmp_path):
     assert_rows(reloaded, [*rows, (None, -1.0, None)], tolerance=0)
 
 
+def test_control_characters_survive_a_round_trip(spark, tmp_path):
+    odd = [*map(chr, range(33)), "\x7f", "\x85", "\u2028", "\ufeff", "\uffff", "\U0001f3c1", '"', "\\", ",", "'"]
+    rows = list(enumerate([*odd, *(a + b for a in odd for b in odd), *(f"x{a}{b}y" for a in odd for b in odd)]))
+    write_csv(names(spark, *rows), str(tmp_path / "out"))
+    assert_rows(read_csv(spark, str(tmp_path / "out"), NAMES), rows)
+
+
 @pytest.mark.parametrize("content", ["driver_id,name\n3.0,a\n", "name,driver_id\n1,2\n", "driver_id,name\n1,a,b\n"])
 def test_a_misfit_is_an_error_and_not_a_null(spark, tmp_path, content):
     (tmp_path / "bad.csv").write_text(content)
