@@ -26,11 +26,6 @@ _OPTIONS = {
     "--first-season": {"type": int, "default": study.FIRST_SEASON},
     "--last-season": {"type": int, "default": study.LAST_SEASON},
     "--strict": {"action": "store_true", "help": "stop on problems that are otherwise only logged"},
-    "--single-line": {
-        "dest": "multiline",
-        "action": "store_false",
-        "help": "no raw value holds a line break, so large files can be split",
-    },
     "--only": {"choices": list(stages.STAGES), "help": "run just this stage"},
     "--force": {"action": "store_true", "help": "rebuild stages that are up to date"},
     "--seasons": {"type": int, "nargs": "+", "help": "republish just these years"},
@@ -68,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
     seasons = ("--first-season", "--last-season")
     command("run", stages.run_stages, *seasons, "--only", "--force", "--strict")
-    command("clean", clean.build_clean_layer, *seasons, "--single-line", "--strict")
+    command("clean", clean.build_clean_layer, *seasons, "--strict")
     command("features", features.build_processed_layer, "--strict")
     command("explore", exploration.build_exploration_report)
     command("hypotheses", hypotheses.build_hypothesis_report)

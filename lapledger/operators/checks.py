@@ -58,30 +58,29 @@ def check_rows(df: DataFrame, rules: Mapping[str, Column], allow_empty: bool = T
 
     A rule must be true on every row; null counts as a failure.
     """
-    return check_counts(df, F.lit(1), {name: F.when(rule, 0).otherwise(1) for name, rule in rules.items()}, allow_empty)
+    return check_counts(df, F.lit(1), {name: _breach(rule) for name, rule in rules.items()}, allow_empty)
+
+
+def _breach(rule: Column) -> Column:
+    return F.when(rule, 0).otherwise(1)
 
 
 def check_counts(df: DataFrame, rows: Column, failures: Mapping[str, Column], allow_empty: bool = True) -> DataFrame:
     """The same report from an aggregated table, whose lines each stand for ``rows`` rows and so many ``failures``."""
     checked = F.zeroifnull(F.sum(rows))
     lines = (
-        {"check_name": F.lit(name), "checked_rows": checked, "failed_rows": F.zeroifnull(F.sum(failed))}
+        {"check_name": F.lit(name), "checked_rows": checked, "failed_rows": F.zeroifnull(F.abs(F.sum(failed)))}
         for name, failed in failures.items()
     )
     passed = (F.col("failed_rows") == 0) & (F.lit(allow_empty) | (F.col("checked_rows") > 0))
     return aggregate_lines(df, lines).withColumn("passed", passed)
 
 
-def check_same_size(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Check that a step neither added nor lost rows; ``failed_rows`` is the difference."""
-    signs = before.select(F.lit(1).alias("sign")).unionByName(after.select(F.lit(-1).alias("sign")))
-    difference = F.abs(F.zeroifnull(F.sum("sign")))
-    return signs.agg(
-        F.lit(name).alias("check_name"),
-        F.count_if(F.col("sign") > 0).alias("checked_rows"),
-        difference.alias("failed_rows"),
-        (difference == 0).alias("passed"),
-    )
+def check_same_size(name: str, before: DataFrame, after: DataFrame, **rules: Column) -> DataFrame:
+    """Check that a step neither added nor lost rows, and in the same pass test ``rules`` on its output."""
+    output = after.select(F.lit(-1).alias(name), *(_breach(rule).alias(title) for title, rule in rules.items()))
+    both = output.unionByName(before.select(F.lit(1).alias(name)), allowMissingColumns=True)
+    return check_counts(both, F.greatest(name, F.lit(0)), {title: F.col(title) for title in both.columns})
 
 
 def check_group_size(name: str, df: DataFrame, by: Sequence[str], most: int) -> DataFrame:

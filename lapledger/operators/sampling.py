@@ -25,6 +25,7 @@ def number_at_random(df: DataFrame, key: str, seed: int, purpose: str) -> DataFr
     """Add ``row_no`` and ``row_total`` in a random order; each ``purpose`` has an order of its own.
 
     Hashes are uniform, so their leading bits cut the order into even slices without sampling.
+    ``df`` is read twice, so store it first if it is costly to compute.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = (partitions * _SLICES_PER_PARTITION).bit_length()

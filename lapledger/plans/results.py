@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger import study
 from lapledger.operators import members
-from lapledger.operators.checks import check_group_size, check_rows, check_same_size, filled, implies
+from lapledger.operators.checks import check_group_size, check_same_size, filled, implies
 from lapledger.operators.joins import lookup
 
 TEAM_SEASON = ("constructor_id", "year")
@@ -45,11 +45,13 @@ def enrich(results: DataFrame, races: DataFrame, *race_columns: str) -> DataFram
 
 def check_enrichment(clean: DataFrame, enriched: DataFrame) -> DataFrame:
     """Check that no row was lost or doubled, all have an era and only finishers have places gained."""
-    rules = {
-        "era_present": filled("era"),
-        "change_only_for_finishers": implies(filled("position_change"), is_finisher()),
-    }
-    return check_same_size("year_keeps_row_count", clean, enriched).unionByName(check_rows(enriched, rules))
+    return check_same_size(
+        "year_keeps_row_count",
+        clean,
+        enriched,
+        era_present=filled("era"),
+        change_only_for_finishers=implies(filled("position_change"), is_finisher()),
+    )
 
 
 def driver_season(results: DataFrame) -> DataFrame:

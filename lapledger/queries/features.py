@@ -76,12 +76,8 @@ def pit_stops_with_team(spark: SparkSession, data_dir: str, strict: bool = False
             *pit_stops.ENTRY, "stop", "lap", "duration_seconds", "constructor_id", "year", "matching_results"
         )
     )
-    enforce(
-        check_same_size("stop_count_unchanged", archive.stops, matched),
-        check_rows(matched, pit_stops.match_rules()),
-        strict=strict,
-        always=["stop_count_unchanged"],
-    )
+    report = check_same_size("stop_count_unchanged", archive.stops, matched, **pit_stops.match_rules())
+    enforce(report, strict=strict, always=["stop_count_unchanged"])
     return matched
 
 

@@ -19,10 +19,10 @@ def read_raw_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(RAW[table]).parquet(f"{folder}/{table}.parquet")
 
 
-def read_raw_csv(spark: SparkSession, folder: str, table: str, multiline: bool = True) -> DataFrame:
+def read_raw_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read the file ``<folder>/<table>.csv`` or the folder ``<folder>/<table>`` by header name."""
     for name in (table, *_ALIASES.get(table, ())):
         for path in (f"{folder}/{name}.csv", f"{folder}/{name}"):
             if files.exists(spark, path):
-                return read_csv_by_name(spark, path, RAW[table], PLACEHOLDER, multiline)
+                return read_csv_by_name(spark, path, RAW[table], PLACEHOLDER)
     raise CheckFailed(f"{folder} holds no CSV table named {table}")

@@ -40,6 +40,8 @@ def test_a_lost_row_and_a_doubled_one_do_not_cancel(spark):
 
 def test_size_checks(rows):
     assert_rows(checks.check_same_size("same", rows, rows.dropna()), [("same", 4, 3, False)])
+    doubled = checks.check_same_size("same", rows, rows.union(rows), x_present=checks.filled("x"))
+    assert_rows(doubled, [("same", 4, 4, False), ("x_present", 4, 4, False)])
     assert_rows(checks.check_group_size("key", rows, ["x"], 1), [("key", 4, 2, False)])
     assert checks.require_rows("rows", rows, expected=4) is rows
     for wrong in ({"df": rows, "expected": 5}, {"df": rows.limit(0)}):

@@ -84,7 +84,11 @@ def test_a_run_stopped_among_the_feature_outputs_resumes_there(spark, raw, work,
 
 def test_another_year_window_rebuilds_every_stage(spark, raw, work, tmp_path):
     copy = str(shutil.copytree(work, tmp_path / "work"))
-    assert stages.run_stages(spark, raw, copy, first_season=2021, last_season=2022) == list(stages.STAGES)
+    window = {"first_season": 2021, "last_season": 2022}
+    assert stages.run_stages(spark, raw, copy, only="clean", **window) == ["clean"]
+    with pytest.raises(IncompleteLayer, match="earlier clean layer"):
+        stages.run_stages(spark, raw, copy, only="frame", **window)
+    assert stages.run_stages(spark, raw, copy, **window) == ["processed", "frame"]
     assert_rows(stages.stage_layer(spark, copy, "frame").load()["frame"].select("year").distinct(), [(2021,), (2022,)])
 
 
@@ -119,6 +123,12 @@ def test_strict_jobs_write_nothing(spark, raw, work, tmp_path, caplog):
     assert not list(tmp_path.iterdir())
 
 
+def test_seasons_without_an_era_always_stop_the_feature_job(spark, raw, tmp_path):
+    with pytest.raises(CheckFailed, match="era_present"):
+        stages.run_stages(spark, raw, str(tmp_path), first_season=2009)
+    assert not (tmp_path / "processed").exists()
+
+
 def test_exploration_job_writes_the_chart_tables_and_their_headlines(spark, raw, work, odd_folder, tmp_path):
     headlines = exploration.build_exploration_report(spark, f"{work}/processed", f"{work}/clean", raw, str(tmp_path))
     charts = [path for path in tmp_path.iterdir() if path.is_dir()]

@@ -73,6 +73,10 @@ def test_boosting_finds_a_team_effect_that_id_order_hides(boosted, divided):
     assert held_out_rmse(boosted.predict(divided)) < 1.1 * NOISE
 
 
+def test_bins_keep_their_order_in_every_split(boosted):
+    assert " <= " in boosted.regressor.toDebugString and " in {" not in boosted.regressor.toDebugString
+
+
 def test_neither_test_labels_nor_storage_influence_a_prediction(boosted, divided):
     spoiled = divided.withColumn("position", F.when(F.col("split") == "test", 99).otherwise(F.col("position")))
     retrained = scoring.train(spoiled.repartition(3), FULL, SHORT_BOOSTING)

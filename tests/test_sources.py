@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.operators.checks import CheckFailed
+from lapledger.runtime.session import session_settings
 from lapledger.sources.csv import read_csv, read_csv_by_name, write_csv
 from lapledger.sources.layers import IncompleteLayer, Layer
 from lapledger.sources.schemas import DOUBLE, LONG, TEXT, schema
@@ -55,6 +56,18 @@ def test_raw_files_are_bound_by_header_name(spark, tmp_path, line_end):
         read_csv_by_name(spark, str(path), schema(grid=LONG))
 
 
+@pytest.mark.parametrize(("name", "is_split"), [("a, b", True), ("a\nb", False), ("a\rb", False)])
+def test_a_large_raw_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, monkeypatch, name, is_split):
+    rows = [(number, name if number == 700 else 'the "Kid"') for number in range(1000)]
+    lines = (f"""{number},"{text.replace('"', '""')}"\n""" for number, text in rows)
+    (tmp_path / "raw.csv").write_bytes("".join(["driver_id,name\n", *lines]).encode())
+    monkeypatch.setattr("lapledger.sources.csv.LARGEST_WHOLE_FILE", 4096)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = read_csv_by_name(spark, str(tmp_path / "raw.csv"), NAMES)
+        assert (found.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert_rows(found, rows)
+
+
 def test_a_layer_is_unreadable_until_a_write_has_run_to_its_end(spark, tmp_path):
     layer = Layer(spark, str(tmp_path), {"names": NAMES})
     with pytest.raises(IncompleteLayer):
