@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +15,10 @@ from lapledger.runtime import files
 from lapledger.runtime.threads import map_concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SMALL_TABLE_SETTING = "spark.lapledger.smallTableBytes"
-
-_SMALL_TABLE_BYTES = 512 * 1024
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_open_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lapledger-"))
     return context.getCheckpointDir()
@@ -35,8 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _run_folder(spark: SparkSession) -> str:
     """A folder that this process creates for itself; it goes away when the process ends."""
-    shared = shared_folder(spark)
     with _run_folders_lock:
+        shared = shared_folder(spark)
         if shared not in _run_folders:
             folder = f"{shared}/lapledger-{uuid.uuid4().hex}"
             system, location = files.locate(spark, folder)
@@ -52,25 +52,54 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 class ScratchTable:
-    """A DataFrame written to a fresh scratch path and read back as ``rows``."""
+    """A DataFrame written to a fresh scratch path and read back as ``rows``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or the process if there is none.
+    """
 
-    def __init__(self, df: DataFrame):
+    def __init__(self, df: DataFrame, **write_options: str):
         self._spark = df.sparkSession
         self._path = scratch_path(self._spark, "table")
-        df.write.parquet(self._path)
+        if scope := _open_scope.get():
+            scope.tables.append(self)
+        df.write.options(**write_options).parquet(self._path)
         self.rows = self._spark.read.schema(df.schema).parquet(self._path)
 
-    def is_small(self) -> bool:
-        """Whether the table is measured to be so small that spreading it over tasks would only add work."""
-        limit = int(self._spark.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_BYTES)))
-        return files.size(self._spark, self._path) <= limit
-
     def discard(self) -> None:
         """Free the table's space early; ``rows`` cannot be read afterwards."""
         system, location = files.locate(self._spark, self._path)
         system.delete(location, True)
 
 
+class ScratchScope:
+    """The scratch tables written during one ``scratch_scope`` block."""
+
+    def __init__(self, enclosing: ScratchScope | None):
+        self._enclosing = enclosing
+        self.tables: list[ScratchTable] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Store a result so that it can still be read after the block."""
+        token = _open_scope.set(self._enclosing)
+        try:
+            return materialize(df)
+        finally:
+            _open_scope.reset(token)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Free, at the end of a ``with`` block, the scratch tables that it wrote and did not ``keep``."""
+    scope = ScratchScope(_open_scope.get())
+    token = _open_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _open_scope.reset(token)
+        for table in scope.tables:
+            table.discard()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, for results that several later steps read.
 

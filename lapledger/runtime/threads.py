@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,9 +17,11 @@ Result = TypeVar("Result")
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 10
 ) -> dict[Item, Result]:
-    """Run ``action`` on every item, under the caller's job group, and return the results by item."""
+    """Run ``action`` on every item, under the caller's job group and scratch scope, and return the results by item."""
     with ThreadPoolExecutor(workers) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        futures = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        }
         return {item: future.result() for item, future in futures.items()}
 
 

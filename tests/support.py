@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapledger.runtime.scratch import SMALL_TABLE_SETTING
 from lapledger.sources.schemas import RAW
 
 # Treat small tables as a cluster treats large ones: several partitions after every shuffle, no broadcasts.
@@ -24,7 +23,6 @@ LIKE_A_CLUSTER = {
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    SMALL_TABLE_SETTING: "0",
 }
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -34,6 +32,8 @@ _connections: dict[str, duckdb.DuckDBPyConnection] = {}
 
 def sample_folder(name: str) -> str:
     """One of the sample data sets, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

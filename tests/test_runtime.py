@@ -30,6 +30,18 @@ def test_scratch_tables_live_in_the_shared_folder_until_discarded(spark):
     assert not Path(file.removeprefix("file:")).exists()
 
 
+def test_a_scope_frees_the_tables_of_all_its_threads_except_those_it_keeps(spark):
+    def is_stored(rows):
+        return all(Path(file.removeprefix("file:")).exists() for file in rows.inputFiles())
+
+    with scratch.scratch_scope():
+        with scratch.scratch_scope() as scope:
+            passing = scratch.materialize_all({"a": spark.range(2), "b": spark.range(3)})
+            kept = scope.keep(passing["a"].union(passing["b"]))
+        assert not any(map(is_stored, passing.values())) and kept.count() == 5
+    assert not is_stored(kept)
+
+
 def test_concurrent_actions_stay_in_the_callers_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
