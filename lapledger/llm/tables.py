@@ -34,13 +34,14 @@ def uniform(*seeds: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / 2.0**52
 
 
-def bounded_sample(df: DataFrame, key: Sequence[str], rows: int, total: int) -> DataFrame:
-    """At most ``rows`` of the ``total`` rows, chosen and ordered by a hash of the key.
+def bounded_sample(df: DataFrame, key: Sequence[str], rows: int, *columns: Column | str) -> DataFrame:
+    """The ``columns`` of at most ``rows`` rows, chosen and ordered by a hash of the key.
 
     The hash filter comes first so that each partition sends its share of the sample, not a whole one.
     """
-    draw = uniform(F.lit("sample"), *key)
-    return df.where(draw * total < 1.1 * rows + 100).orderBy(draw).limit(rows)
+    draw, order = uniform(F.lit("sample"), *key), private_name()
+    likely = df.where(draw * df.count() < 1.1 * rows + 100)
+    return likely.select(*columns, draw.alias(order)).orderBy(order).limit(rows).drop(order)
 
 
 def store(df: DataFrame) -> ScratchTable:
