@@ -120,9 +120,11 @@ class _Densities:
             if chars[node]:
                 density = composite_density(chars[node], tags[node], link_chars[node], links[node], page_link_share)
                 self._density[node] = density
-                if node:
+                is_container = self._tags[node] in _CONTAINERS
+                # The body holds everything, so it competes only with the text that lies in no container.
+                if self._parents[node] or not is_container:
                     self._sums[self._parents[node]] += density
-                if self._tags[node] in _CONTAINERS:
+                if is_container:
                     # Text lying directly in a container counts as one more child.
                     self._sums[node] += composite_density(own_chars[node], 1, 0, 0, page_link_share)
 
@@ -139,12 +141,10 @@ class _Densities:
 
         densest = max(candidates, key=self._sums.__getitem__)
         threshold = min(self._density[node] for node in self._path(densest))
-        chosen = {self._whole_article(densest, scope, headline)}
-        for node in candidates:
-            is_rival = self._density[node] >= threshold and self._sums[node] >= _RIVAL_SHARE * self._sums[densest]
-            if is_rival or node == headline:
-                chosen.add(node)
-        chosen -= set(self._path(self._whole_article(densest, scope, headline))[1:])
+        article, *around = self._path(self._whole_article(densest, scope, headline))
+        least_sum = _RIVAL_SHARE * self._sums[densest]
+        rivals = {node for node in candidates if self._density[node] >= threshold and self._sums[node] >= least_sum}
+        chosen = ({article} | rivals | ({headline} & inside)) - set(around)
 
         wanted = [False] * len(nodes)
         for node in nodes:

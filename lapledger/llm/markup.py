@@ -27,8 +27,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _OUTER = frozenset({"html", "head", "body"})
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 # Tags that end an open sibling: the siblings they end, and the elements that shield one further out.
 _IMPLIED_ENDS = {

@@ -57,9 +57,9 @@ def mixture_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken``."""
     drawn = materialize(_with_draw(docs, "draw", recipe).select("doc_id", "source", "draw.*"))
     copies = _copies(F.col("key"), F.col("epochs"), F.col("cutoff"))
-    return lookup(drawn, _allotments(drawn, recipe), ["pool"]).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
-    )
+    allotted = lookup(drawn, _allotments(drawn, recipe), ["pool"])
+    report = allotted.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return report.withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -84,7 +84,8 @@ def _with_draw(docs: DataFrame, name: str, recipe: Recipe) -> DataFrame:
     key = -F.log(uniform(F.lit(recipe.seed), "doc_id", whole_text())) / weight
     pool = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
     draw = F.struct(pool.alias("pool"), size.alias("size"), key.alias("key"))
-    return docs.withColumn(words, F.regexp_extract_all(whole_text(), F.lit(_WORD), 0)).withColumn(name, draw).drop(words)
+    split = docs.withColumn(words, F.regexp_extract_all(whole_text(), F.lit(_WORD), 0))
+    return split.withColumn(name, draw).drop(words)
 
 
 def _variety(words: Column) -> Column:

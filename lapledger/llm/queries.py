@@ -3,16 +3,30 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.llm.counted_model import score_texts
 from lapledger.llm.decontamination import contamination_report
+from lapledger.llm.embedding_dedup import embedding_groups
 from lapledger.llm.main_text import extract_articles
 from lapledger.llm.mixing import Recipe, mixture_report, repeating
+from lapledger.llm.near_dedup import near_duplicate_groups
+from lapledger.llm.ppm import PpmModel
+from lapledger.llm.quality import QualityModel, train_quality_model, trusted_documents
+from lapledger.llm.sanitizing import IDENTIFIER_KINDS, sanitize
+from lapledger.llm.secret_scan import RULE_KINDS, scan_secrets
+from lapledger.llm.spans import listing
+from lapledger.llm.tables import whole_text
 from lapledger.llm.token_files import TokenFormat, write_tokens
-from lapledger.runtime.scratch import scratch_path
+from lapledger.llm.unigram import UnigramModel
+from lapledger.runtime.scratch import scratch_path, scratch_scope
 
+QUALITY_THRESHOLD = 0.3
+QUALITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
 MIXTURE = Recipe(repeating([5, 2, 1]), budget=1.0, max_epochs=3)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -22,6 +36,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether the CRC-32 of the document's id, written as text, is a multiple of ``folds``; never for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from the documents that are not held out. Those labelled 1 are trusted; other labels go unused."""
+    training = docs.select("doc_id", "text").where(~is_held_out(QUALITY_FOLDS))
+    return train_quality_model(trusted_documents(training, labels.where(F.col("quality") == 1)), training)
+
+
 def export_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files and report, from reading them back, each document's place, length and checksum.
 
@@ -46,6 +71,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.9 or more, its group, and whether it represents the group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the secrets that each rule finds, and all spans, those found by randomness included."""
+    return scan_secrets(read_table(spark, data_dir, "documents")).select("doc_id", *_span_summary(RULE_KINDS))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of texts linked by a weighted Jaccard similarity of 0.8 on five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its quality score and verdict. A fifth of the documents is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    score = learn_quality(docs, read_table(spark, data_dir, "labels")).score(whole_text())
+    scored = docs.select("doc_id", is_held_out(QUALITY_FOLDS).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that a mixture takes whose sources weigh 5, 2, 1 in turn, in up to three epochs."""
     report = mixture_report(read_table(spark, data_dir, "documents"), MIXTURE)
@@ -57,7 +105,50 @@ def token_export(spark: SparkSession, data_dir: str, output: str | None = None)
     return export_tokens(read_table(spark, data_dir, "documents"), output)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its personal data by kind, all spans with the revealing terms, and the sanitised text."""
+    treated = sanitize(read_table(spark, data_dir, "documents"))
+    return treated.select("doc_id", *_span_summary(IDENTIFIER_KINDS), F.col("sanitized").alias("text"))
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its length."""
     articles = extract_articles(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a byte-level PPM model and under word frequencies alone.
+
+    Both models learn from the nine tenths of the documents that are not held out.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    training = docs.where(~is_held_out(LANGUAGE_MODEL_FOLDS))
+    with scratch_scope() as scope:
+        words = UnigramModel(training)
+        scored = score_texts(docs, {"words": words, "bytes": PpmModel(training)})
+        return scope.keep(
+            scored.select(
+                "doc_id",
+                is_held_out(LANGUAGE_MODEL_FOLDS).alias("held_out"),
+                F.col("words.keys").alias("n_tokens"),
+                F.col("words.known").cast("long").alias("n_known"),
+                F.lit(words.tokens).cast("long").alias("train_tokens"),
+                F.col("words.log10_p").alias("base_score"),
+                F.col("bytes.log10_p").alias("score"),
+                (-F.col("bytes.log10_p") / F.log10(F.lit(2)) / F.col("bytes.keys")).alias("bits_per_byte"),
+            )
+        )
+
+
+def _span_summary(kinds: Sequence[str]) -> list[Column]:
+    """The number of spans of each of these kinds, a digest of those spans, and the listing of all spans."""
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    return [
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listing(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    ]

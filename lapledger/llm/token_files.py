@@ -153,7 +153,8 @@ class _PartitionWriter:
         end = np.array([self._format.end_id], self._id_type).tobytes()
         for batch in batches:
             for rows in in_portions(batch["text"], _ENCODED_AT_ONCE):
-                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), shared["encoder"].encode(batch["text"][rows])):
+                encoded = shared["encoder"].encode(batch["text"][rows])
+                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
                     yield doc_id, ids.astype(self._id_type).tobytes() + end
 
     def _write_file(self, name: str, documents: Iterable[tuple[int | None, bytes]]) -> dict:
@@ -204,7 +205,8 @@ def _documents_at(folder: str, places: pa.RecordBatch) -> Iterator[pa.RecordBatc
     id_type = f"<u{places['id_bytes'][0].as_py()}"
     with _frames_of(folder, places["file"][0].as_py()) as frames:
         for rows in portions(places["n_tokens"].to_numpy(), _TOKENS_READ_AT_ONCE):
-            ids = [np.frombuffer(frames.read(frame), id_type).astype("<i4") for frame in places["frame"][rows].to_pylist()]
+            contents = map(frames.read, places["frame"][rows].to_pylist())
+            ids = [np.frombuffer(content, id_type).astype("<i4") for content in contents]
             counts = np.array([len(document) for document in ids], np.int64)
             yield pa.record_batch(
                 {

@@ -121,5 +121,5 @@ def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts[text_edges] = True
 
     offsets = np.flatnonzero(cuts)
-    pieces = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
-    return pieces, np.searchsorted(offsets, text_edges)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers), np.searchsorted(offsets, text_edges)
