@@ -97,14 +97,15 @@ def test_longest_matches_of_all_suffixes_are_found_across_shards(spark):
     def agreement(a, b):
         return next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
+    places = [(doc_id, start, doc[start:]) for doc_id, doc in enumerate(docs) for start in range(len(doc))]
     best = [
-        min((-agreement(item[at:], doc[start:]), doc_id, start) for doc_id, doc in enumerate(docs) for start in range(len(doc)))
+        max(((agreement(item[at:], rest), doc_id, start) for doc_id, start, rest in places), key=lambda match: match[0])
         for at in range(len(item))
     ]
     found = longest_matches(
         documents(spark, texts), table(spark, "item_id long, text string", ITEMS[0]), Screening(shard_bytes=2000)
     )
-    assert_rows(found, [("10", at, -length, doc_id, start) for at, (length, doc_id, start) in enumerate(best) if length])
+    assert_rows(found, [("10", at, *match) for at, match in enumerate(best) if match[0]])
 
 
 def test_removal_keeps_clean_rows_whole_without_a_shuffle(spark, benchmark):
@@ -121,7 +122,8 @@ def test_empty_tables(spark, benchmark):
 
 def test_the_query_matches_brute_force(spark):
     folder = sample_folder("sf0.001")
-    docs, items = ([tuple(row.values())[:2] for row in sample_rows(folder, name)] for name in ("documents", "benchmark"))
+    docs = [(row["doc_id"], row["text"]) for row in sample_rows(folder, "documents")]
+    items = [(row["item_id"], row["text"]) for row in sample_rows(folder, "benchmark")]
     expected = [
         (doc_id, n_words, n_hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), contaminated)
         for doc_id, n_words, n_hit, found, contaminated in by_brute_force(docs, items)

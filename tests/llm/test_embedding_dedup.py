@@ -30,7 +30,8 @@ def test_the_query_finds_nearly_all_pairs_just_above_the_threshold_and_none_belo
     chance = np.random.default_rng(1)
     originals = unit(chance.standard_normal((2000, 64)))
     vectors = np.vstack([originals, turned(originals, chance.uniform(0.89, 0.91, 2000), chance)]).astype(np.float32)
-    folder = write_tables(tmp_path, embeddings={"vec_id": range(4000), "embedding": list(vectors), "label": range(4000)})
+    ids = range(len(vectors))
+    folder = write_tables(tmp_path, embeddings={"vec_id": ids, "embedding": list(vectors), "label": ids})
     found = queries.embedding_duplicates(spark, folder).toPandas().sort_values("vec_id")
     expected = links_by_brute_force(vectors.astype(np.float64)).sum(axis=1)
     assert (found.n_links <= expected).all() and found.n_links.sum() >= 0.97 * expected.sum()

@@ -74,12 +74,13 @@ def test_a_model_too_large_to_broadcast_scores_odd_rows_alike_and_is_a_distribut
     training = [prose(seed, 50) for seed in range(10)]
     model, textbook = PpmModel(with_clashing_columns(documents(spark, training)), order=2), TextbookPpm(training, 2)
     rows = [(1, training[0]), (1, training[0]), (None, prose(77, 50)), (2, "zzz"), (3, None)]
-    scored = score_texts(with_clashing_columns(table(spark, "doc_id long, text string", *rows)), {"m": model}, broadcast_keys=20)
+    docs = with_clashing_columns(table(spark, "doc_id long, text string", *rows))
+    scored = score_texts(docs, {"m": model}, broadcast_keys=20)
     assert_rows(scored.select("doc_id", "m.log10_p"), [(doc_id, textbook.score(text)) for doc_id, text in rows])
 
-    keys = [(int.from_bytes(b"\x01" + context + bytes([byte])),) for context in (b"ba", b"qa", b"qq") for byte in range(256)]
-    values = model.values(table(spark, "key long", *keys))
-    assert_rows(values.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum(F.pow(10, "log10_p"))).drop("context"), [(1.0,)] * 3)
+    keys = [(int.from_bytes([1, *context, byte]),) for context in (b"ba", b"qa", b"qq") for byte in range(256)]
+    by_context = model.values(table(spark, "key long", *keys)).groupBy(F.shiftright("key", 8).alias("context"))
+    assert_rows(by_context.agg(F.sum(F.pow(10, "log10_p"))).drop("context"), [(1.0,)] * 3)
 
 
 def test_untrained_models_are_uniform_and_no_rows_give_no_rows(spark):

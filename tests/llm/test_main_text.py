@@ -20,7 +20,7 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{TITLE}</header>{BODY}"
     f"<footer>Filed under</footer></article><section id=comments><article>{CHATTER}</article></section></main>"
     f"<aside>{CHATTER}</aside><form><p>Join us<input></form>",
-    "named": f'<div class="cookieBanner">We use cookies</div><div class="page has-sidebar"><div class=post>{TITLE}{BODY}'
+    "named": f'<div class="cookieBanner">Cookies?</div><div class="page has-sidebar"><div class=post>{TITLE}{BODY}'
     f'<div class="ad">Buy</div></div><div class="sidebar">{prose(5, 40)}</div></div>',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>Buy now</div><div><div>{TITLE}{BODY}<ul>{LINKS}</ul></div>"
     f"<div><h3>More</h3><ul>{LINKS}</ul></div></div><div>All rights reserved <a href=/>Home</a></div>",
@@ -28,6 +28,7 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div><ul>{LINKS}</ul></div><div>{TITLE}<div>{BODY}</div></div></form>",
     "bare": f"<html><head><title>Tab</title></head><body>{TITLE}{BODY}<p hidden>Unseen",
 }
+TAGS = re.findall(r"<[^>]*>", "".join(LAYOUTS.values()))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -42,7 +43,8 @@ def test_density_alone_finds_an_untitled_article_in_two_parts():
 
 
 def test_links_and_tags_lower_the_density():
-    assert composite_density(500, 2, 0, 0, 0.2) > composite_density(500, 20, 0, 0, 0.2) > composite_density(500, 20, 400, 10, 0.2)
+    plain, tagged, linked = (composite_density(500, *node, 0.2) for node in [(2, 0, 0), (20, 0, 0), (20, 400, 10)])
+    assert plain > tagged > linked
     assert composite_density(500, 10, 500, 10, 0.2) == 0
 
 
@@ -64,7 +66,7 @@ def test_markup_is_read_leniently(markup, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>", "".join(LAYOUTS.values())) + ["x ", "<", "&", '"']), max_size=40))
+@given(st.lists(st.sampled_from([*TAGS, "x ", "<", "&", '"']), max_size=40))
 def test_any_tag_soup_gives_trimmed_blocks(fragments):
     text = article_text("".join(fragments))
     assert not text or all(block == " ".join(block.split()) != "" for block in text.split("\n\n"))

@@ -60,15 +60,16 @@ def test_groups_around_the_threshold_equal_brute_force_in_small_shards_and_tiles
     chance.shuffle(texts)
     expected = by_brute_force(texts)
     assert 40 < sum(kept for *_, kept in expected) < len(texts) - 60
-    assert_rows(near_duplicate_groups(documents(spark, texts), Likeness(shard_bytes=20_000, block_shingles=2000)), expected)
+    finely_portioned = Likeness(shard_bytes=20_000, block_shingles=2000)
+    assert_rows(near_duplicate_groups(documents(spark, texts), finely_portioned), expected)
 
 
 def test_exactly_one_row_of_each_odd_group_stays_with_all_its_columns(spark):
     long = prose(5, 50_000)
-    kept = [(1, "two words"), (3, "words two"), (4, "?!"), (5, "..."), (7, long), (9, ""), (1, "other text"), (None, "lone")]
+    kept = [(1, "two words"), (3, "words two"), (4, "?!"), (5, "..."), (7, long), (9, ""), (1, "other"), (None, "lone")]
     dropped = [(1, "two words"), (2, "Two, words!"), (None, "words two"), (6, "?!"), (8, f"{long} end"), (10, None)]
-    docs, expected = (with_clashing_columns(table(spark, "doc_id long, text string", *rows)) for rows in (dropped + kept, kept))
-    assert_rows(drop_near_duplicates(docs), expected.collect())
+    docs, expected = (table(spark, "doc_id long, text string", *rows) for rows in (dropped + kept, kept))
+    assert_rows(drop_near_duplicates(with_clashing_columns(docs)), with_clashing_columns(expected).collect())
 
 
 def test_no_rows_give_no_rows(spark):

@@ -2,7 +2,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from lapledger.llm import queries
 from lapledger.llm.pu_learning import estimate_prior, fit_non_negative
@@ -27,7 +26,7 @@ def test_positives_alone_reveal_the_junk_and_its_share(spark):
     spoilers = [lambda text: text.replace(" ", "### "), str.upper, lambda text: f"{text[:9]} " * 40]
     texts = [prose(seed, 120) if seed % 10 < 7 else spoilers[seed % 10 - 7](prose(seed, 120)) for seed in range(1500)]
     docs = with_clashing_columns(documents(spark, [*texts, None, "", prose(1, 40_000)]))
-    trusted = trusted_documents(docs, docs.where((F.col("doc_id") % 10 < 7) & (F.col("doc_id") < 1500)), sample_rows=400)
+    trusted = trusted_documents(docs, docs.where("doc_id % 10 < 7 AND doc_id < 1500"), sample_rows=400)
     assert trusted.count() == 400
     model = train_quality_model(trusted, docs, sample_rows=1000)
     assert model.prior == pytest.approx(0.7, abs=0.07)

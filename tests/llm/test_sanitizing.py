@@ -12,7 +12,8 @@ from tests.llm.made_up import documents, with_clashing_columns, write_tables
 from tests.support import assert_rows, plan, table
 
 LETTERS = [f"Letter {number}: write to Mrs Quenby at pat@mail.example about the garden" for number in range(4)]
-CORPUS = [*LETTERS, "Quenby is also a village", *(f"A quiet letter about the garden, says Mrs {n}; write!" for n in range(60))]
+HARMLESS = [f"A quiet letter about the garden, says Mrs {number}; write!" for number in range(60)]
+CORPUS = [*LETTERS, "Quenby is also a village", *HARMLESS]
 
 
 def digits(text):
@@ -41,9 +42,10 @@ def by_brute_force(text):
 
 def test_identifiers_match_brute_force_on_random_fragments_without_python(spark, tmp_path):
     chance = random.Random(1)
-    fragments = ["a", "@", "x@y.z", "_", ".", "1.", "25", "256.", "0", " ", "-", "+1", "(", "4242 4242", "555", "😀é"]
+    fragments = [*"a@_.0 -(", "x@y.z", "1.", "10.0.", "25", "256.", "+1", "4242 4242", "42" * 8, "555", "😀é"]
     texts = ["".join(chance.choices(fragments, k=60)) for _ in range(400)]
-    texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "1 " * 50_000, "a@b" + ".c" * 50_000, "é 1.2.3.4 " * 3000]
+    texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4"]
+    texts += ["1 " * 50_000, "a@b" + ".c" * 50_000, "é 1.2.3.4 " * 3000]
     folder = write_tables(tmp_path, documents={"doc_id": range(len(texts)), "text": texts})
     expected = [(doc_id, *by_brute_force(text)) for doc_id, text in enumerate(texts)]
     assert all(sum(row[kind] for row in expected[:400]) for kind in range(1, 5))
@@ -63,7 +65,7 @@ def test_a_revealing_name_is_generalised_but_common_words_and_clean_documents_st
 
 def test_a_taxonomy_gives_the_narrowest_safe_term_and_otherwise_the_term_goes(spark):
     cases = [f"Case {number} has Glim Fever, takes zorvex and shows blueing" for number in range(4)]
-    broader = [("zorvex", "antiglimmal"), ("zorvex", "drug"), ("aspirin", "drug"), ("zorvex", "thing"), ("case", "thing")]
+    broader = [("aspirin", "drug"), ("case", "thing"), *(("zorvex", name) for name in ("antiglimmal", "drug", "thing"))]
     others = [f"Case {number} has a cold and takes {'aspirin' if number % 2 else 'tea'}, shows" for number in range(60)]
     policy = Policy(phrases=["glim fever"], taxonomy=table(spark, "term string, broader string", *broader))
     first = min(sanitize(documents(spark, cases + others), policy).collect())
@@ -71,7 +73,8 @@ def test_a_taxonomy_gives_the_narrowest_safe_term_and_otherwise_the_term_goes(sp
 
 
 def test_odd_rows_come_back(spark):
-    rows = table(spark, "doc_id long, text string", (1, "a@b.cd"), (1, "a@b.cd"), (None, "10.0.0.1"), (2, None), (3, "a" * 300_000))
-    expected = [(1, "[email]"), (1, "[email]"), (None, "[ip]"), (2, ""), (3, "a" * 300_000)]
+    long = 3, "a" * 300_000
+    rows = table(spark, "doc_id long, text string", (1, "a@b.cd"), (1, "a@b.cd"), (None, "10.0.0.1"), (2, None), long)
+    expected = [(1, "[email]"), (1, "[email]"), (None, "[ip]"), (2, ""), long]
     assert_rows(sanitize(rows).drop("spans"), expected)
     assert sanitize(rows.limit(0)).collect() == []

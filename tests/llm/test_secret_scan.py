@@ -46,7 +46,7 @@ def by_brute_force(text):
 
 def test_the_rules_match_brute_force_on_random_fragments_without_python(spark, tmp_path):
     chance = random.Random(1)
-    fragments = ["token", "API_key", "PassWd", "ſecret", "=", ": ", '"', " ", "😀é", "AKIA", "QW3RTY78", "0123abcdef99", "x"]
+    fragments = ["token", "API_key", "PassWd", "ſecret", *'=" x', ": ", "😀é", "AKIA", "QW3RTY78", "0123abcdef99"]
     texts = ["".join(chance.choices(fragments, k=80)) for _ in range(300)]
     texts += [None, "", "token=short token=longer", "token=token=abc", "é token = 'abcdef' " * 3000, "f" * 100_000]
     folder = write_tables(tmp_path, documents={"doc_id": range(len(texts)), "text": texts})
@@ -75,7 +75,7 @@ def test_p_values_of_random_tokens_are_about_uniform(spark):
 
 
 def test_a_borderline_token_is_judged_by_the_company_of_its_length(spark):
-    borderline = "qzkqwjxvzbkqmfyjwdpz"
+    borderline = "qzkcwjxvbaktmfyjsdcu"
     alone = scan_secrets(documents(spark, [borderline, *["antidisestablishmentarianismandmore"] * 200]))
     crowded = scan_secrets(documents(spark, [borderline, *["internationalization"] * 200]))
     assert [scan.where(F.size("spans") > 0).count() for scan in (alone, crowded)] == [1, 0]

@@ -22,7 +22,8 @@ from tests.support import assert_rows, sample_folder, table
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = TOKENIZERS / queries.TOKENIZER_FILE
 TOKENIZER = Tokenizer.from_file(str(BYTE_LEVEL))
-FRAGMENTS = [*"aZ9 \n\t\r.,'!é語😀\x85\xa0 　\x1c", "  ", "\n\n", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9 \n\t\r.,'!é語😀\x85\xa0\u2003\u3000\x1c", "  ", "\n\n", "'s", "'ll", " the", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
 def ids_of(text):
@@ -35,7 +36,7 @@ def encoder():
 
 
 @settings(deadline=None, max_examples=500)
-@given(texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=4))
+@given(texts=st.lists(st.none() | TEXTS, min_size=1, max_size=4))
 def test_encoding_by_pieces_equals_the_tokenizer(encoder, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == list(map(ids_of, texts))
 
@@ -64,9 +65,11 @@ def test_odd_documents_survive_a_round_trip_through_plain_zstandard_files(spark,
 
     ids = [[*ids_of(text), end_id] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
-    assert_rows(written.read().drop("ids_crc32"), [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids)])
+    expected = [(doc_id, start, len(own), own) for (doc_id, _), start, own in zip(rows, starts, ids)]
+    assert_rows(written.read().drop("ids_crc32"), expected)
     parts = sorted(folder.glob("*.zst"))
-    stream = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(b"".join(map(Path.read_bytes, parts))), read_across_frames=True)
+    concatenated = io.BytesIO(b"".join(map(Path.read_bytes, parts)))
+    stream = zstandard.ZstdDecompressor().stream_reader(concatenated, read_across_frames=True)
     assert len(parts) > 4 and np.frombuffer(stream.read(), id_type).tolist() == sum(ids, [])
 
 
@@ -97,5 +100,7 @@ def test_the_query_describes_what_the_tokenizer_gives(spark):
     folder = sample_folder("sf0.001")
     rows = sorted((row["doc_id"], [*ids_of(row["text"]), 2]) for row in sample_rows(folder, "documents"))
     starts = accumulate((len(ids) for _, ids in rows), initial=0)
-    expected = [(doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (doc_id, ids), start in zip(rows, starts)]
+    expected = [
+        (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (doc_id, ids), start in zip(rows, starts)
+    ]
     assert_rows(queries.token_export(spark, folder), expected)
