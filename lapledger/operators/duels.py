@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 from lapledger.operators import fixed_point
 from lapledger.operators.distribution import Distribution, Tally
 from lapledger.operators.joins import lookup
-from lapledger.operators.reshape import stack
 from lapledger.runtime.scratch import materialize
 
-# Contests up to this size name each member's few rivals. Larger ones are never expanded into duels.
-SMALL_CONTEST = 6
-
 _BAND_WIDTH = 0.05
 
 
@@ -31,16 +27,8 @@ def duel_strengths(
     """
     known = df.dropna(subset=[*contest, member, place])
     placings = materialize(known.groupBy(*contest, F.col(member).alias("member")).agg(F.min(place).alias("place")))
-    crowded = materialize(placings.groupBy(*contest).count().where(F.col("count") > SMALL_CONTEST).drop("count"))
-    if crowded.isEmpty():
-        arenas = [_SmallContests(placings, contest)]
-    else:
-        arenas = [
-            _SmallContests(lookup(placings, crowded, contest, "left_anti"), contest),
-            _CrowdedContests(lookup(placings, crowded, contest, "left_semi"), contest),
-        ]
-    records = stack(arena.records for arena in arenas)
-    totals = records.groupBy("member").agg(F.sum("duels").alias("duels"), F.sum("wins").alias("wins"))
+    contests = _Contests(placings, contest)
+    totals = materialize(contests.seats.groupBy("member").agg(*(F.sum(name).alias(name) for name in ("duels", "wins"))))
 
     def newton_step(log_strengths: DataFrame) -> DataFrame:
         chance = _win_chance(F.max("value"))
@@ -48,7 +36,7 @@ def duel_strengths(
         curvature = F.sum("curvature") + 2 * prior_wins * chance * (1 - chance)
         stiffness = F.greatest(curvature, F.abs(gradient))
         return (
-            stack(arena.surpluses(log_strengths) for arena in arenas)
+            contests.surpluses(log_strengths)
             .groupBy("member")
             .agg(
                 (gradient / stiffness).alias("move"),
@@ -67,34 +55,7 @@ def _win_chance(lead: Column) -> Column:
     return 1 / (1 + F.exp(-lead))
 
 
-class _SmallContests:
-    """Contests of bounded size, reduced to one line per member and rival however often they met."""
-
-    def __init__(self, placings: DataFrame, contest: Sequence[str]):
-        line_ups = placings.groupBy(*contest).agg(F.collect_list(F.struct("member", "place")).alias("line_up"))
-        self._rivalries = materialize(
-            line_ups.select(F.inline("line_up"), "line_up")
-            .select("member", "place", F.inline("line_up").alias("rival", "rival_place"))
-            .where(F.col("place") != F.col("rival_place"))
-            .groupBy("member", "rival")
-            .agg(F.count("*").alias("duels"), F.count_if(F.col("place") < F.col("rival_place")).alias("wins"))
-        )
-        self.records = self._rivalries.drop("rival")
-
-    def surpluses(self, log_strengths: DataFrame) -> DataFrame:
-        """Wins beyond those that the strengths predict, and how fast that surplus falls as strength rises."""
-        own = lookup(self._rivalries, log_strengths, ["member"])
-        both = lookup(own, log_strengths.toDF("rival", "rival_value"), ["rival"])
-        chance = _win_chance(F.col("value") - F.col("rival_value"))
-        return both.select(
-            "member",
-            "value",
-            (F.col("wins") - F.col("duels") * chance).alias("surplus"),
-            (F.col("duels") * chance * (1 - chance)).alias("curvature"),
-        )
-
-
-class _CrowdedContests:
+class _Contests:
     """Contests of any size, at a cost linear in their members. Every duel counts, yet none is listed.
 
     Wins follow from ranks. For expected wins, a member faces narrow bands of similarly strong
@@ -111,12 +72,14 @@ class _CrowdedContests:
             (tally.total - tally.rows - tally.before).alias("wins"),
         )
         self._contest = list(contest)
-        self._seats = materialize(lookup(placings, outcomes.where(F.col("duels") > 0), [*contest, "place"]))
-        self.records = self._seats.select("member", "duels", "wins")
+        self.seats = materialize(lookup(placings, outcomes.where(F.col("duels") > 0), [*contest, "place"]))
 
     def surpluses(self, log_strengths: DataFrame) -> DataFrame:
-        """The same figures as for small contests, in several lines per member that add up to them."""
-        seats = lookup(self._seats, log_strengths, ["member"])
+        """Wins beyond those that the strengths predict, and how fast that surplus falls as strength rises.
+
+        Each member has several lines, which add up to these figures.
+        """
+        seats = lookup(self.seats, log_strengths, ["member"])
         pool = [*self._contest, "sign", "pool_place"]
         pooled = seats.withColumn("sign", F.explode(F.lit([1, -1]))).withColumn(
             "pool_place", F.when(F.col("sign") < 0, F.col("place")).otherwise(0)
