@@ -35,12 +35,18 @@ def enforce(*reports: DataFrame, strict: bool = True, always: Collection[str] =
     report = stack(reports)
     name = F.col(report.columns[0])
     fatal = []
-    for row in report.orderBy("passed", name.isin(*always).desc(), name).limit(_LOGGED_ROWS).collect():
+    shown = report.orderBy("passed", name.isin(*always).desc(), name).limit(_LOGGED_ROWS).collect()
+    for row in shown:
         logger.log(logging.INFO if row.passed else logging.WARNING, "%s", row.asDict())
         if not row.passed and (strict or row[0] in always):
             fatal.append(row.asDict())
+    remark = ""
+    if len(shown) == _LOGGED_ROWS and not shown[-1].passed:
+        failures = report.where(~F.col("passed").eqNullSafe(True)).count()
+        remark = f"{failures} checks failed in all; only {_LOGGED_ROWS} are listed"
+        logger.warning(remark)
     if fatal:
-        raise CheckFailed(f"failed checks: {fatal}")
+        raise CheckFailed(f"failed checks: {fatal} {remark}".rstrip())
 
 
 def filled(*columns: str) -> Column:

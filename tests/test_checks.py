@@ -87,3 +87,8 @@ def test_strict_queries_name_what_failed(spark, odd_folder, query, culprit):
 def test_unreadable_positions_are_counted_apart_from_missing_ones(spark, odd_folder, caplog):
     features.clean_results(spark, odd_folder)
     assert "'failed_rows': 8," in caplog.text
+
+
+def test_more_failures_than_are_listed_are_still_counted(spark):
+    with pytest.raises(CheckFailed, match="70 checks failed in all"):
+        checks.enforce(spark.range(100).withColumn("passed", F.col("id") < 30))
