@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger import study
 from lapledger.operators.joins import lookup
 from lapledger.plans import pit_stops
 from lapledger.plans.archive import Archive
 from lapledger.plans.results import era
+from lapledger.runtime import files
 
 
 def wide_results(archive: Archive, races: DataFrame) -> DataFrame:
@@ -51,12 +53,17 @@ def publish_dashboard(
 ) -> DataFrame:
     """Publish ``<output_folder>/results``, stored by year, and return it as read back.
 
-    Only the years written are replaced, so naming ``seasons`` republishes those and leaves the others untouched.
+    Every season published is replaced, even if it now has no rows. Naming ``seasons`` republishes
+    those and leaves the others untouched.
     """
     archive = Archive(spark, data_dir)
     races = archive.races.where(F.col("year").isin(*seasons)) if seasons else archive.races
     wide = wide_results(archive, races)
     path = f"{output_folder}/results"
-    writer = wide.hint("rebalance", "year").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="year")
+    written = Observation()
+    by_year = wide.hint("rebalance", "year").observe(written, F.collect_set("year").alias("years"))
+    by_year.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="year")
+    for year in set(seasons or range(study.FIRST_SEASON, study.LAST_SEASON + 1)) - set(written.get["years"]):
+        if files.exists(spark, f"{path}/year={year}"):
+            wide.drop("year").limit(0).write.parquet(f"{path}/year={year}", mode="overwrite")
     return spark.read.schema(wide.schema).parquet(path).select(*wide.columns)

@@ -5,30 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.operators.checks import check_group_size, enforce
 from lapledger.plans import corrections
 from lapledger.plans.archive import Archive
 from lapledger.plans.results import TEAM_SEASON
-from lapledger.runtime.scratch import materialize
+from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.runtime.threads import map_concurrently
 from lapledger.sources import deliveries
 from lapledger.sources.schemas import ISSUED_RESULT, KEYED_RESULT, PROCESSED, REJECTED_RECORD
-from lapledger.sources.versioned import KeyedTable
+from lapledger.sources.versioned import PARENT_IDS, KeyedTable
 
 RECORD = ("file_id", "record_no")
 
 
+@scratch_scope()
 def ingest_folder(spark: SparkSession, delivery_folder: str, output_folder: str) -> DataFrame:
     """Sort the records of a folder of files into the tables ``accepted`` and ``quarantine`` under ``output_folder``.
 
-    Records are stored under their file and place, so loading a file again adds nothing. Returns, as
-    read back from both tables, every record with its ``verdict`` and, if accepted, its values.
+    A file that is loaded again, mended or not, replaces all its earlier records in both tables. Two
+    files with one id stop the job. Returns, as read back from both tables, every record with its
+    ``verdict`` and, if accepted, its values.
     """
+    file_ids = materialize(deliveries.list_folder(spark, delivery_folder))
+    enforce(check_group_size("one_file_per_id", file_ids, ["file_id"], 1))
     records = materialize(deliveries.read_folder(spark, delivery_folder))
     sorted_out = {"accepted": deliveries.accepted(records), "quarantine": deliveries.rejected(records)}
 
     def store(name: str) -> DataFrame:
-        table = KeyedTable(spark, f"{output_folder}/{name}", sorted_out[name].schema, RECORD)
-        table.upsert(sorted_out[name])
+        table = KeyedTable(spark, f"{output_folder}/{name}", sorted_out[name].schema, RECORD, PARENT_IDS)
+        earlier = table.read(matching=file_ids)
+        table.upsert(sorted_out[name], deleted=earlier.join(sorted_out[name], list(RECORD), "left_anti"))
         return table.read()
 
     stored = map_concurrently(spark, store, sorted_out)
@@ -38,7 +44,7 @@ def ingest_folder(spark: SparkSession, delivery_folder: str, output_folder: str)
 
 def gap_table(spark: SparkSession, folder: str) -> KeyedTable:
     """A stored team-season table that can be refreshed row by row."""
-    return KeyedTable(spark, folder, PROCESSED["team_season"], TEAM_SEASON)
+    return KeyedTable(spark, folder, PROCESSED["team_season"], TEAM_SEASON, PARENT_IDS)
 
 
 def refresh_teammate_gaps(gaps: KeyedTable, before: DataFrame, changes: DataFrame, races: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ class ResultStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.results = KeyedTable(spark, f"{folder}/results", ISSUED_RESULT, ["result_id"])
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", REJECTED_RECORD, RECORD)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", REJECTED_RECORD, RECORD, PARENT_IDS)
 
     def start_from(self, typed_results: DataFrame) -> None:
         """Store the results as they stand before any delivery."""
@@ -73,6 +79,7 @@ class ResultStore:
         stored = self.results.read(matching=delivered.select("result_id"))
         return corrections.newest(stored.unionByName(delivered))
 
+    @scratch_scope()
     def merge(self, files: DataFrame) -> None:
         """Apply delivered files. If this stops part-way, the earlier table stays readable and it can be run again."""
         self.results.upsert(self.prepare(files))
@@ -92,6 +99,7 @@ class ResultStore:
         return self.results.read().select(*KEYED_RESULT.names, "source_file_id")
 
 
+@scratch_scope()
 def merge_deliveries(spark: SparkSession, data_dir: str, store_folder: str) -> DataFrame:
     """Merge a raw folder's delivered files into stored results and teammate gaps; return the gaps that moved.
 

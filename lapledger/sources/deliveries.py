@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.text import csv_fields, decimal_number, is_missing, unquote, whole_number
 from lapledger.operators.checks import filled
+from lapledger.runtime.scratch import materialize
 from lapledger.sources.schemas import DOUBLE, KEYED_RESULT, LONG, RAW, TEXT
 
 ACCEPTED = "ok"
@@ -73,29 +74,38 @@ def parse_contents(deliveries: DataFrame) -> DataFrame:
     return _judge(records.repartition("file_id", "record_no"))
 
 
+def _file_id(name: Column) -> Column:
+    unnamed = F.raise_error(F.concat(F.lit("a delivered file's name must begin with its id: "), name))
+    return F.coalesce(whole_number(F.regexp_extract(name, _FILE_ID, 1)), unnamed).alias("file_id")
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id`` of each file of a folder that is not empty. No content is read."""
+    return spark.read.format("binaryFile").load(folder).select(_file_id(F.col("_metadata.file_name")))
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a folder of files, with ``file_id``, ``record_no``, ``raw_text`` and verdict.
 
-    No file is loaded whole. A first pass counts the lines of each block of a file and finds its
-    header; the second numbers the lines of a block from the count of the blocks before it.
+    No file is loaded whole. The lines are stored with their order within each block of a file. One
+    pass over them counts each block and finds the header; the next adds the count of the blocks before.
     """
     text = spark.read.text(folder, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.regexp_replace("value", r"\r\z", "").alias("raw_text"),
     )
-    lines = text.where(F.col("raw_text") != "").withColumn("line_id", F.monotonically_increasing_id())
+    lines = materialize(text.where(F.col("raw_text") != "").withColumn("line_id", F.monotonically_increasing_id()))
     blocks = lines.groupBy("file_name", "block").agg(
         F.count("*").alias("lines"),
         F.min("line_id").alias("first_id"),
         F.min_by("raw_text", "line_id").alias("first_line"),
     )
     so_far = Window.partitionBy("file_name").orderBy("block")
-    unnamed = F.raise_error(F.concat(F.lit("a delivered file's name must begin with its id: "), F.col("file_name")))
     placed = blocks.select(
         "file_name",
         "block",
-        F.coalesce(whole_number(F.regexp_extract("file_name", _FILE_ID, 1)), unnamed).alias("file_id"),
+        _file_id(F.col("file_name")),
         (F.sum("lines").over(so_far) - F.col("lines") - F.col("first_id")).alias("shift"),
         F.first("first_line").over(so_far).alias("header"),
     )

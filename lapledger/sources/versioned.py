@@ -1,18 +1,23 @@
 """Parquet tables that grow by numbered writes, so that a stopped or repeated write does no harm.
 
-Each attempt goes to a new folder and counts only once Spark has marked it as committed. Readers
-therefore see the table as it was before a write or after it, never in between, and nothing is
-ever overwritten. With the number of a streaming batch as the version, a replayed batch is
-recognised and skipped. A table has one writer at a time.
+Each attempt goes to a new folder and counts only once a log entry lists it. An entry names all the
+folders that make up the table at its version, so a reader opens just the newest entry. Readers
+see the table as it was before a write or after it, never in between, and nothing is ever
+overwritten; folders no longer listed are left for the owner's retention policy. With the number of
+a streaming batch as the version, a replayed batch is recognised and skipped. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
+from contextlib import suppress
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -21,111 +26,174 @@ from lapledger.operators.ranking import top_per_group
 from lapledger.runtime import files
 from lapledger.sources import schemas
 
+_RANGE = "key_range"
+
+
+class KeyRanges(NamedTuple):
+    """Runs of ``width`` consecutive ids, dealt in turn to ``count`` partitions. Raise the count for a large table."""
+
+    width: int = 1 << 17
+    count: int = 256
+
+    def of(self, key: str) -> Column:
+        return F.pmod(F.floor(F.zeroifnull(key) / self.width), F.lit(self.count)).alias(_RANGE)
+
+
+# For tables with many rows per value of the first key, such as the records of a file or the seasons of a team.
+PARENT_IDS = KeyRanges(width=1 << 10)
+
 
 class _VersionedTable:
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, compact_after: int = 16):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.compact_after = compact_after
+
+    def version(self) -> int:
+        """The number of the latest write, or -1 before the first."""
+        return self._latest()["version"]
+
+    def has(self, version: int) -> bool:
+        return version <= self.version()
 
-    def _committed(self, kind: str, first: int = 0) -> dict[int, str]:
-        """The folders of the finished writes of one kind, by version, from version ``first`` on."""
-        names = files.child_names(self.spark, self.folder)
-        matches = filter(None, (re.fullmatch(rf"{kind}-([0-9]+)-[0-9a-f]+", name) for name in names))
-        attempts = [(int(match[1]), f"{self.folder}/{match[0]}") for match in matches if int(match[1]) >= first]
-        return {version: path for version, path in attempts if files.is_committed(self.spark, path)}
+    def _latest(self) -> dict:
+        """The newest log entry that was written to its end."""
+        for name in reversed(files.child_names(self.spark, f"{self.folder}/log")):
+            with suppress(json.JSONDecodeError):
+                return json.loads(files.read_text(self.spark, f"{self.folder}/log/{name}"))
+        return {"version": -1, "writes": []}
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.options(**files.MARK_COMMITTED).parquet(f"{self.folder}/{kind}-{version}-{uuid.uuid4().hex}")
+    def _commit(self, version: int, **entry: object) -> None:
+        path = f"{self.folder}/log/{version:012d}-{uuid.uuid4().hex}.json"
+        files.write_text(self.spark, path, json.dumps({"version": version, **entry}))
 
-    def _scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
-        if not paths:
+    def _write(self, rows: DataFrame, kind: str, version: int, *partitioning: str) -> str:
+        name = f"{kind}-{version}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partitioning).parquet(f"{self.folder}/{name}")
+        return name
+
+    def _scan(self, names: Collection[str], schema: StructType) -> DataFrame:
+        if not names:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in names))
 
 
 class AppendTable(_VersionedTable):
-    """A table that only gains rows."""
+    """A table that only gains rows.
 
-    def has(self, version: int) -> bool:
-        return version in self._committed("rows", version)
+    Every ``compact_after`` folders of one generation are merged into one of the next, so both the
+    folders read and the times a row is rewritten grow with the logarithm of the number of writes.
+    """
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows``, unless this version has been written before."""
-        if not self.has(version):
-            self._write(rows.select(*self.schema.names), "rows", version)
+        """Add ``rows``, unless the table has already reached this version."""
+        latest = self._latest()
+        if version <= latest["version"]:
+            return
+        writes, generation = latest["writes"], 0
+        name = self._write(rows.select(*self.schema.names), "rows", version)
+        while len(peers := [write for write in writes if write["generation"] == generation]) + 1 >= self.compact_after:
+            merged = self._scan([name, *(write["name"] for write in peers)], self.schema)
+            name, writes, generation = self._write(merged, "merged", version), writes[: -len(peers)], generation + 1
+        self._commit(version, writes=[*writes, {"name": name, "generation": generation}])
 
     def read(self) -> DataFrame:
-        return self._scan(self._committed("rows").values(), self.schema)
+        return self._scan([write["name"] for write in self._latest()["writes"]], self.schema)
 
 
 class KeyedTable(_VersionedTable):
-    """A table with one row per key.
+    """A table with one row per key, partitioned by ranges of its first key, an integer.
 
-    An update stores only the rows that change, and a reader lays them over the latest full
-    snapshot. After ``compact_after`` updates a new snapshot is written, which keeps reading cheap.
-    Older folders are then no longer read; they are left for the owner's retention policy.
+    An update stores only the rows that change, and a reader lays them over the snapshot of their
+    range. A lookup opens only the ranges it mentions, and a range gets a new snapshot once it has
+    had ``compact_after`` updates, so an update costs what it touches. The first write fixes the ranges.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        ranges: KeyRanges = KeyRanges(),
+        compact_after: int = 16,
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, compact_after)
         self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def version(self) -> int:
-        """The number of the latest write, or -1 before the first."""
-        snapshot, updates = self._history()
-        return max([*snapshot, *updates], default=-1)
-
-    def has(self, version: int) -> bool:
-        return version <= self.version()
+        self.ranges = KeyRanges(*self._latest().get("ranges", ranges))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows.select(*self.schema.names), "snapshot", self.version() + 1)
+        version = self.version() + 1
+        snapshot = self._write_ranges(rows.select(*self.schema.names), "snapshot", version)
+        self._commit(version, ranges=self.ranges, writes=[snapshot], last=snapshot)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None) -> None:
         """Insert or replace ``rows`` and drop the keys in ``deleted``, in one step.
 
         A given ``version`` that the table has already reached is skipped.
         """
+        latest = self._latest()
         if version is None:
-            version = self.version() + 1
-        elif self.has(version):
+            version = latest["version"] + 1
+        elif version <= latest["version"]:
             return
         changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if deleted is not None:
             removals = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(changes.withColumn("_version", F.lit(version).cast("long")), "update", version)
-        _, updates = self._history()
-        if len(updates) >= self.compact_after:
-            self._write(self.read(), "snapshot", version)
+        update = self._write_ranges(changes.withColumn("_version", F.lit(version).cast("long")), "update", version)
+        writes = self._compacted([*latest["writes"], update], version)
+        self._commit(version, ranges=self.ranges, writes=writes, last=update)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a table of some or all key columns, only those it mentions."""
-        snapshot, updates = self._history()
-
-        def scan(writes: dict[int, str], schema: StructType) -> DataFrame:
-            rows = self._scan(writes.values(), schema)
+        """The current rows; with ``matching``, a table of the first or more key columns, only those it mentions."""
+        writes = self._latest()["writes"]
+        if matching is not None and writes:
+            mentioned = matching.select(self.ranges.of(self.keys[0])).distinct().collect()
+            writes = _within(writes, {number for (number,) in mentioned})
+        return self._current(writes, matching)
+
+    def last_written(self) -> DataFrame:
+        """The keys that the latest write inserted, replaced or deleted."""
+        return self._scan(_folders([self._latest()["last"]]), self.schema).select(*self.keys)
+
+    def _write_ranges(self, rows: DataFrame, kind: str, version: int) -> dict:
+        ranged = rows.select("*", self.ranges.of(self.keys[0])).hint("rebalance", _RANGE)
+        name = self._write(ranged, kind, version, _RANGE)
+        children = (child.partition("=") for child in files.child_names(self.spark, f"{self.folder}/{name}"))
+        return {"name": name, "kind": kind, "ranges": [int(number) for key, _, number in children if key == _RANGE]}
+
+    def _compacted(self, writes: list[dict], version: int) -> list[dict]:
+        updates = Counter(number for write in writes if write["kind"] == "update" for number in write["ranges"])
+        due = {number for number, count in updates.items() if count >= self.compact_after}
+        others = _within(writes, set(range(self.ranges.count)) - due)
+        if not due:
+            return others
+        return [*others, self._write_ranges(self._current(_within(writes, due)), "snapshot", version)]
+
+    def _current(self, writes: list[dict], matching: DataFrame | None = None) -> DataFrame:
+        snapshots, updates = ([write for write in writes if write["kind"] == kind] for kind in ("snapshot", "update"))
+
+        def scan(chosen: list[dict], schema: StructType) -> DataFrame:
+            rows = self._scan(_folders(chosen), schema)
             return rows if matching is None else keep_mentioned(rows, matching, matching.columns)
 
         if not updates:
-            return scan(snapshot, self.schema)
+            return scan(snapshots, self.schema)
         changes = scan(updates, schemas.schema(*self.schema, _deleted=BooleanType(), _version=schemas.LONG))
         newest = top_per_group(changes, self.keys, [F.desc("_version")], 1, "_age") if len(updates) > 1 else changes
         changed = newest.where(~F.col("_deleted")).select(*self.schema.names)
-        if not snapshot:
+        if not snapshots:
             return changed
-        return changed.unionByName(scan(snapshot, self.schema).join(changes, self.keys, "left_anti"))
+        return changed.unionByName(scan(snapshots, self.schema).join(changes, self.keys, "left_anti"))
+
+
+def _within(writes: list[dict], ranges: set[int]) -> list[dict]:
+    """The parts of the writes that lie in these ranges."""
+    return [{**write, "ranges": common} for write in writes if (common := sorted(ranges.intersection(write["ranges"])))]
 
-    def written_in(self, version: int) -> DataFrame:
-        """The keys that one update inserted, replaced or deleted."""
-        return self._scan([self._committed("update", version)[version]], self.schema).select(*self.keys)
 
-    def _history(self) -> tuple[dict[int, str], dict[int, str]]:
-        """The latest snapshot, if any, and the updates made since."""
-        snapshot = dict(sorted(self._committed("snapshot").items())[-1:])
-        return snapshot, self._committed("update", max(snapshot, default=-1) + 1)
+def _folders(writes: list[dict]) -> list[str]:
+    return [f"{write['name']}/{_RANGE}={number}" for write in writes for number in write["ranges"]]

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.checks import filled
-from lapledger.operators.joins import keep_mentioned, lookup
+from lapledger.operators.joins import lookup
 from lapledger.plans import cleaning, pit_stops
 from lapledger.plans.pit_stops import ENTRY
 from lapledger.plans.results import TEAM_SEASON
-from lapledger.runtime.scratch import materialize
+from lapledger.runtime.scratch import scratch_path
 from lapledger.sources.schemas import DOUBLE, LONG, PROCESSED, TEXT, schema
-from lapledger.sources.versioned import AppendTable, KeyedTable
+from lapledger.sources.versioned import PARENT_IDS, AppendTable, KeyedTable
 from lapledger.streaming import runner
 from lapledger.streaming.runner import RunningJob, Target
 from lapledger.streaming.state import first_sightings
@@ -26,13 +26,15 @@ def track_team_averages(feed: DataFrame, results: DataFrame, races: DataFrame, t
 
     The table keeps exact totals beside each mean, so a batch is added to it without revisiting earlier stops.
     """
-    table = KeyedTable(feed.sparkSession, target.path("table"), RUNNING_AVERAGES, TEAM_SEASON)
+    table = KeyedTable(feed.sparkSession, target.path("table"), RUNNING_AVERAGES, TEAM_SEASON, PARENT_IDS)
     quarantine = AppendTable(feed.sparkSession, target.path("quarantine"), schema(*feed.schema, reason=TEXT))
-    entries = materialize(lookup(pit_stops.entry_teams(results), races.select("race_id", "year"), ["race_id"], "left"))
+    teams = lookup(pit_stops.entry_teams(results), races.select("race_id", "year"), ["race_id"], "left")
+    entries = KeyedTable(feed.sparkSession, scratch_path(feed.sparkSession, "entries"), teams.schema, ENTRY, PARENT_IDS)
+    entries.replace(teams)
 
     def handle(batch: DataFrame, number: int) -> None:
         reason = F.when(~filled("constructor_id"), "no_team").when(~filled("milliseconds"), "untimed")
-        matched = lookup(batch, keep_mentioned(entries, batch, ["race_id"]), ENTRY, "left")
+        matched = lookup(batch, entries.read(matching=batch.select("race_id")), ENTRY, "left")
         with runner.cached(matched.withColumn("reason", reason)) as stops:
             quarantine.append(stops.where(filled("reason")), number)
             service = stops.where(cleaning.in_seasons() & pit_stops.is_service()).select(
@@ -53,7 +55,7 @@ def _add_up(totals: DataFrame) -> DataFrame:
     )
 
 
-def match_stops_to_results(stop_feed: DataFrame, result_feed: DataFrame, target: Target, salts: int = 2) -> RunningJob:
+def match_stops_to_results(stop_feed: DataFrame, result_feed: DataFrame, target: Target, salts: int = 8) -> RunningJob:
     """Pair every distinct stop with every result of its entry, whichever side arrives first.
 
     The results of an entry are spread over ``salts`` state partitions and its stops are offered to

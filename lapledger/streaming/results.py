@@ -12,7 +12,7 @@ from lapledger.plans import cleaning, frames, results
 from lapledger.plans.exploration import grid_finish_r
 from lapledger.plans.results import DRIVER_SEASON, TEAM_SEASON
 from lapledger.sources.schemas import DOUBLE, LONG, PROCESSED, TEXT, schema
-from lapledger.sources.versioned import AppendTable, KeyedTable
+from lapledger.sources.versioned import PARENT_IDS, AppendTable, KeyedTable
 from lapledger.streaming import runner
 from lapledger.streaming.runner import RunningJob, Target
 from lapledger.streaming.state import running_event_totals
@@ -53,12 +53,12 @@ def track_teammate_gaps(feed: DataFrame, races: DataFrame, target: Target) -> Ru
     """
     seat = [*TEAM_SEASON, "driver_id"]
     totals = running_event_totals(_enriched(feed, races).where(results.is_start()), seat, "race_id", "points")
-    seats = KeyedTable(feed.sparkSession, target.path("seats"), totals.schema, seat)
-    gaps = KeyedTable(feed.sparkSession, target.path("table"), PROCESSED["team_season"], TEAM_SEASON)
+    seats = KeyedTable(feed.sparkSession, target.path("seats"), totals.schema, seat, PARENT_IDS)
+    gaps = KeyedTable(feed.sparkSession, target.path("table"), PROCESSED["team_season"], TEAM_SEASON, PARENT_IDS)
 
     def handle(changed: DataFrame, number: int) -> None:
         runner.store(seats, changed, number)
-        touched_teams = seats.read(matching=seats.written_in(number).select(*TEAM_SEASON))
+        touched_teams = seats.read(matching=seats.last_written().select(*TEAM_SEASON))
         gaps.upsert(results.gaps_from_totals(touched_teams), version=number)
 
     return RunningJob(runner.start(totals, target, handle, "update"), gaps)

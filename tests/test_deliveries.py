@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.jobs.deliveries import ResultStore, gap_table, ingest_folder, merge_deliveries
+from lapledger.operators.checks import CheckFailed
 from lapledger.plans.archive import Archive
 from lapledger.queries import upkeep_sql
 from lapledger.runtime.session import session_settings
@@ -43,6 +44,18 @@ def test_a_folder_loaded_twice_gives_the_same_records_and_quarantines_the_bad(sp
     assert (4, 1, "field_count", "1,2,3") in ResultStore(spark, str(tmp_path / "out")).quarantine.read().collect()
 
 
+def test_a_mended_file_replaces_its_earlier_records_and_two_files_cannot_share_an_id(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    good, bad = "1,1,1,1,1,1,1,1,1", "x,1,1,1,1,1,1,1,1"
+    for lines in ([bad, good, good], [good, bad]):
+        (tmp_path / "in" / "7.csv").write_text("\n".join([HEADER, *lines]))
+        records = ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_rows(records.select(RECORD[:3]), [(7, 1, "ok"), (7, 2, "bad_value")])
+    (tmp_path / "in" / "7_again.csv").write_text(HEADER)
+    with pytest.raises(CheckFailed, match="one_file_per_id"):
+        ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_records_keep_their_numbers_when_a_large_file_is_read_in_blocks(spark, tmp_path):
     lines = "".join(f"{number},1,1,1,1,1,1,1,1\r\n" + "\n" * (number % 3) for number in range(1, 1001))

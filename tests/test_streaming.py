@@ -108,6 +108,16 @@ def test_stops_meet_their_results_whichever_comes_first(replay, odd_folder):
     assert_rows(job.table.read(), run_sql(odd_folder, expected).fetchall())
 
 
+def test_the_results_of_a_hot_entry_spread_over_the_state_partitions(spark, tmp_path):
+    rows = {"pit_stops": [made_up.stop(1, 1, 1, 20_000)], "race_results": [made_up.result(1, 1, 1) for _ in range(200)]}
+    for name in rows:
+        (tmp_path / name).mkdir()
+        made_up.write_parquet(tmp_path / name / "0.parquet", name, rows[name])
+    feeds = (read_feed(spark, str(tmp_path / name), name) for name in rows)
+    matches = pit_stops.match_stops_to_results(*feeds, Target(str(tmp_path / "job"))).wait()
+    assert matches.count() == 200 and matches.select("_metadata.file_name").distinct().count() > 2
+
+
 def test_stoppage_monitor_counts_copies_once(replay, odd_folder):
     job = replay(pit_stops.monitor_stoppages, ["pit_stops"])
     stops = "count(DISTINCT (driver_id, stop))"
