@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from lapledger.operators.checks import CheckFailed, require_columns
+from lapledger.sources.schemas import ROW_KEY
 
 # Columns that are derived from the finish or merely identify it.
 BANNED = (
@@ -15,6 +16,7 @@ BANNED = (
     "position_change",
     "position_text",
     "points",
+    "result_id",
     "race_id",
     "driver_id",
     "status_id",
@@ -30,7 +32,7 @@ class FeatureSet:
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
     label: str = "position"
-    key: str = "result_id"
+    key: str = ROW_KEY
     banned: tuple[str, ...] = BANNED
 
     def __post_init__(self) -> None:
@@ -55,4 +57,4 @@ class FeatureSet:
 
 SIMPLE = FeatureSet(numeric=("grid", "avg_pit_stop_duration"))
 FULL = FeatureSet(numeric=SIMPLE.numeric, categorical=("constructor_id", "circuit_id", "era"))
-FORECAST = FeatureSet(numeric=("grid", "previous_pit_seconds"), categorical=("constructor_id", "circuit_id"))
+FORECAST = FeatureSet(("grid", "previous_pit_seconds"), categorical=("constructor_id", "circuit_id"), key="result_id")

@@ -14,17 +14,23 @@ from lapledger.modeling.features import FeatureSet
 from lapledger.modeling.learners import Learner
 from lapledger.modeling.model import Model
 from lapledger.modeling.training_set import WEIGHT, TrainingSet
+from lapledger.operators.ranking import with_content_key
 from lapledger.operators.reshape import aggregate_lines
 from lapledger.operators.sampling import TEST, TRAIN, holdout
-from lapledger.runtime.scratch import materialize
+from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.runtime.threads import map_concurrently
+from lapledger.sources.schemas import ROW_KEY
 
 logger = logging.getLogger(__name__)
 
 
 def divide(frame: DataFrame, seed: int = study.SEED) -> DataFrame:
-    """The modelling frame with its ``split`` and ``fold``, stored for the many passes that follow."""
-    return materialize(holdout(frame, "result_id", seed))
+    """The modelling frame with its ``row_key``, ``split`` and ``fold``, stored for the many passes that follow.
+
+    The draw follows a row's content, so a frame read from the layers, which lacks ``result_id``, is divided alike.
+    """
+    with scratch_scope() as scope:
+        return scope.keep(holdout(materialize(with_content_key(frame, ROW_KEY, ["result_id"])), ROW_KEY, seed))
 
 
 def training_rows(divided: DataFrame) -> DataFrame:
@@ -69,10 +75,19 @@ def errors_by_model(scored: DataFrame, label: str, predictions: Mapping[str, str
 
 
 def predict_and_report(divided: DataFrame, features: FeatureSet, learner: Learner) -> DataFrame:
-    """Train on the training rows, add a ``prediction`` to all rows and log both errors and their gap."""
-    scored = materialize(train(divided, features, learner).predict(divided))
-    logger.info("%s", errors_by_model(scored, features.label, {repr(learner): "prediction"}).first().asDict())
-    return scored
+    """Train on the training rows and add a ``prediction`` to all rows.
+
+    Both errors and their gap are logged and travel with the result, where :func:`reported_errors` finds them.
+    """
+    scored = train(divided, features, learner).predict(divided)
+    errors = errors_by_model(scored, features.label, {repr(learner): "prediction"}).first().asDict()
+    logger.info("%s", errors)
+    return scored.withMetadata("prediction", errors)
+
+
+def reported_errors(predictions: DataFrame) -> dict:
+    """The row of :func:`errors_by_model` that belongs to a table of predictions, also after a trip through Parquet."""
+    return predictions.schema["prediction"].metadata
 
 
 def compare_learners(divided: DataFrame, features: FeatureSet, learners: Mapping[str, Learner]) -> DataFrame:
@@ -112,7 +127,7 @@ def improvement_ladder(scored: DataFrame, label: str, steps: list[str]) -> DataF
     return aggregate_lines(scored, rungs)
 
 
-def squared_error_curve(model: Model, rows: DataFrame) -> list[float]:
-    """A boosted model's mean squared error on ``rows`` after each of its trees, from one pass."""
-    examples = model.vectorize(rows).withColumns({"label": F.col(model.features.label), WEIGHT: F.lit(1.0)})
+def squared_error_curve(model: Model, encoded: DataFrame) -> list[float]:
+    """A boosted model's mean squared error on encoded rows after each of its trees, from one pass."""
+    examples = model.vectorize(encoded).withColumns({"label": F.col(model.features.label), WEIGHT: F.lit(1.0)})
     return model.regressor.evaluateEachIteration(examples, "squared")

@@ -104,11 +104,6 @@ class Distribution:
         """Per group and value of the measure, its ``rank``: tied rows share the mean of the ranks they cover."""
         return self.counts.select(*self.by, F.col("value").alias(self.measure), self._tally.mid_rank().alias("rank"))
 
-    def bin_starts(self, bins: int) -> DataFrame:
-        """Per group, the ``start`` of each of at most ``bins`` bins of about equal size. Equal values share a bin."""
-        bin_no = F.floor(self._tally.before / self._tally.total * bins)
-        return self.counts.groupBy(*self.by, bin_no.alias("bin_no")).agg(F.min("value").alias("start"))
-
     def box(self, reach: float = 1.5) -> DataFrame:
         """Per group: ``n``, the quartiles, ``whisker_low``, ``whisker_high`` and the number of ``outliers``.
 

@@ -7,10 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from lapledger.operators.joins import lookup
 from lapledger.operators.ranking import number_rows
@@ -63,15 +61,3 @@ def one_hot(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -
         (numbered.agg(F.count("*")).scalar() + len(numeric)).alias("width"),
         F.array_compact(F.array(*(f"{name}_slot" for name in categorical))).alias("hot_slots"),
     )
-
-
-def sparse_vector(numeric: Sequence[str]) -> Column:
-    """A row of :func:`one_hot` as an MLlib vector, built from the vector type's stored form."""
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.col("width").cast("int").alias("size"),
-        F.concat(F.lit(list(range(len(numeric)))), F.col("hot_slots")).alias("indices"),
-        F.concat(F.array(*numeric), F.array_repeat(F.lit(1.0), F.size("hot_slots"))).alias("values"),
-    )
-    holder = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), holder)["vector"]

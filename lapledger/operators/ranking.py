@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -65,13 +65,16 @@ def number_rows(df: DataFrame, order: Sequence[str], slices: Column | None = Non
     return counted.withColumnRenamed("row_before", "row_no").drop("row")
 
 
-def with_content_key(df: DataFrame, name: str) -> DataFrame:
-    """Give a table without a key one that depends only on its set of rows, never on their storage.
+def with_content_key(df: DataFrame, name: str, labels: Collection[str] = ()) -> DataFrame:
+    """Give a table a key that depends only on its set of rows, never on their storage.
 
-    Copies of a row are interchangeable, so an arbitrary tie-break may spread them over many slices.
+    Columns named in ``labels`` only decide between rows that are otherwise equal, so the same
+    contents get the same keys with or without them. Copies of a row are interchangeable, so an
+    arbitrary tie-break may spread them over many slices.
     """
+    order = [*sorted(df.columns, key=lambda column: column in labels), "_copy"]
     told_apart = df.withColumn("_copy", F.monotonically_increasing_id())
-    return number_rows(told_apart, [*df.columns, "_copy"]).select((F.col("row_no") + 1).alias(name), *df.columns)
+    return number_rows(told_apart, order).select((F.col("row_no") + 1).alias(name), *df.columns)
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int, place: str = "place") -> DataFrame:

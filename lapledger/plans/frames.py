@@ -12,7 +12,6 @@ from lapledger.operators.checks import CheckFailed, filled
 from lapledger.operators.joins import lookup
 from lapledger.operators.sampling import TEST, TRAIN
 from lapledger.plans.results import TEAM_SEASON, is_finisher
-from lapledger.runtime.scratch import materialize
 from lapledger.sources.schemas import MODELING
 
 logger = logging.getLogger(__name__)
@@ -27,7 +26,7 @@ def frame_candidates(results: DataFrame, pit_averages: DataFrame) -> DataFrame:
     mean includes later races, so a model on these rows explains a season and does not forecast it.
     """
     candidates = lookup(results.where(is_finisher()), pit_averages, TEAM_SEASON, "left")
-    return candidates.select(*(name for name in MODELING["frame"].names if name in candidates.columns))
+    return candidates.select(*(name for name in ("result_id", *MODELING["frame"].names) if name in candidates.columns))
 
 
 def complete_rows(candidates: DataFrame) -> DataFrame:
@@ -35,9 +34,8 @@ def complete_rows(candidates: DataFrame) -> DataFrame:
     return candidates.where(filled("avg_pit_stop_duration"))
 
 
-def modeling_frame(results: DataFrame, pit_averages: DataFrame, strict: bool = False) -> DataFrame:
-    """Build the training rows once, reporting how many finishers were dropped and whether that was expected."""
-    candidates = materialize(frame_candidates(results, pit_averages))
+def modeling_frame(candidates: DataFrame, strict: bool = False) -> DataFrame:
+    """The training rows among stored candidates, reporting how many were dropped and whether that was expected."""
     dropped = ~filled("avg_pit_stop_duration")
     sizes = candidates.agg(
         F.count("*").alias("before"),

@@ -17,13 +17,18 @@ from lapledger.operators.checks import enforce
 from lapledger.operators.reshape import stack
 from lapledger.plans import frames
 from lapledger.plans.archive import Archive
-from lapledger.runtime.scratch import materialize, scratch_path
+from lapledger.runtime.scratch import materialize, scratch_path, scratch_scope
 
 logger = logging.getLogger(__name__)
 
 _PREDICTIONS = ("result_id", "split", "position", "prediction")
 
 
+def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive = Archive(spark, data_dir)
+    return materialize(frames.frame_candidates(archive.results, archive.pit_averages))
+
+
 def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(Archive(spark, data_dir).frame)
 
@@ -34,8 +39,7 @@ def _divided(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modeling_frame(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Finishers with their features. Rows dropped from seasons with pit data are logged, or fatal if ``strict``."""
-    archive = Archive(spark, data_dir)
-    return frames.modeling_frame(archive.results, archive.pit_averages, strict)
+    return frames.modeling_frame(_candidates(spark, data_dir), strict)
 
 
 def feature_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = _frame(spark, data_dir)
     FULL.require(frame)
     return levels.one_hot(frame, FULL.numeric, FULL.categorical).select(
-        FULL.key,
+        "result_id",
         "width",
         *(F.col(name).cast("double") for name in FULL.numeric),
         "hot_slots",
@@ -59,12 +63,26 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random division of the training rows into an exact 80/20 split and five folds."""
-    keys = materialize(Archive(spark, data_dir).frame.select(FULL.key))
-    divided = scoring.divide(keys)
-    enforce(sampling.check_holdout(keys, divided, FULL.key))
+    frame = _frame(spark, data_dir)
+    divided = scoring.divide(frame).select("result_id", "split", "fold")
+    enforce(sampling.check_holdout(frame, divided, "result_id"))
     return divided
 
 
+def recorded_size_checks(
+    spark: SparkSession, data_dir: str, expected: Expectations = RECORDED, strict: bool = False
+) -> DataFrame:
+    """The sizes of the frame, its encoding and its split against recorded ones, to notice changed input early.
+
+    A difference is a failed row, or an error if ``strict``.
+    """
+    with scratch_scope() as scope:
+        candidates = _candidates(spark, data_dir)
+        report = scope.keep(expected.check_sizes(candidates, scoring.divide(frames.complete_rows(candidates)), FULL))
+    enforce(report, strict=strict)
+    return report
+
+
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar for all models: always predict the mean position of the training rows."""
     scored = scoring.with_training_mean(_divided(spark, data_dir), FULL.label)
@@ -92,6 +110,11 @@ def boosted_trees_predictions(spark: SparkSession, data_dir: str, boosting: Boos
     return scoring.predict_and_report(_divided(spark, data_dir), FULL, boosting).select(*_PREDICTIONS)
 
 
+def ensemble_holdout_scores(spark: SparkSession, data_dir: str, search: tuning.Search = tuning.Search()) -> DataFrame:
+    """Training error, test error and overfit gap of the forest and the boosted trees. It chooses neither."""
+    return scoring.compare_learners(_divided(spark, data_dir), FULL, search.ensembles)
+
+
 def temporal_holdout_model(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """A true forecast: trained on earlier seasons, tested on later ones, knowing only last season's pit time."""
     archive = Archive(spark, data_dir)
@@ -111,12 +134,13 @@ def model_selection_by_folds(
 
 
 def boosting_grid_search(
-    spark: SparkSession, data_dir: str, search: tuning.Search = tuning.Search(), model_folder: str | None = None
+    spark: SparkSession, data_dir: str, search: tuning.Search = tuning.Search(), output: str | None = None
 ) -> DataFrame:
-    """Boosting settings compared by five-fold validation. The best is refitted and saved in ``model_folder``."""
-    model, settings = tuning.CrossValidation(_divided(spark, data_dir), FULL, search.grid).refit_best(search.grid)
-    folder = model_folder or scratch_path(spark, "model")
-    model.save(spark, folder)
+    """Boosting settings compared by five-fold validation. The best is refitted and saved in the folder ``output``."""
+    folder = output or scratch_path(spark, "model")
+    with scratch_scope():
+        model, settings = tuning.CrossValidation(_divided(spark, data_dir), FULL, search.grid).refit_best(search.grid)
+        model.save(spark, folder)
     logger.info("the refitted best model is saved in %s", folder)
     return settings
 

@@ -18,3 +18,16 @@ FROM (SELECT *, max(team_no) OVER () AS teams, max(circuit_no) OVER () AS circui
       FROM (SELECT *, dense_rank() OVER (ORDER BY constructor_id) AS team_no,
                    dense_rank() OVER (ORDER BY circuit_id) AS circuit_no, dense_rank() OVER (ORDER BY era) AS era_no
             FROM frame))"""
+
+FRAME_BEFORE_DROP = f"""{STUDY}
+SELECT year, grid, avg_pit_stop_duration, constructor_id, circuit_id, era, position
+FROM finishers LEFT JOIN pit_means USING (constructor_id, year)"""
+
+RECORDED_SIZE_CHECKS = f"""{STUDY}
+SELECT *, observed = expected AS passed
+FROM (SELECT unnest(['rows_before_drop', 'rows_after_drop', 'feature_count', 'train_rows', 'test_rows']) AS check_name,
+             unnest([(SELECT count(*) FROM finishers), n, width, n - (n + 4) // 5, (n + 4) // 5]) AS observed,
+             unnest([5337, 4990, 64, 3992, 998])::BIGINT AS expected
+      FROM (SELECT count(*) AS n,
+                   2 + count(DISTINCT constructor_id) + count(DISTINCT circuit_id) + count(DISTINCT era) AS width
+            FROM frame))"""

@@ -115,10 +115,8 @@ def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return map_concurrently(spark, lambda name: materialize(tables[name]), tables)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` while keeping its partitions and row order exactly."""
-    context = df.sparkSession.sparkContext
-    folder = shared_folder(df.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of its long iterations in the shared folder. It removes those files itself."""
+    folder = _run_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)

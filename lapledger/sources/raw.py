@@ -8,7 +8,7 @@ from lapledger.functions.text import PLACEHOLDER
 from lapledger.operators.checks import CheckFailed
 from lapledger.runtime import files
 from lapledger.sources.csv import read_csv_by_name
-from lapledger.sources.schemas import RAW
+from lapledger.sources.schemas import FREE_TEXT_TABLES, RAW
 
 # Other names under which exports deliver a table.
 _ALIASES = {"race_results": ("results",)}
@@ -20,9 +20,14 @@ def read_raw_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read the file ``<folder>/<table>.csv`` or the folder ``<folder>/<table>`` by header name."""
+    """Read the file ``<folder>/<table>.csv`` or the folder ``<folder>/<table>`` by header name.
+
+    Files of the fact tables are split between tasks at any size, and a line break inside one of their
+    values is an error. An export that has such breaks declares them by an empty file ``<table>.multiline``.
+    """
+    multiline = table in FREE_TEXT_TABLES or files.exists(spark, f"{folder}/{table}.multiline")
     for name in (table, *_ALIASES.get(table, ())):
         for path in (f"{folder}/{name}.csv", f"{folder}/{name}"):
             if files.exists(spark, path):
-                return read_csv_by_name(spark, path, RAW[table], PLACEHOLDER)
+                return read_csv_by_name(spark, path, RAW[table], PLACEHOLDER, multiline)
     raise CheckFailed(f"{folder} holds no CSV table named {table}")

@@ -72,6 +72,9 @@ RAW = {
     "result_files": schema(file_id=LONG, file_name=TEXT, issued_at=TimestampNTZType(), content=TEXT),
 }
 
+# Raw tables of names and other free text, whose values may hold line breaks. The two fact tables hold none.
+FREE_TEXT_TABLES = ("races", "drivers", "constructors", "circuits", "result_files")
+
 CLEAN = {
     "race_results": schema(
         race_id=LONG,
@@ -102,7 +105,6 @@ PROCESSED = {
 
 MODELING = {
     "frame": schema(
-        result_id=LONG,
         year=LONG,
         grid=LONG,
         avg_pit_stop_duration=DOUBLE,
@@ -113,6 +115,9 @@ MODELING = {
     )
 }
 
+# The number that a training row gets from its content; the layers hold no result id.
+ROW_KEY = "row_key"
+
 # A clean result under its own id: what delivered files carry and corrections refer to.
 KEYED_RESULT = schema(StructField("result_id", LONG), *CLEAN["race_results"])
 

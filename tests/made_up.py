@@ -84,6 +84,7 @@ def read_rows(folder: str, table: str) -> list[dict]:
 def export_csv(folder: str, target: Path) -> str:
     """Write a folder's tables as an outside export would: one file each, with placeholders for nulls."""
     target.mkdir(exist_ok=True)
+    (target / "race_results.multiline").touch()
     for table in RAW.keys() - {"result_files"}:
         with open(target / f"{table}.csv", "w", encoding="utf-8", newline="") as file:
             writer = csv.writer(file, lineterminator="\n")

@@ -2,6 +2,9 @@
 
 import math
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,11 +12,11 @@ from pyspark.sql import functions as F
 
 from lapledger import study
 from lapledger.modeling import explain, scoring
-from lapledger.modeling.acceptance import Expectations
+from lapledger.modeling.acceptance import Expectations, Sizes
 from lapledger.modeling.features import BANNED, FULL, SIMPLE, FeatureSet
 from lapledger.modeling.learners import Boosting, Forest, Tree
 from lapledger.modeling.model import Model
-from lapledger.modeling.training_set import TrainingSet
+from lapledger.modeling.training_set import Layout, TrainingSet
 from lapledger.modeling.tuning import CrossValidation
 from lapledger.operators import levels
 from lapledger.operators.checks import CheckFailed
@@ -47,11 +50,18 @@ def boosted(divided):
     return scoring.train(divided, FULL, SHORT_BOOSTING)
 
 
+def forest_digest(spark) -> int:
+    rows = spark.range(600).selectExpr("id AS row_key", "id % 20 AS grid", "id % 20 + id % 7 AS position")
+    training = TrainingSet(rows, FeatureSet(("grid",)))
+    forest = Forest(trees=2, max_depth=3, layout=Layout(examples_per_task=200)).fit(training)
+    return forest.predict(rows).agg(F.bit_xor(F.xxhash64("row_key", "prediction"))).first()[0]
+
+
 def held_out_rmse(scored) -> float:
     return scoring.errors_by_model(scored, "position", {"model": "prediction"}).first().test_rmse
 
 
-@pytest.mark.parametrize("column", [*BANNED, "result_id"])
+@pytest.mark.parametrize("column", [*BANNED, "row_key"])
 def test_outcomes_and_identifiers_are_refused_as_features(column):
     with pytest.raises(CheckFailed, match=column):
         FeatureSet(numeric=("grid",), categorical=(column,))
@@ -63,10 +73,35 @@ def test_training_needs_rows_and_numeric_features(divided):
             TrainingSet(broken, SIMPLE)
 
 
-def test_one_hot_rows_become_mllib_vectors(spark):
+def test_one_hot_slots_follow_the_numeric_ones_in_level_order(spark):
     rows = table(spark, "x double, team long, era string", (0.5, 10, "b"), (1.5, 9, "a"), (2.5, None, "a"))
-    vectors = levels.one_hot(rows, ["x"], ["team", "era"]).orderBy("x").select(levels.sparse_vector(["x"])).collect()
-    assert [row[0].toArray().tolist() for row in vectors] == [[0.5, 0, 1, 0, 1], [1.5, 1, 0, 1, 0], [2.5, 0, 0, 1, 0]]
+    encoded = levels.one_hot(rows, ["x"], ["team", "era"]).select("x", "width", "hot_slots")
+    assert_rows(encoded, [(0.5, 5, [2, 4]), (1.5, 5, [1, 3]), (2.5, 5, [3])])
+
+
+def test_rare_values_keep_their_own_bins_while_there_is_room(spark):
+    slot = F.when(F.col("id") < 26, F.col("id") + 1).otherwise(F.col("id") % 20 + 1)
+    training = TrainingSet(spark.range(5000).select(slot.alias("grid"), slot.alias("position")), FeatureSet(("grid",)))
+    assert [training.cells(Layout(bins)).table.count() for bins in (32, 13)] == [26, 13]
+
+
+def test_a_category_of_pure_noise_gets_no_importance(divided):
+    weak_effect = (F.col("avg_pit_stop_duration") > 22.5).cast("long")
+    noisy = divided.withColumns(
+        {"constructor_id": F.pmod(F.hash("result_id"), F.lit(2000)), "position": F.col("position") + weak_effect}
+    )
+    model = scoring.train(noisy, FULL, SHORT_BOOSTING)
+    shares = dict(row[:2] for row in explain.split_importance(model, scoring.training_rows(noisy)).collect())
+    assert shares["constructor"] < min(0.003, shares["avg_pit_stop_duration"])
+
+
+def test_a_forest_is_the_same_on_another_number_of_cores(spark):
+    program = (
+        "from lapledger.runtime.session import build_session; from tests.test_modeling import forest_digest;"
+        "print(forest_digest(build_session('local[1]', {'spark.sql.shuffle.partitions': '2'})))"
+    )
+    elsewhere = subprocess.Popen([sys.executable, "-c", program], stdout=subprocess.PIPE, cwd=Path(__file__).parents[1])
+    assert forest_digest(spark) == int(elsewhere.communicate(timeout=600)[0].split()[-1])
 
 
 def test_boosting_finds_a_team_effect_that_id_order_hides(boosted, divided):
@@ -140,6 +175,9 @@ def test_each_prediction_is_the_mean_of_the_training_rows_that_get_it(spark, odd
     means = scored[scored.split == "train"].groupby("prediction").position.mean()
     assert len(means) == scored.prediction.nunique() <= most
     assert means.to_numpy() == pytest.approx(means.index.to_numpy())
+    if query is models.mean_baseline:
+        squared = ((scored.position - scored.prediction) ** 2).groupby(scored.split).transform("mean")
+        assert scored.split_rmse.to_numpy() == pytest.approx(np.sqrt(squared))
 
 
 def test_residual_bands_leave_out_other_grids_and_name_a_biased_band(spark):
@@ -150,8 +188,13 @@ def test_residual_bands_leave_out_other_grids_and_name_a_biased_band(spark):
     assert_rows(Expectations().check_bands(residuals), [("P1-P5", 0.0, True), ("P6-P10", 3.0, False)])
 
 
+def test_a_strict_size_check_names_the_size_that_changed(spark, empty_folder):
+    with pytest.raises(CheckFailed, match=r"\[\{'check_name': 'test_rows', 'observed': 0, 'expected': 7, [^}]*\}\]"):
+        models.recorded_size_checks(spark, empty_folder, Expectations(sizes=Sizes(0, 0, 2, 0, 7)), strict=True)
+
+
 def test_strict_acceptance_names_the_drifted_score_and_the_bias_of_an_underfitted_model(spark, odd_folder):
     recorded = Expectations(baseline_rmse=4, simple_rmse=2.5, boosted_rmse=9, rmse_tolerance=0.6)
     with pytest.raises(CheckFailed, match="boosted_rmse") as failure:
-        models.model_acceptance_checks(spark, odd_folder, Boosting(trees=2), recorded, strict=True)
+        models.model_acceptance_checks(spark, odd_folder, Boosting(trees=2, max_depth=1), recorded, strict=True)
     assert re.findall(r"'check_name': '(\w+)'", str(failure.value)) == ["boosted_rmse", "residual_bias"]

@@ -1,5 +1,6 @@
 """CSV, layers and versioned tables. The names and broken files here are made up."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -9,8 +10,10 @@ from lapledger.operators.checks import CheckFailed
 from lapledger.runtime.session import session_settings
 from lapledger.sources.csv import read_csv, read_csv_by_name, write_csv
 from lapledger.sources.layers import IncompleteLayer, Layer
+from lapledger.sources.raw import read_raw_csv
 from lapledger.sources.schemas import DOUBLE, LONG, TEXT, schema
-from lapledger.sources.versioned import AppendTable, KeyedTable
+from lapledger.sources.versioned import AppendTable, KeyedTable, KeyRanges
+from tests import made_up
 from tests.made_up import AWKWARD_TEXTS
 from tests.support import assert_rows, table
 
@@ -56,16 +59,16 @@ def test_raw_files_are_bound_by_header_name(spark, tmp_path, line_end):
         read_csv_by_name(spark, str(path), schema(grid=LONG))
 
 
-@pytest.mark.parametrize(("name", "is_split"), [("a, b", True), ("a\nb", False), ("a\rb", False)])
-def test_a_large_raw_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, monkeypatch, name, is_split):
-    rows = [(number, name if number == 700 else 'the "Kid"') for number in range(1000)]
-    lines = (f"""{number},"{text.replace('"', '""')}"\n""" for number, text in rows)
-    (tmp_path / "raw.csv").write_bytes("".join(["driver_id,name\n", *lines]).encode())
-    monkeypatch.setattr("lapledger.sources.csv.LARGEST_WHOLE_FILE", 4096)
+def test_fact_files_are_split_unless_they_are_declared_to_hold_line_breaks(spark, odd_folder, tmp_path):
+    raw = made_up.export_csv(odd_folder, tmp_path / "declared")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        found = read_csv_by_name(spark, str(tmp_path / "raw.csv"), NAMES)
-        assert (found.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-        assert_rows(found, rows)
+        for name in ("race_results", "pit_stops", "drivers"):
+            tasks = [row[0] for row in read_raw_csv(spark, raw, name).select(F.spark_partition_id()).collect()]
+            assert len(tasks) == len(made_up.read_rows(odd_folder, name))
+            assert (len(set(tasks)) > 1) == (name == "pit_stops")
+    shutil.copy(f"{raw}/race_results.csv", tmp_path)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_raw_csv(spark, str(tmp_path), "race_results").select("race_id").collect()
 
 
 def test_a_layer_is_unreadable_until_a_write_has_run_to_its_end(spark, tmp_path):
@@ -116,11 +119,35 @@ def test_keyed_table_through_updates_deletes_replays_and_compaction(spark, tmp_p
 
     keyed.upsert(names(spark, (2, "back")))
     [snapshot] = tmp_path.glob("snapshot-6-*")
-    assert {Path(file).parent.name for file in keyed.read().inputFiles()} == {snapshot.name}
+    assert {Path(file).parents[1].name for file in keyed.read().inputFiles()} == {snapshot.name}
     assert_rows(keyed.read(), [(1, "A"), (2, "back"), (3, "c"), (4, None)])
     assert_rows(first_state, [(1, "a"), (2, "b"), (3, "c")])
 
 
+def test_a_one_key_update_reads_and_compacts_only_its_own_range(spark, tmp_path):
+    def parts_read(rows):
+        return {(Path(file).parents[1].name.rsplit("-", 1)[0], Path(file).parent.name) for file in rows.inputFiles()}
+
+    rows = [(number, "old") for number in range(-5, 30)]
+    KeyedTable(spark, str(tmp_path), NAMES, ["driver_id"], KeyRanges(width=10, count=4)).replace(names(spark, *rows))
+    keyed = KeyedTable(spark, str(tmp_path), NAMES, ["driver_id"], compact_after=2)
+    assert parts_read(keyed.read(matching=table(spark, "driver_id long", (12,)))) == {("snapshot-0", "key_range=1")}
+    for name in ("newer", "newest"):
+        keyed.upsert(names(spark, (12, name)))
+    untouched = {("snapshot-0", f"key_range={number}") for number in (0, 2, 3)}
+    assert parts_read(keyed.read()) == {("snapshot-2", "key_range=1"), *untouched}
+    assert_rows(keyed.read(), {**dict(rows), 12: "newest"}.items())
+
+
+def test_appended_batches_are_merged_by_generations(spark, tmp_path):
+    appended = AppendTable(spark, str(tmp_path), NAMES, compact_after=2)
+    for version in range(5):
+        appended.append(names(spark, (version, "x")), version)
+    (tmp_path / "log" / "000000000005-torn.json").write_text('{"version": 5, "wri')
+    assert len({Path(file).parent for file in appended.read().inputFiles()}) == 2 and not appended.has(5)
+    assert_rows(appended.read(), [(version, "x") for version in range(5)])
+
+
 def test_a_write_that_dies_leaves_the_earlier_table_and_can_be_repeated(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), NAMES, ["driver_id"])
     appended = AppendTable(spark, str(tmp_path / "appended"), NAMES)
