@@ -10,7 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger import study
-from lapledger.jobs import clean, dashboard, deliveries, exploration, features, hypotheses, stages, training
+from lapledger.jobs import (
+    audit,
+    clean,
+    dashboard,
+    deliveries,
+    exploration,
+    features,
+    hypotheses,
+    stages,
+    strategy,
+    training,
+)
 from lapledger.operators.checks import CheckFailed
 from lapledger.queries.catalog import QUERIES
 from lapledger.runtime.session import build_session
@@ -33,12 +44,22 @@ _OPTIONS = {
     "--files-per-batch": {"type": int},
     "--model-folder": {"help": "the saved model that model_scoring applies"},
     "--save": {"help": "write the result as Parquet to this new folder instead of showing it"},
+    "--output": {"help": "the folder for the model, list or table that the query delivers besides its result"},
+    "--driver-id": {"type": int},
+    "--constructor-id": {"type": int},
 }
 
 
-def run_query(spark: SparkSession, query: str, data_dir: str, save: str | None = None) -> DataFrame | None:
+def run_query(
+    spark: SparkSession, query: str, data_dir: str, save: str | None = None, output: str | None = None
+) -> DataFrame | None:
     """Answer a ready-made query from a folder of raw Parquet tables."""
-    result = QUERIES[query](spark, data_dir)
+    delivers_files = "output" in inspect.signature(QUERIES[query]).parameters
+    if output and not delivers_files:
+        raise CheckFailed(f"{query} delivers nothing besides its result; use --save to keep that")
+    if delivers_files and not output:
+        logger.warning("without --output, the files that %s delivers are removed at the end", query)
+    result = QUERIES[query](spark, data_dir, **({"output": output} if output else {}))
     if save is None:
         return result
     result.write.parquet(save)
@@ -56,7 +77,8 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:
-                sub.add_argument(parameter.name, choices=_CHOICES.get(parameter.name))
+                kind = int if parameter.annotation == "int" else str
+                sub.add_argument(parameter.name, type=kind, choices=_CHOICES.get(parameter.name))
         for option in options:
             sub.add_argument(option, **_OPTIONS[option])
         sub.set_defaults(job=job)
@@ -68,11 +90,14 @@ def _parser() -> argparse.ArgumentParser:
     command("explore", exploration.build_exploration_report)
     command("hypotheses", hypotheses.build_hypothesis_report)
     command("train", training.train_models, "--strict")
+    command("nulls", audit.audit_processed_nulls)
+    command("season", audit.look_up_season, "--driver-id", "--constructor-id")
+    command("strategy", strategy.build_strategy_table, "--strict")
     command("ingest", deliveries.ingest_folder)
     command("merge", deliveries.merge_deliveries)
     command("publish", dashboard.publish_dashboard, "--seasons")
     command("stream", run_stream, "--interval", "--files-per-batch", "--model-folder")
-    command("query", run_query, "--save")
+    command("query", run_query, "--save", "--output")
     return parser
 
 

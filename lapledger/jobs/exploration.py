@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from lapledger.functions.statistics import pair_sums, pearson_of_sums
 from lapledger.plans import exploration
 from lapledger.plans.results import team_points, with_points_per_race
-from lapledger.runtime.scratch import materialize
+from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.runtime.threads import call_concurrently
 from lapledger.sources.layers import Layer, publish_report
 from lapledger.sources.raw import read_raw_csv
 from lapledger.sources.schemas import CLEAN, PROCESSED
 
 
+@scratch_scope()
 def build_exploration_report(
     spark: SparkSession, processed_folder: str, clean_folder: str, raw_folder: str, report_folder: str
 ) -> DataFrame:
@@ -51,7 +52,7 @@ def build_exploration_report(
         "circuit_correlation_ranking": ordered["circuits"],
     }
     charts = publish_report(report_folder, tables, {"processed": source.version()})
-    return _headlines(results.select("era").distinct(), charts)
+    return _headlines(processed["results"].select("era").distinct(), charts)
 
 
 def _headlines(eras: DataFrame, charts: Mapping[str, DataFrame]) -> DataFrame:

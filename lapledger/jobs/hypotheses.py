@@ -11,12 +11,13 @@ from lapledger import study
 from lapledger.operators.reshape import stack
 from lapledger.plans import exploration, hypotheses
 from lapledger.plans.results import team_points, team_season_rates, with_points_per_race
-from lapledger.runtime.scratch import materialize
+from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.runtime.threads import call_concurrently
 from lapledger.sources.layers import Layer, publish_report
 from lapledger.sources.schemas import PROCESSED
 
 
+@scratch_scope()
 def build_hypothesis_report(spark: SparkSession, processed_folder: str, report_folder: str) -> DataFrame:
     """Run the four tests and three confounder checks, and return one row of findings for each test and scope.
 

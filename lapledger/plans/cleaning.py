@@ -13,6 +13,8 @@ from lapledger.operators.checks import filled, implies
 from lapledger.operators.joins import keep_mentioned, lookup
 from lapledger.sources.schemas import CLEAN, TEXT
 
+FACTS = ("race_results", "pit_stops")
+
 # Raw columns renamed so that they do not collide in joins.
 RENAMED = {"races": {"name": "race_name"}, "constructors": {"name": "constructor_name"}}
 
@@ -34,11 +36,17 @@ def restrict_to_seasons(
 ) -> dict[str, DataFrame]:
     """Keep the races of the seasons, their results and stops, and the people and teams those results name."""
     races = raw["races"].where(in_seasons(first, last))
-    results = of_races(raw["race_results"], races)
+    return with_mentioned(raw, races, *(of_races(raw[table], races) for table in FACTS))
+
+
+def with_mentioned(
+    raw: Mapping[str, DataFrame], races: DataFrame, results: DataFrame, stops: DataFrame
+) -> dict[str, DataFrame]:
+    """Complete some races and their facts by the people and teams that the results name."""
     return {
         "race_results": results,
         "races": races,
-        "pit_stops": of_races(raw["pit_stops"], races),
+        "pit_stops": stops,
         "drivers": keep_mentioned(raw["drivers"], results, ["driver_id"]),
         "constructors": keep_mentioned(raw["constructors"], results, ["constructor_id"]),
     }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -60,17 +62,17 @@ def match_rules() -> dict[str, Column]:
     return {"stop_has_a_result": matches > 0, "stop_has_no_second_result": matches < 2}
 
 
-def _per_entry(stops: DataFrame, results: DataFrame, *figures: Column) -> DataFrame:
-    """Aggregate stops per entry, with the entry's team.
+def _per_entry(stops: DataFrame, results: DataFrame, *figures: Column, of_race: Sequence[str] = ()) -> DataFrame:
+    """Aggregate stops per entry, with the entry's team and the columns ``of_race`` that its results carry.
 
     Stacking both tables and grouping once does the work of a join in a single shuffle, and
     combines an entry's rows before that shuffle however many there are.
     """
-    both = stops.unionByName(results.select(*ENTRY, "constructor_id"), allowMissingColumns=True)
-    return both.groupBy(*ENTRY).agg(*_team_of_entry(), *figures)
+    both = stops.unionByName(results.select(*ENTRY, "constructor_id", *of_race), allowMissingColumns=True)
+    return both.groupBy(*ENTRY).agg(*_team_of_entry(), *figures, *(F.max(name).alias(name) for name in of_race))
 
 
-def entry_totals(stops: DataFrame, results: DataFrame) -> DataFrame:
+def entry_totals(stops: DataFrame, results: DataFrame, *race_columns: str) -> DataFrame:
     """Per entry with a stop or a result: its team, and counts and milliseconds of all, timed and service stops."""
     milliseconds = F.col("milliseconds").cast("double")
     return _per_entry(
@@ -81,14 +83,19 @@ def entry_totals(stops: DataFrame, results: DataFrame) -> DataFrame:
         F.sum(milliseconds).alias("timed_ms"),
         F.count_if(is_service()).alias("service_stops"),
         F.sum(F.when(is_service(), milliseconds)).alias("service_ms"),
+        of_race=race_columns,
     )
 
 
 def team_totals(entries: DataFrame, races: DataFrame, *race_columns: str) -> DataFrame:
-    """Add up entry totals per team and year of ``races``. Stops without a team gather under a null one."""
-    dated = lookup(entries.where(F.col("stops") > 0), races.select("race_id", "year", *race_columns), ["race_id"])
+    """Add up entry totals per team and year of ``races``."""
+    return season_totals(lookup(entries, races.select("race_id", "year", *race_columns), ["race_id"]), *race_columns)
+
+
+def season_totals(entries: DataFrame, *race_columns: str) -> DataFrame:
+    """Add up entry totals that have their year. Stops without a team gather under a null one."""
     ambiguous = F.sum(F.when(F.col("matching_results") > 1, F.col("stops"))).alias("ambiguous_stops")
-    return dated.groupBy(*TEAM_SEASON, *race_columns).agg(*_sums(*_STOP_TOTALS), ambiguous)
+    return entries.where(F.col("stops") > 0).groupBy(*TEAM_SEASON, *race_columns).agg(*_sums(*_STOP_TOTALS), ambiguous)
 
 
 def team_averages(totals: DataFrame) -> DataFrame:

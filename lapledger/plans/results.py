@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lapledger import study
 from lapledger.operators import members
-from lapledger.operators.checks import check_group_size, check_same_size, filled, implies
+from lapledger.operators.checks import check_group_size, check_rows, check_same_size, filled, implies
 from lapledger.operators.joins import lookup
+from lapledger.runtime.scratch import materialize
 
 TEAM_SEASON = ("constructor_id", "year")
 DRIVER_SEASON = ("driver_id", "year")
@@ -45,13 +46,23 @@ def enrich(results: DataFrame, races: DataFrame, *race_columns: str) -> DataFram
 
 def check_enrichment(clean: DataFrame, enriched: DataFrame) -> DataFrame:
     """Check that no row was lost or doubled, all have an era and only finishers have places gained."""
-    return check_same_size(
-        "year_keeps_row_count",
-        clean,
-        enriched,
-        era_present=filled("era"),
-        change_only_for_finishers=implies(filled("position_change"), is_finisher()),
-    )
+    return check_same_size("year_keeps_row_count", clean, enriched, **_enrichment_rules())
+
+
+def _enrichment_rules() -> dict[str, Column]:
+    only_finishers = implies(filled("position_change"), is_finisher())
+    return {"era_present": filled("era"), "change_only_for_finishers": only_finishers}
+
+
+def enrich_all(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Like :func:`enrich`, but a result without a race stays, for :func:`check_enriched` to find."""
+    return with_row_features(lookup(results, races.select("race_id", "year"), ["race_id"], "left"))
+
+
+def check_enriched(enriched: DataFrame, races: DataFrame) -> DataFrame:
+    """Check the output of :func:`enrich_all` without going back to its input."""
+    rules = check_rows(enriched, {"result_has_a_race": filled("year"), **_enrichment_rules()})
+    return rules.unionByName(check_group_size("race_listed_once", races, ["race_id"], 1))
 
 
 def driver_season(results: DataFrame) -> DataFrame:
@@ -100,6 +111,25 @@ def team_season(results: DataFrame) -> DataFrame:
     return gaps_from_totals(seat_totals(results))
 
 
+def season_trace(results: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
+    """Every driver of every team-season by name, beside the driver's and the team's figures for that year.
+
+    ``seat`` is null for a substitute, and a name is null if its table lacks the id.
+    """
+    totals = materialize(seat_totals(results))
+    member = [*TEAM_SEASON, "driver_id"]
+    seats = members.leading_pair(totals, TEAM_SEASON, "driver_id").select(*member, "seat")
+    rates, gaps = driver_season(results), gaps_from_totals(totals)
+    people = drivers.select("driver_id", F.concat("forename", F.lit(" "), "surname").alias("driver_name"))
+    teams = constructors.select("constructor_id", F.col("name").alias("constructor_name"))
+
+    traced = totals.withColumnsRenamed({"total": "season_points", "events": "races_entered"})
+    for table, key in ((seats, member), (rates, DRIVER_SEASON), (gaps, TEAM_SEASON)):
+        traced = lookup(traced, table, key, "left")
+    named = lookup(lookup(traced, teams, ["constructor_id"], "left"), people, ["driver_id"], "left")
+    return named.select(*member, "constructor_name", "driver_name", *traced.drop(*member).columns)
+
+
 def team_season_rates(results: DataFrame) -> DataFrame:
     """The same pairs compared in points per race, which a longer calendar does not inflate."""
     pair = members.leading_pair(seat_totals(results), TEAM_SEASON, "driver_id")

@@ -4,7 +4,7 @@ import inspect
 from collections.abc import Callable
 from types import ModuleType
 
-from lapledger.queries import attribution, audits, exploration, features, hypotheses, models, pit_lane, upkeep
+from lapledger.queries import attribution, audits, exploration, features, hypotheses, models, pit_lane, strategy, upkeep
 
 
 def queries_of(*modules: ModuleType) -> dict[str, Callable]:
@@ -17,4 +17,4 @@ def queries_of(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-QUERIES = queries_of(features, audits, pit_lane, exploration, hypotheses, attribution, models, upkeep)
+QUERIES = queries_of(features, audits, pit_lane, strategy, exploration, hypotheses, attribution, models, upkeep)

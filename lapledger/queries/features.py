@@ -86,3 +86,9 @@ def team_pit_average(spark: SparkSession, data_dir: str, strict: bool = False) -
     totals = materialize(Archive(spark, data_dir).team_pit_totals)
     enforce(pit_stops.check_team_totals(totals), strict=strict)
     return pit_stops.team_averages(totals)
+
+
+def season_spot_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every driver-season and team-season figure traced to the named drivers behind it."""
+    archive = Archive(spark, data_dir)
+    return results.season_trace(archive.results, archive.raw("drivers"), archive.raw("constructors"))

@@ -40,3 +40,16 @@ PIT_STOPS_WITH_TEAM = f"""{STUDY}
 SELECT race_id, driver_id, stop, lap, duration_seconds, constructor_id, year, matching_results FROM stops"""
 
 TEAM_PIT_AVERAGE = f"{STUDY} SELECT * FROM pit_means"
+
+SEASON_SPOT_CHECK_JOB = f"""{STUDY}
+SELECT constructor_id, year, driver_id, name AS constructor_name, forename || ' ' || surname AS driver_name,
+       season_points, races_entered, seat, total_points, races_started, points_per_race,
+       points_high, points_low, teammate_gap
+FROM (SELECT constructor_id, year, driver_id, sum(points) AS season_points, count(DISTINCT race_id) AS races_entered
+      FROM starts GROUP BY ALL)
+LEFT JOIN (SELECT constructor_id, year, driver_id, seat FROM ({TEAM_LEAD_DRIVERS}))
+    USING (constructor_id, year, driver_id)
+JOIN ({DRIVER_SEASON_RATES}) USING (driver_id, year)
+JOIN gaps USING (constructor_id, year)
+LEFT JOIN drivers USING (driver_id)
+LEFT JOIN constructors USING (constructor_id)"""

@@ -1,16 +1,21 @@
 import shutil
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from lapledger import cli
-from lapledger.jobs import clean, dashboard, exploration, features, hypotheses, stages, training
+from lapledger.jobs import audit, clean, dashboard, exploration, features, frame, hypotheses, stages, training
+from lapledger.modeling import scoring
+from lapledger.modeling.acceptance import Expectations, Sizes
 from lapledger.modeling.learners import Boosting, Forest
 from lapledger.modeling.model import Model
 from lapledger.modeling.tuning import Search
 from lapledger.operators.checks import CheckFailed
-from lapledger.queries import exploration_sql, features_sql, models_sql
-from lapledger.queries.shared_sql import STUDY
+from lapledger.queries import exploration_sql, features_sql, models, models_sql
+from lapledger.queries.shared_sql import ERA, STUDY
+from lapledger.runtime.scratch import scratch_path
 from lapledger.sources import layers
 from lapledger.sources.layers import IncompleteLayer
 from tests import brute_force, made_up
@@ -26,7 +31,8 @@ def raw(odd_folder, tmp_path_factory) -> str:
 def work(spark, raw, tmp_path_factory) -> str:
     """The layers of one uninterrupted run. No test may change them."""
     folder = str(tmp_path_factory.mktemp("work"))
-    assert stages.run_stages(spark, raw, folder) == ["clean", "processed", "frame"]
+    with leaves_no_scratch(spark):
+        assert stages.run_stages(spark, raw, folder) == ["clean", "processed", "frame"]
     before = snapshot(folder)
     yield folder
     assert snapshot(folder) == before
@@ -36,6 +42,14 @@ def snapshot(folder: str | Path) -> dict:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
 
 
+@contextmanager
+def leaves_no_scratch(spark):
+    shared = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    before = set(shared.rglob("part-*"))
+    yield
+    assert set(shared.rglob("part-*")) <= before
+
+
 def stored_rows(odd_folder: str, path: Path) -> list[tuple]:
     return run_sql(odd_folder, f"FROM read_csv('{path}/*.csv', header = true, escape = '\"')").fetchall()
 
@@ -53,7 +67,7 @@ def assert_layers_are_right(spark, work: str, odd_folder: str) -> None:
         "frame": f"SELECT * EXCLUDE (result_id) FROM ({models_sql.MODELING_FRAME})",
     }
     for name, statement in statements.items():
-        assert_matches_sql(tables[name].drop("result_id"), odd_folder, statement)
+        assert_matches_sql(tables[name], odd_folder, statement)
 
 
 def test_the_layers_hold_what_the_queries_return_and_a_second_run_does_nothing(spark, raw, work, odd_folder):
@@ -99,6 +113,44 @@ def test_clean_job_reports_what_it_read_back(spark, raw, odd_folder, tmp_path):
     assert report["pit_stops"].null_cells == 5
 
 
+def test_feature_and_frame_jobs_sum_up_what_they_read_back(spark, work, odd_folder, tmp_path):
+    sources = "results", f"({features_sql.DRIVER_SEASON_RATES})", "gaps", "pit_means"
+    summaries = (
+        f"SELECT '{name}', year, count(*), count({measure}), sum({measure}) FROM {source} GROUP BY year"
+        for (name, measure), source in zip(features.MEASURES.items(), sources)
+    )
+    report = features.build_processed_layer(spark, f"{work}/clean", str(tmp_path / "processed"))
+    assert_rows(report, run_sql(odd_folder, STUDY + " UNION ALL ".join(summaries)).fetchall())
+
+    years = "SELECT year, count(*), count(DISTINCT constructor_id), avg(position), avg(avg_pit_stop_duration)"
+    report = frame.build_frame_layer(spark, f"{work}/processed", f"{work}/clean", str(tmp_path / "frame"))
+    assert_rows(report, run_sql(odd_folder, f"{STUDY} {years} FROM frame GROUP BY year").fetchall())
+
+
+def test_null_audit_counts_every_column_and_names_its_seasons(spark, work, odd_folder):
+    statements = {
+        "results": features_sql.ENRICHED_RESULTS,
+        "driver_season": features_sql.DRIVER_SEASON_RATES,
+        "team_season": features_sql.TEAMMATE_GAP,
+        "avg_pit_stop": features_sql.TEAM_PIT_AVERAGE,
+        "frame_before_drop": models_sql.FRAME_BEFORE_DROP,
+    }
+    expected = []
+    for name, statement in statements.items():
+        rows = run_sql(odd_folder, statement).df()
+        for column, nulls in (rows.isna() | (rows.astype(str) == "")).items():
+            expected.append((name, column, len(rows), int(nulls.sum()), sorted(set(rows.year[nulls]))))
+    assert len(expected) == 31
+    assert_rows(audit.audit_processed_nulls(spark, f"{work}/processed", f"{work}/clean"), expected)
+
+
+@pytest.mark.parametrize(("year", "column"), [(2021, "driver_id"), (2021, "constructor_id"), (1999, "driver_id")])
+def test_one_season_can_be_looked_up(spark, odd_folder, year, column):
+    expected = f"FROM ({features_sql.SEASON_SPOT_CHECK_JOB}) WHERE year = {year} AND {column} = 1"
+    assert bool(run_sql(odd_folder, expected).fetchall()) == (year == 2021)
+    assert_matches_sql(audit.look_up_season(spark, odd_folder, year, **{column: 1}), odd_folder, expected)
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
@@ -138,8 +190,12 @@ def test_exploration_job_writes_the_chart_tables_and_their_headlines(spark, raw,
         types = dict(zip(expected.columns, map(str, expected.types)))
         stored = f"FROM read_csv('{chart}/*.csv', header = true, escape = '\"', columns = {types})"
         assert_same_rows(run_sql(odd_folder, stored).fetchall(), expected.fetchall())
-    per_era = f"{STUDY} SELECT era, count(*), corr(grid, position), median(position_change) FROM finishers GROUP BY era"
-    assert_rows(headlines.select(headlines.columns[:4]), run_sql(odd_folder, per_era).fetchall())
+    per_era = f"""{STUDY}
+        FROM (SELECT era, count(*), corr(grid, position), median(position_change) FROM finishers GROUP BY era)
+        JOIN (SELECT era, median(teammate_gap) FROM gaps GROUP BY era) USING (era)
+        JOIN (SELECT {ERA} AS era, avg(avg_pit_stop_duration) FROM pit_means GROUP BY era) USING (era)
+        JOIN (SELECT era, dnf_rate_pct FROM ({exploration_sql.NON_FINISH_RATE_BY_ERA})) USING (era)"""
+    assert_rows(headlines, run_sql(odd_folder, per_era).fetchall())
 
 
 def test_hypothesis_job_lists_every_finding(spark, work, odd_folder, tmp_path):
@@ -156,17 +212,25 @@ def test_hypothesis_job_lists_every_finding(spark, work, odd_folder, tmp_path):
 
 def test_training_job_delivers_a_model_and_its_reports(spark, work, odd_folder, tmp_path):
     search = Search(Forest(trees=2, max_depth=2), Boosting(2, 2), trees=(1, 2), max_depths=(2,), learning_rates=(0.1,))
-    ladder = training.train_models(spark, f"{work}/processed", f"{work}/clean", str(tmp_path), search=search)
+    rows = stages.stage_layer(spark, work, "frame").load()["frame"]
+    test_rows = -(-rows.count() // 5)
+    recorded = Expectations(sizes=Sizes(0, rows.count(), 0, rows.count() - test_rows, test_rows + 1))
+    folders = f"{work}/processed", f"{work}/clean", str(tmp_path)
+    with leaves_no_scratch(spark):
+        ladder = training.train_models(spark, *folders, search=search, expected=recorded)
     baseline, simple, tuned = ladder.orderBy("step").collect()
-    frame = stages.stage_layer(spark, work, "frame").load()["frame"]
     assert [row.model for row in (baseline, simple, tuned)] == training.STEPS
-    assert baseline.test_rows == -(-frame.count() // 5) == frame.count() - tuned.train_rows
+    assert baseline.test_rows == test_rows == rows.count() - tuned.train_rows
     assert baseline.rmse_change is None and max(simple.test_rmse, tuned.test_rmse) < 0.8 * baseline.test_rmse
     assert tuned.rmse_change == pytest.approx(tuned.test_rmse - simple.test_rmse, abs=0.0011)
 
     sizes = {path.name: len(stored_rows(odd_folder, path)) for path in (tmp_path / "report").iterdir() if path.is_dir()}
-    assert (sizes["model_selection"], sizes["feature_importance"], sizes["acceptance_checks"]) == (2, 5, 7)
-    assert Model.load(spark, str(tmp_path / "model")).predict(frame).dropna().count() == frame.count()
+    assert (sizes["model_selection"], sizes["feature_importance"], sizes["acceptance_checks"]) == (2, 5, 12)
+    assert Model.load(spark, str(tmp_path / "model")).predict(rows).dropna().count() == rows.count()
+    passed = {row[0]: row[-1] for row in stored_rows(odd_folder, tmp_path / "report" / "acceptance_checks")}
+    assert [passed[name] for name in Sizes._fields] == [False, True, False, True, False]
+    alone = scoring.reported_errors(models.shallow_tree_predictions(spark, odd_folder))
+    assert simple.test_rmse == round(alone["test_rmse"], 3)
 
 
 def test_republishing_a_season_replaces_it_and_touches_no_other(spark, odd_folder, tmp_path):
@@ -180,9 +244,24 @@ def test_republishing_a_season_replaces_it_and_touches_no_other(spark, odd_folde
     assert_rows(table.where("year <> 2021"), published)
     assert snapshot(tmp_path / "out" / "results" / "year=2022") == untouched
 
+    emptied = made_up.write_tables(tmp_path / "emptied", races=races)
+    assert_rows(dashboard.publish_dashboard(spark, emptied, str(tmp_path / "out"), seasons=[2021]), published)
+
 
 def test_command_line_shows_or_saves_a_query(spark, odd_folder, tmp_path, capsys):
     assert cli.main(["query", "non_finish_rate_by_era", odd_folder]) == 0
     assert "2014-2020" in capsys.readouterr().out
     assert cli.main(["query", "teammate_gap", odd_folder, "--save", str(tmp_path / "gaps")]) == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "gaps")), odd_folder, features_sql.TEAMMATE_GAP)
+
+
+def test_what_a_query_delivers_goes_to_the_output_folder_of_the_command_line(spark, odd_folder, tmp_path, monkeypatch):
+    assert cli.main(["query", "teammate_gap", odd_folder, "--output", str(tmp_path)]) == 1
+    assert cli.main(["query", "teammate_gap_bootstrap", odd_folder, "--output", str(tmp_path / "list")]) == 0
+    listed = stored_rows(odd_folder, tmp_path / "list" / "gap_list")
+    assert_same_rows(listed, run_sql(odd_folder, exploration_sql.ONE_SEASON_GAP_LIST).fetchall())
+
+    short = partial(models.boosting_grid_search, search=Search(trees=(1,), max_depths=(1,), learning_rates=(0.1,)))
+    monkeypatch.setitem(cli.QUERIES, "boosting_grid_search", short)
+    assert cli.main(["query", "boosting_grid_search", odd_folder, "--output", str(tmp_path / "model")]) == 0
+    assert Model.load(spark, str(tmp_path / "model")).regressor.getNumTrees == 1
