@@ -17,7 +17,7 @@ from lapledger.modeling.training_set import WEIGHT, TrainingSet
 from lapledger.operators.ranking import with_content_key
 from lapledger.operators.reshape import aggregate_lines
 from lapledger.operators.sampling import TEST, TRAIN, holdout
-from lapledger.runtime.scratch import materialize, scratch_scope
+from lapledger.runtime.scratch import scratch_scope
 from lapledger.runtime.threads import map_concurrently
 from lapledger.sources.schemas import ROW_KEY
 
@@ -30,7 +30,7 @@ def divide(frame: DataFrame, seed: int = study.SEED) -> DataFrame:
     The draw follows a row's content, so a frame read from the layers, which lacks ``result_id``, is divided alike.
     """
     with scratch_scope() as scope:
-        return scope.keep(holdout(materialize(with_content_key(frame, ROW_KEY, ["result_id"])), ROW_KEY, seed))
+        return scope.keep(holdout(with_content_key(frame, ROW_KEY, ["result_id"]), ROW_KEY, seed))
 
 
 def training_rows(divided: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ nor row order, and a task that is run again gives the same answer.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ TEST_PERCENT = 20
 FOLDS = 5
 
 _SLICES_PER_PARTITION = 16
+_SWAPS = 20
 
 
 def number_at_random(df: DataFrame, key: str, seed: int, purpose: str) -> DataFrame:
@@ -34,16 +36,24 @@ def number_at_random(df: DataFrame, key: str, seed: int, purpose: str) -> DataFr
 
 
 def holdout(df: DataFrame, key: str, seed: int, test_percent: int = TEST_PERCENT, folds: int = FOLDS) -> DataFrame:
-    """Add ``split`` and, on training rows, ``fold``.
+    """Add ``split`` and, on training rows, ``fold``. ``key`` must number the rows without gaps.
 
     The test set has exactly its share of the rows, rounded up, and folds differ by at most one
-    row. ``randomSplit`` promises neither.
+    row. ``randomSplit`` promises neither. The numbers are permuted where they lie, by the
+    swap-or-not cipher (Hoang, Morris and Rogaway 2012): each step pairs them up by a random
+    reflection and lets a hash of each pair decide whether the two change places.
     """
-    is_test = F.col("row_no") * 100 < F.col("row_total") * test_percent
-    return number_at_random(df, key, seed, "holdout").select(
+    total, place, chance = max(1, df.count()), F.col("_place"), random.Random(seed)
+    placed = df.withColumn("_place", F.pmod(key, F.lit(total)))
+    for _ in range(_SWAPS):
+        partner = F.pmod(chance.randrange(total) - place, F.lit(total))
+        swaps = F.xxhash64(F.lit(chance.getrandbits(62)), F.greatest(place, partner)) < 0
+        placed = placed.withColumn("_place", F.when(swaps, partner).otherwise(place))
+    is_test = place * 100 < total * test_percent
+    return placed.select(
         *df.columns,
         F.when(is_test, TEST).otherwise(TRAIN).alias("split"),
-        F.when(~is_test, F.pmod("row_no", F.lit(folds))).alias("fold"),
+        F.when(~is_test, place % folds).alias("fold"),
     )
 
 

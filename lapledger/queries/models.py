@@ -34,7 +34,7 @@ def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _divided(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.divide(_frame(spark, data_dir))
+    return scoring.divide(Archive(spark, data_dir).frame)
 
 
 def modeling_frame(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
