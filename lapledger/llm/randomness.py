@@ -47,7 +47,7 @@ def battery(token: Column) -> Column:
 
     ``p_uniform`` (chi-squared over the symbols, and over the two halves of the alphabet, which is
     sharper on short tokens), ``p_runs`` (changes between those halves) and ``p_serial`` (correlation
-    of neighbours) are small if the token is not random. ``p_ordinary`` turns the question round: it
+    of neighbours) are small if the token is not random. ``p_ordinary`` asks the opposite question: it
     is the chance that a token of this length that is not random scores this well, and it falls as
     random tokens get longer.
     """

@@ -62,14 +62,14 @@ class TokenFormat:
 
 
 def write_tokens(docs: DataFrame, folder: str, token_format: TokenFormat) -> TokenFiles:
-    """Encode all documents into ``folder``, which must not hold a finished data set.
+    """Encode all documents into ``folder``, which must be new or empty.
 
     The tokenizer's file is read here and sent to the executors. Ids take two bytes if they all
     fit, otherwise four.
     """
     spark = docs.sparkSession
-    if files.is_committed(spark, f"{folder}/{_MANIFEST}"):
-        raise FileExistsError(f"{folder} already holds token files")
+    if files.child_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty; give each export a folder of its own")
     definition = Path(token_format.tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(token_format.end_id, *Tokenizer.from_str(definition).get_vocab().values())
     shared = spark.sparkContext.broadcast({"definition": definition})
