@@ -61,7 +61,7 @@ class Policy:
     phrases: Sequence[str] = ()
     alpha: float = 1.25
     reach: int = 200
-    min_texts: int = 3
+    min_texts: int = 2
     taxonomy: DataFrame | None = None
 
 
