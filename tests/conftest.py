@@ -6,15 +6,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lapledger.runtime.session import build_session, session_settings
-from tests import made_up
+from tests import made_up, side_by_side
 from tests.support import LIKE_A_CLUSTER
 
 
+def pytest_configure(config: pytest.Config) -> None:
+    config.pluginmanager.register(side_by_side)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # Generated code runs here on a few hundred rows, too few to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
