@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import json
-import os
-from itertools import chain
+import re
+from array import array
+from codecs import charmap_decode
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lapledger.llm.arrays import edges_of
 from lapledger.llm.texts import in_portions, utf8
 
 _MEMO_PIECES = 1_000_000
 _MEMO_BYTES = 64 << 20
-_ENCODED_AT_ONCE = 1 << 16
+
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary spells visible bytes as in Latin-1, and the others, in order, as the characters from 256 on.
+_HIDDEN_BYTES = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+_BYTE_SYMBOLS = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
 
 _ALPHANUMERIC, _MARK, _SPACE, _OTHER = range(4)
 _BYTE_KINDS = bytes(
@@ -36,26 +42,23 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _encodes_words_apart(json.loads(definition))
         self._pieces = pa.array([], pa.large_string())
-        self._piece_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._piece_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for a null one."""
         if not self._by_pieces:
-            encoded = self._run_tokenizer(texts.fill_null(""))
-            return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
-        cut = [_cut_into_pieces(texts[rows]) for rows in in_portions(texts)]
-        places = self._memorize([pieces for pieces, _ in cut])
+            return _joined(self._run_tokenizer(texts.fill_null("")), np.arange(len(texts) + 1))
+        cut = (_cut_into_pieces(texts[rows]) for rows in in_portions(texts))
+        coded = [(pieces.dictionary_encode(), edges) for pieces, edges in cut]
         ids = []
-        for (_, edges), place in zip(cut, places):
-            encoded = self._piece_ids.take(place)
-            ids += np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[edges[1:-1]])
+        for (pieces, edges), places in zip(coded, self._memorize([pieces.dictionary for pieces, _ in coded])):
+            encoded = self._piece_ids.take(places).take(pieces.indices)
+            ids += _joined(encoded, edges)
         # Frequent pieces turn up early, so the latest entries are the ones to forget.
         while len(self._pieces) > _MEMO_PIECES or self._pieces.nbytes + self._piece_ids.nbytes > _MEMO_BYTES:
             kept = len(self._pieces) * 4 // 5
@@ -63,21 +66,38 @@ class TextEncoder:
         return ids
 
     def _memorize(self, portions: list[pa.Array]) -> list[np.ndarray]:
-        """Add the new pieces to the memo, and return the place of every piece in it."""
-        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, *portions]))
-        new_ids = self._run_tokenizer(coded.dictionary[len(self._pieces) :])
-        places = coded.indices.to_numpy()[len(self._pieces) :]
-        self._pieces, self._piece_ids = coded.dictionary, pa.concat_arrays([self._piece_ids, new_ids])
-        return np.split(places, np.cumsum([len(pieces) for pieces in portions])[:-1])
-
-    def _run_tokenizer(self, texts: pa.Array) -> pa.LargeListArray:
-        ids, counts = [np.empty(0, np.uint32)], []
-        for rows in in_portions(texts, _ENCODED_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            counts += map(len, lists)
-        return pa.LargeListArray.from_arrays(edges_of(np.array(counts, np.int64)), np.concatenate(ids))
+        """Add the new pieces to the memo, and return the place of every piece in it.
+
+        The memo is looked up among the wanted pieces, so that the hash table is built on the smaller side.
+        """
+        wanted = pa.concat_arrays(portions).dictionary_encode()
+        places = np.full(len(wanted.dictionary) + 1, -1)
+        places[pc.index_in(self._pieces, wanted.dictionary).fill_null(-1).to_numpy()] = np.arange(len(self._pieces))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(self._pieces) + np.arange(len(new))
+        new_pieces = wanted.dictionary.take(new)
+        all_ids = pa.concat_arrays([self._piece_ids, self._run_tokenizer(new_pieces)])
+        self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, new_pieces]), all_ids
+        return np.split(places[wanted.indices.to_numpy()], np.cumsum([len(pieces) for pieces in portions])[:-1])
+
+    def _run_tokenizer(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, packed as 32-bit integers."""
+        model, packed = self._tokenizer.model, []
+        for text in texts.to_pylist():
+            if self._by_pieces and _PLAIN_WORD.fullmatch(text):
+                # The pattern would not split this piece, and the model alone takes a third of the time.
+                ids = [token.id for token in model.tokenize(charmap_decode(text.encode(), "strict", _BYTE_SYMBOLS)[0])]
+            else:
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            packed.append(array("I", ids).tobytes())
+        return pa.array(packed, pa.large_binary())
+
+
+def _joined(packed: pa.Array, edges: np.ndarray) -> list[np.ndarray]:
+    """The ids of each run of packed values between two edges."""
+    _, offsets, ids = packed.buffers()
+    cuts = np.frombuffer(offsets, np.int64, len(packed) + 1)[edges] // 4
+    return np.split(np.frombuffer(ids, np.uint32, cuts[-1]), cuts[1:-1])
 
 
 def _encodes_words_apart(definition: dict) -> bool:

@@ -41,6 +41,11 @@ def test_encoding_by_pieces_equals_the_tokenizer(encoder, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == list(map(ids_of, texts))
 
 
+def test_every_two_byte_character_is_encoded_as_by_the_tokenizer(encoder):
+    texts = [f"a{chr(code)} {chr(code)}b{chr(code)}\n{chr(code)}" for code in range(0x800)]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(ids_of, texts))
+
+
 def test_a_full_memo_changes_nothing(encoder, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMO_PIECES", 50)
     for seed in range(3):
