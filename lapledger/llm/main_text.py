@@ -2,8 +2,9 @@
 
 Every node gets a density: its characters per tag, scaled down by its share of links. A node's
 density sum adds up the densities of its children. The subtree with the largest sum is the
-article. The lowest density on the path from there to the body is the page's threshold: further
-subtrees above it are added, and lists of links below it are taken out.
+article. The lowest density on the path from there to the body is the page's threshold: lists of
+links below it are taken out, and further subtrees above it are added unless the first one is a
+whole article with its headline.
 
 Density cannot tell a long reader comment or legal notice from an article. Elements that the page
 itself marks as such, by tag, role, class or id, therefore count as holding no text.
@@ -40,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
     subscribe toolbar widget""".split()
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Class names that describe a state or a topic, not the element's purpose.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -137,14 +140,14 @@ class _Densities:
         for node in nodes[scope + 1 :]:
             if self._chars[node] and self._parents[node] in inside:
                 inside.add(node)
-        candidates = sorted(inside)
 
-        densest = max(candidates, key=self._sums.__getitem__)
+        densest = max(sorted(inside), key=self._sums.__getitem__)
         threshold = min(self._density[node] for node in self._path(densest))
         article, *around = self._path(self._whole_article(densest, scope, headline))
-        least_sum = _RIVAL_SHARE * self._sums[densest]
-        rivals = {node for node in candidates if self._density[node] >= threshold and self._sums[node] >= least_sum}
-        chosen = ({article} | rivals | ({headline} & inside)) - set(around)
+        chosen = {article} | ({headline} & inside)
+        if not self._is_whole_article(article, headline):
+            dense = (node for node in inside - set(around) if self._density[node] >= threshold)
+            chosen.update(node for node in dense if self._sums[node] >= _RIVAL_SHARE * self._sums[densest])
 
         wanted = [False] * len(nodes)
         for node in nodes:
@@ -173,8 +176,10 @@ class _Densities:
     def _whole_article(self, densest: int, scope: int, headline: int | None) -> int:
         """Widen the densest subtree to the article it is a part of, or at least to a container."""
         around = [node for node in self._path(densest) if node >= scope and self._tags[node] in _CONTAINERS]
-        titled = self._parents[headline] if headline else 0
-        return next((node for node in around if node and (self._tags[node] == "article" or node == titled)), around[0])
+        return next((node for node in around if self._is_whole_article(node, headline)), around[0])
+
+    def _is_whole_article(self, node: int, headline: int | None) -> bool:
+        return node > 0 and (self._tags[node] == "article" or node == self._parents[headline or 0])
 
     def _is_link_list(self, node: int, threshold: float) -> bool:
         return (
@@ -221,5 +226,5 @@ def _is_marked(tag: str, attributes: str) -> bool:
     # The id of a heading is usually made from its words, and inline classes colour code listings.
     if tag in HEADINGS or tag not in BLOCKS:
         return False
-    names = _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}")
+    names = _NAME_WORD.findall(_QUALIFIER.sub("", f"{values.get('class', '')} {values.get('id', '')}"))
     return values.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(map(str.lower, names))

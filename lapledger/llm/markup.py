@@ -24,6 +24,7 @@ _TOKEN = re.compile(
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("a b big code em font i s small span strong u".split())
 _OUTER = frozenset({"html", "head", "body"})
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
@@ -99,8 +100,8 @@ class Page:
             depth = self._innermost(HEADINGS)
         else:
             depth = depths[-1] if (depths := self._depths_of[tag]) else 0
-        # An inline end tag that comes too late must not end the block that has begun since.
-        if depth and (tag in BLOCKS or self.elements[self._open[-1]].tag not in BLOCKS):
+        # A formatting tag that is closed too late must not end the block that has begun since.
+        if depth and (tag not in _FORMATTING or self.elements[self._open[-1]].tag not in BLOCKS):
             self._close_from(depth)
 
     def _innermost(self, tags: tuple[str, ...] | frozenset[str]) -> int:

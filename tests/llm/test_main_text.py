@@ -20,10 +20,12 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{TITLE}</header>{BODY}"
     f"<footer>Filed under</footer></article><section id=comments><article>{CHATTER}</article></section></main>"
     f"<aside>{CHATTER}</aside><form><p>Join us<input></form>",
-    "named": f'<div class="cookieBanner">Cookies?</div><div class="page has-sidebar"><div class=post>{TITLE}{BODY}'
+    "named": f'<div class="cookieBanner">Cookies?</div><div class="sidebar-layout"><div class=post>{TITLE}{BODY}'
     f'<div class="ad">Buy</div></div><div class="sidebar">{prose(5, 40)}</div></div>',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>Buy now</div><div><div>{TITLE}{BODY}<ul>{LINKS}</ul></div>"
     f"<div><h3>More</h3><ul>{LINKS}</ul></div></div><div>All rights reserved <a href=/>Home</a></div>",
+    "unnamed comments": f"<div>{TITLE}{BODY}</div><div><p>{prose(6, 60)}</p><p>{prose(7, 60)}</p></div>",
+    "topic classes": f"<template><p>Later</template><div class='post tag-cookies'><h2>{BLOCKS[0]}</h2>{BODY}</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{TITLE}{BODY}<tr><td colspan=2>Imprint</table>",
     "wrapped in a form": f"<form><div><ul>{LINKS}</ul></div><div>{TITLE}<div>{BODY}</div></div></form>",
     "bare": f"<html><head><title>Tab</title></head><body>{TITLE}{BODY}<p hidden>Unseen",
