@@ -28,6 +28,7 @@ from lapledger.llm.pu_learning import estimate_prior, fit_non_negative, sigmoid
 from lapledger.llm.tables import bounded_sample, uniform, whole_text
 from lapledger.llm.text_features import PROFILE_BUCKETS, SHAPE_MEASURES, text_features
 from lapledger.llm.texts import per_text
+from lapledger.runtime.scratch import materialize
 
 SAMPLE_ROWS = 20_000
 
@@ -69,7 +70,8 @@ class QualityModel:
 def trusted_documents(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The documents of at most ``sample_rows`` of the trusted ids, fetched without shuffling any text."""
     present = trusted_ids.select("doc_id").intersect(docs.select("doc_id"))
-    return docs.join(F.broadcast(bounded_sample(present, ["doc_id"], sample_rows, "doc_id")), "doc_id", "left_semi")
+    chosen = materialize(bounded_sample(present, ["doc_id"], sample_rows, "doc_id"))
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
 def train_quality_model(positives: DataFrame, unlabelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
