@@ -46,7 +46,7 @@ _WRITTEN = "file string, documents long, tokens long, id_bytes long"
 _INDEX = "doc_id long, start long, n_tokens long, file string, frame long, id_bytes long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>"
 
-_ENCODED_AT_ONCE = 12 << 20
+_ENCODED_AT_ONCE = 6 << 20
 _TOKENS_READ_AT_ONCE = 1 << 20
 _WRITE_BUFFER = 1 << 20
 

@@ -16,7 +16,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from lapledger.llm.arrays import edges_of
 from lapledger.llm.texts import in_portions, utf8
 
-_MEMO_PIECES = 1_000_000
+_MEMO_PIECES = 600_000
 _MEMO_BYTES = 64 << 20
 
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
@@ -63,6 +63,7 @@ class TextEncoder:
         while len(self._pieces) > _MEMO_PIECES or self._pieces.nbytes + self._piece_ids.nbytes > _MEMO_BYTES:
             kept = len(self._pieces) * 4 // 5
             self._pieces, self._piece_ids = self._pieces[:kept], self._piece_ids[:kept]
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _memorize(self, portions: list[pa.Array]) -> list[np.ndarray]:
