@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import keep_mentioned, lookup
 from lapledger.plans import cleaning, frames, pit_stops, results
 from lapledger.sources.raw import read_raw_parquet
 
@@ -29,6 +29,11 @@ class Archive:
         """The raw races of the seasons under study."""
         return self.raw("races").where(cleaning.in_seasons())
 
+    @cached_property
+    def races_held(self) -> DataFrame:
+        """Those of the races that have a result. The results shrink to their race ids before they are shuffled."""
+        return keep_mentioned(self.races, self.raw("race_results"), ["race_id"])
+
     @cached_property
     def typed_results(self) -> DataFrame:
         """The results of every year, cleaned, under their ``result_id``."""

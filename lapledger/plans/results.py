@@ -143,9 +143,12 @@ def team_points(gaps: DataFrame, pit_averages: DataFrame, how: str = "inner") ->
     return gaps.join(pit_averages, list(TEAM_SEASON), how).select(*TEAM_SEASON, era(), points, "avg_pit_stop_duration")
 
 
-def with_points_per_race(teams: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the number of races held that year and the team's points per such race."""
-    one_row_per_season = results.groupBy("year").agg(F.count_distinct("race_id").alias("season_races"))
+def with_points_per_race(teams: DataFrame, held: DataFrame) -> DataFrame:
+    """Add the number of races held that year and the team's points per such race.
+
+    ``held`` names those races by ``race_id`` and ``year``, each any number of times.
+    """
+    one_row_per_season = held.groupBy("year").agg(F.count_distinct("race_id").alias("season_races"))
     return teams.join(F.broadcast(one_row_per_season), "year").select(
         *TEAM_SEASON,
         "era",

@@ -62,7 +62,7 @@ def team_points_vs_pit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team-season's points, in total and per race held, beside its mean pit time if it has one."""
     archive = Archive(spark, data_dir)
     teams = results.team_points(archive.team_season, archive.pit_averages, how="left")
-    return results.with_points_per_race(teams, archive.results)
+    return results.with_points_per_race(teams, archive.races_held)
 
 
 def era_regression_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def pit_points_per_race_retest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the link between pit time and points holds when points are divided by the season's races."""
     archive = Archive(spark, data_dir)
     teams = results.team_points(archive.team_season, archive.pit_averages)
-    return hypotheses.pit_points_retest(results.with_points_per_race(teams, archive.results))
+    return hypotheses.pit_points_retest(results.with_points_per_race(teams, archive.races_held))
 
 
 def race_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
