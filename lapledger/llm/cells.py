@@ -7,10 +7,10 @@ import math
 import numpy as np
 
 NO_CELL = -1
+TRIAL_PAIRS = 4000
 
 _ITERATIONS = 10
 _PRODUCTS_AT_ONCE = 1 << 21
-_TRIAL_PAIRS = 4000
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -52,18 +52,28 @@ def nearest_cells(points: np.ndarray, centroids: np.ndarray, probes: int, thresh
     return np.concatenate(found)
 
 
-def probes_for_recall(sample: np.ndarray, centroids: np.ndarray, threshold: float, recall: float) -> int:
-    """The fewest cells per vector with which the hardest pairs, those exactly at the threshold, meet often enough."""
-    if sample.shape[1] == 1:
+def probes_for_recall(held_out: np.ndarray, centroids: np.ndarray, threshold: float, recall: float) -> int:
+    """The fewest cells per vector with which the hardest pairs, those exactly at the threshold, meet often enough.
+
+    The centroids must not have been fitted on ``held_out``: a fitted row has pulled a centroid
+    towards itself and needs fewer cells than the rest of the table. Each row is paired once in a
+    random direction and once towards another row, since vectors that fill only a part of the space
+    also differ within that part. Both trials must exceed ``recall`` by two standard errors.
+    Without rows to try, or for a recall that no trial can show, every cell is allowed.
+    """
+    if centroids.shape[1] == 1:
         return 1
+    needed = recall + 2 * math.sqrt(recall * (1 - recall) / TRIAL_PAIRS)
+    if needed >= 1 or not len(held_out):
+        return len(centroids)
     chance = np.random.default_rng(0)
-    middles = sample[chance.integers(len(sample), size=_TRIAL_PAIRS)]
-    noise = chance.standard_normal(middles.shape)
-    aside = unit(noise - (noise * middles).sum(axis=1, keepdims=True) * middles) * math.sqrt((1 - threshold) / 2)
-    ends = [middles * math.sqrt((1 + threshold) / 2) + sign * aside for sign in (1, -1)]
+    rows = held_out[np.arange(TRIAL_PAIRS) % len(held_out)]
+    noise = chance.standard_normal(rows.shape)
+    # A trace of noise gives a direction where the other row is a copy.
+    ends = rows, _turned(rows, noise, threshold), _turned(rows, chance.permutation(rows) + 1e-9 * noise, threshold)
     for probes in range(1, len(centroids)):
-        a, b = (nearest_cells(end, centroids, probes, threshold) for end in ends)
-        if share_a_cell(a, b, below=len(centroids)).mean() >= recall:
+        own, *partners = (nearest_cells(end, centroids, probes, threshold) for end in ends)
+        if all(share_a_cell(own, other, below=len(centroids)).mean() >= needed for other in partners):
             return probes
     return len(centroids)
 
@@ -80,6 +90,11 @@ def _parts(points: np.ndarray, numbers_per_point: int) -> list[np.ndarray]:
     return np.array_split(points, max(1, math.ceil(len(points) * numbers_per_point / _PRODUCTS_AT_ONCE)))
 
 
+def _turned(points: np.ndarray, towards: np.ndarray, cosine: float) -> np.ndarray:
+    aside = unit(towards - (towards * points).sum(axis=1, keepdims=True) * points)
+    return points * cosine + aside * math.sqrt(1 - cosine**2)
+
+
 def _well_apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
     limit = min(threshold, 1 - 1e-4)
     first_near = [(part @ centroids.T >= limit).argmax(axis=1) for part in _parts(centroids, len(centroids))]

@@ -25,7 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import portions, ranges
-from lapledger.llm.cells import NO_CELL, fit_centroids, nearest_cells, probes_for_recall, share_a_cell, unit
+from lapledger.llm.cells import (
+    NO_CELL,
+    TRIAL_PAIRS,
+    fit_centroids,
+    nearest_cells,
+    probes_for_recall,
+    share_a_cell,
+    unit,
+)
 from lapledger.llm.components import connected_components, smallest_reachable
 from lapledger.llm.tables import bounded_sample, store
 from lapledger.llm.tiles import assign_blocks, compare_tiles
@@ -45,7 +53,10 @@ class CellSearch:
     Vectors link at a cosine of ``threshold`` or more. The centroids, about twice the square root
     of the rows in number, are fitted on a sample of at most ``sample_numbers`` components, which
     also bounds their broadcast. Each vector joins as many cells as it takes for the share
-    ``recall`` of pairs exactly at the threshold to meet; closer pairs meet more often.
+    ``recall`` of pairs exactly at the threshold to meet; closer pairs meet more often. That number
+    is tried out on further rows, at most as many again, that the fit has not seen. With a ``recall``
+    of 1 a vector joins every cell where it could meet a partner: no link is missed, but the work
+    grows at least with the square of the rows.
     """
 
     threshold: float = 0.9
@@ -103,20 +114,28 @@ def _links(vectors: DataFrame, search: CellSearch) -> DataFrame:
     return store(compared.unionByName(lookup(central, materialize(cores), _CELL).drop(*_CELL))).rows
 
 
-def _with_cells(vectors: DataFrame, rows: int, width: int, search: CellSearch) -> DataFrame:
-    """Fit the index, then add every vector's ``cells`` and whether it is ``central`` in the first."""
+def _fit_index(vectors: DataFrame, rows: int, width: int, search: CellSearch) -> tuple[np.ndarray, int]:
+    """The centroids, and the number of cells per vector as found on rows held out from their fit."""
     cells = math.ceil(2 * math.sqrt(rows))
     sample_rows = max(1, min(cells * search.sample_rows_per_cell, search.sample_numbers // width))
-    drawn = bounded_sample(vectors, ["vec_id"], sample_rows, "embedding").toArrow()["embedding"].combine_chunks()
-    sample = unit(_matrix(drawn, width))
+    spare_rows = min(TRIAL_PAIRS, sample_rows)
+    drawn = bounded_sample(vectors, ["vec_id"], sample_rows + spare_rows, "embedding").toArrow()["embedding"]
+    # A table too small for both parts is divided in the same proportion.
+    fitted = math.ceil(len(drawn) * sample_rows / (sample_rows + spare_rows))
+    sample, held_out = (unit(_matrix(part.combine_chunks(), width)) for part in (drawn[:fitted], drawn[fitted:]))
     centroids = fit_centroids(sample, min(cells, math.ceil(len(sample) / 8)), search.threshold)
-    probes = probes_for_recall(sample, centroids, search.threshold, search.recall)
+    return centroids, probes_for_recall(held_out, centroids, search.threshold, search.recall)
+
+
+def _with_cells(vectors: DataFrame, rows: int, width: int, search: CellSearch) -> DataFrame:
+    """Fit the index, then add every vector's ``cells`` and whether it is ``central`` in the first."""
+    centroids, probes = _fit_index(vectors, rows, width, search)
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
     half_angle_cosine = math.sqrt((1 + search.threshold) / 2) + _ROUNDING_MARGIN
 
     def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in portions(np.full(len(batch), width), _NUMBERS_AT_ONCE):
+            for part in portions(np.full(len(batch), width + probes), _NUMBERS_AT_ONCE):
                 points = unit(_matrix(batch[part], width))
                 nearest = nearest_cells(points, shared.value, probes, search.threshold).astype(np.int32)
                 central = (points * shared.value[nearest[:, 0]]).sum(axis=1) >= half_angle_cosine

@@ -38,6 +38,24 @@ def test_the_query_finds_nearly_all_pairs_just_above_the_threshold_and_none_belo
     assert (found.component_id == np.where(found.n_links > 0, found.vec_id % 2000, found.vec_id)).all()
 
 
+@pytest.mark.parametrize(
+    ("width", "filled", "recall"),
+    [(64, 64, 0.99), (768, 768, 0.99), (768, 32, 0.99), (64, 64, 1)],
+    ids=["narrow", "wide", "wide in a subspace", "exact"],
+)
+def test_the_recall_holds_on_a_table_many_times_larger_than_the_sample(spark, tmp_path, width, filled, recall):
+    chance = np.random.default_rng(3)
+    originals = unit(chance.standard_normal((4000, filled)))
+    axes = np.linalg.qr(chance.standard_normal((width, filled))).Q.T
+    vectors = np.vstack([originals, turned(originals, np.full(4000, 0.9001), chance)]) @ axes
+    folder = write_tables(tmp_path, embeddings={"vec_id": range(len(vectors)), "embedding": list(vectors)})
+    search = CellSearch(recall=recall, sample_numbers=vectors.size // 16)
+    found = embedding_groups(spark.read.parquet(f"{folder}/embeddings.parquet"), search).orderBy("vec_id").toPandas()
+    expected = links_by_brute_force(vectors).sum(axis=1)
+    assert (found.n_links <= expected).all()
+    assert found.n_links.sum() / expected.sum() >= recall
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_large_groups_are_counted_exactly_across_tiles(spark):
     chance = np.random.default_rng(2)
