@@ -2,12 +2,12 @@
 
 The protected entities are the e-mail addresses, IP addresses, card numbers and phone numbers in
 the corpus, and any listed phrases. Each is replaced by its kind. A surname or street that nearly
-always stands beside one of them identifies it just as well, so the corpus is asked how much:
+always comes with one of them identifies it just as well, so the corpus is asked how much:
 
     information of an entity     IC(c)     = -log2 p(c)
     what a term tells about it   PMI(c; t) = log2 p(c, t) / (p(c) p(t))
 
-Probabilities are shares of all documents, and c and t occur together if t stands near c. A term
+Probabilities are shares of all documents, and c and t occur together in those that hold both. A term
 with ``PMI >= IC / alpha`` is revealing. It is replaced by its narrowest generalisation that is too
 common to carry that much information, or removed if there is none. Only documents that hold a
 protected entity are changed. Everything is done by built-in functions.
@@ -43,7 +43,6 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 _TERM_SYMBOLS = r"\p{L}\p{M}\p{N}"
 _TERM = rf"[{_TERM_SYMBOLS}]{{3,}}"
-_UNCUT_TERM = rf"(?<![{_TERM_SYMBOLS}])(?!\A){_TERM}+(?!\z)"
 _STEM_LENGTHS = 1, 2
 
 
@@ -51,16 +50,15 @@ _STEM_LENGTHS = 1, 2
 class Policy:
     """What is protected and how strictly.
 
-    A larger ``alpha`` treats more terms. A term is near an entity within ``reach`` characters. As
-    every rare word would seem revealing by chance, a pair must occur in ``min_texts`` different
-    texts, and its information, added up over its documents, must suffice to single out one document
+    A larger ``alpha`` treats more terms. As every rare word would seem revealing by chance, an
+    entity and a term must occur together in ``min_texts`` different texts, and the pair's
+    information, added up over its documents, must suffice to single out one document
     of the corpus. ``taxonomy`` has a row of lower-case ``term`` and ``broader`` for each of a
     term's generalisations; without one, terms generalise to their first letters, such as ``sm*``.
     """
 
     phrases: Sequence[str] = ()
     alpha: float = 1.25
-    reach: int = 200
     min_texts: int = 2
     taxonomy: DataFrame | None = None
 
@@ -140,19 +138,20 @@ def _entity(span: Column) -> Column:
     return F.xxhash64(span["kind"], value)
 
 
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
+
+
 def _replacements(rows: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
     """Each revealing ``term`` with its ``replacement``."""
     documents = max(1, rows.count())
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
-    uses = rows.select(F.explode(terms).alias("term"))
+    uses = rows.select(F.explode(_terms(F.col("text"))).alias("term"))
     with_term = store(uses.groupBy("term").agg(F.count("*").alias("with_term"))).rows
-    mentions = holders.select(F.explode(F.array_distinct(F.transform("entities", _entity))).alias("entity"))
-    with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
 
     together = F.col("together")
-    pairs = _neighbours(holders, materialize(with_entity.where(F.col("with_entity") >= policy.min_texts)), policy)
+    pairs = _pairs(holders, policy.min_texts)
     information = F.log2(documents / F.col("with_entity"))
-    disclosure = information + F.log2(together / F.greatest("with_term", together))
+    disclosure = information + F.log2(together / F.col("with_term"))
     revealing = materialize(
         lookup(pairs, with_term, ["term"])
         .where((disclosure >= information / policy.alpha) & (together * disclosure >= math.log2(documents)))
@@ -168,26 +167,28 @@ def _replacements(rows: DataFrame, holders: DataFrame, policy: Policy) -> DataFr
     return options.groupBy("term").agg(F.coalesce(F.max(narrowness)["broader"], F.lit(REMOVED)).alias("replacement"))
 
 
-def _neighbours(holders: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
-    """The documents in which an entity and a term stand ``together``, for pairs seen in enough different texts."""
-
-    def surroundings(padded: Column) -> Column:
-        def of(span: Column) -> Column:
-            first = F.greatest(span["start"] - policy.reach, F.lit(0))
-            around = F.substr(padded, first + 1, span["end"] + policy.reach + 2 - first)
-            return F.struct(_entity(span).alias("entity"), around.alias("around"))
+def _pairs(holders: DataFrame, min_texts: int) -> DataFrame:
+    """The documents that hold an entity and a term ``together``, for pairs seen in enough different texts.
 
-        return F.transform("entities", of)
-
-    padded_text = F.concat(F.lit(" "), "text", F.lit(" "))
-    versions = holders.withColumn("version", F.xxhash64("text"))
-    mentions = versions.select("row_no", "version", F.inline(let(padded_text, surroundings)))
-    terms = F.regexp_extract_all(F.lower("around"), F.lit(_UNCUT_TERM), 0)
-    near = lookup(mentions, entities, ["entity"]).withColumn("term", F.explode(terms)).drop("around").distinct()
-    pairs = near.groupBy("entity", "with_entity", "term").agg(
-        F.count("*").alias("together"), F.count_distinct("version").alias("texts")
+    One row stands for all copies of a text, and a text is moved once however many entities it holds.
+    """
+    texts, is_attested = F.count("*").alias("texts"), F.col("texts") >= min_texts
+    versions = holders.groupBy(F.xxhash64("text")).agg(F.min("row_no").alias("row_no"), F.count("*").alias("copies"))
+    named = holders.select("row_no", F.explode(F.array_distinct(F.transform("entities", _entity))).alias("entity"))
+    mentions = materialize(lookup(named, versions.select("row_no", "copies"), ["row_no"]))
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"), texts).where(is_attested)
+    per_text = (
+        lookup(mentions, materialize(entities), ["entity"])
+        .groupBy("row_no", "copies")
+        .agg(F.collect_list(F.struct("entity", "with_entity")).alias("recurring"))
+    )
+    pairs = (
+        lookup(holders.select("row_no", "text"), materialize(per_text), ["row_no"])
+        .select("copies", "recurring", F.explode(_terms(F.col("text"))).alias("term"))
+        .select("copies", "term", F.inline("recurring"))
     )
-    return pairs.where(F.col("texts") >= policy.min_texts)
+    counts = pairs.groupBy("entity", "with_entity", "term").agg(F.sum("copies").alias("together"), texts)
+    return counts.where(is_attested)
 
 
 def _stems(with_term: DataFrame) -> DataFrame:

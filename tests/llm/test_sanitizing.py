@@ -63,6 +63,14 @@ def test_a_revealing_name_is_generalised_but_common_words_and_clean_documents_st
     assert [row.sanitized for row in rows[4:]] == CORPUS[4:] + ["Zebulon phones [phone]"] * 5
 
 
+def test_a_name_is_revealing_however_far_from_the_address_it_stands(spark):
+    filler = "a quiet letter about the garden " * 100
+    letters = [f"Quenby, {number}: {filler}pat@mail.example" for number in (0, 1, 1, 1)]
+    rows = sorted(sanitize(documents(spark, [*letters, *CORPUS[4:]])).collect())
+    assert [row.sanitized for row in rows[:4]] == [f"qu*, {number}: {filler}[email]" for number in (0, 1, 1, 1)]
+    assert [row.sanitized for row in rows[4:]] == CORPUS[4:]
+
+
 def test_a_taxonomy_gives_the_narrowest_safe_term_and_otherwise_the_term_goes(spark):
     cases = [f"Case {number} has Glim Fever, takes zorvex and shows blueing" for number in range(4)]
     broader = [("aspirin", "drug"), ("case", "thing"), *(("zorvex", name) for name in ("antiglimmal", "drug", "thing"))]
