@@ -4,7 +4,8 @@ Every node gets a density: its characters per tag, scaled down by its share of l
 density sum adds up the densities of its children. The subtree with the largest sum is the
 article. The lowest density on the path from there to the body is the page's threshold: lists of
 links below it are taken out, and further subtrees above it are added unless the first one is a
-whole article with its headline.
+whole article with its headline. The largest sum is sought in the whole body. An ``<article>`` or
+``<main>`` counts only if the winner lies inside it, and then says how far the winner is widened.
 
 Density cannot tell a long reader comment or legal notice from an article. Elements that the page
 itself marks as such, by tag, role, class or id, therefore count as holding no text.
@@ -134,14 +135,14 @@ class _Densities:
     def content(self) -> list[bool]:
         """Whether each node belongs to the article."""
         nodes = range(len(self._tags))
-        headline = next((node for node in nodes if self._tags[node] == "h1" and self._chars[node]), None)
-        scope = self._declared_scope(headline)
+        densest = max(nodes, key=self._sums.__getitem__)
+        headline = self._headline(densest)
+        scope = self._declared_scope(densest, headline)
         inside = {scope}
         for node in nodes[scope + 1 :]:
             if self._chars[node] and self._parents[node] in inside:
                 inside.add(node)
 
-        densest = max(sorted(inside), key=self._sums.__getitem__)
         threshold = min(self._density[node] for node in self._path(densest))
         article, *around = self._path(self._whole_article(densest, scope, headline))
         chosen = {article} | ({headline} & inside)
@@ -162,14 +163,29 @@ class _Densities:
             path.append(self._parents[path[-1]])
         return path
 
-    def _declared_scope(self, headline: int | None) -> int:
-        """Where the page says its article is: around the headline, in its main part or in its only article."""
+    def _headline(self, densest: int) -> int | None:
+        """The first ``h1`` that does not belong to an article beside the densest subtree."""
+        around = set(self._path(densest))
+        within, foreign = {densest}, set()
+        for node in range(1, len(self._tags)):
+            tag, parent = self._tags[node], self._parents[node]
+            if parent in within:
+                within.add(node)
+            elif parent in foreign or (tag == "article" and node not in around):
+                foreign.add(node)
+            if tag == "h1" and self._chars[node] and node not in foreign:
+                return node
+        return None
+
+    def _declared_scope(self, densest: int, headline: int | None) -> int:
+        """The headline's article, the main part or the only article, if it holds the densest subtree; else the body."""
+        around = set(self._path(densest))
         for node in self._path(headline or 0):
-            if self._tags[node] == "article":
+            if self._tags[node] == "article" and node in around:
                 return node
         for tag in ("main", "article"):
             declared = [node for node, name in enumerate(self._tags) if name == tag and self._chars[node]]
-            if len(declared) == 1:
+            if len(declared) == 1 and declared[0] in around:
                 return declared[0]
         return 0
 

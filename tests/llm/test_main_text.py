@@ -44,6 +44,17 @@ def test_density_alone_finds_an_untitled_article_in_two_parts():
     assert article_text(page) == "\n\n".join(prose(seed, 50) for seed in range(1, 5))
 
 
+@pytest.mark.parametrize(
+    "teaser",
+    ["<article><p>{}</p></article>", "<article><h1>Next</h1><p>{}</p></article>", "<main><p>{}</p></main>"],
+    ids=["article", "titled article", "main"],
+)
+@pytest.mark.parametrize("title", [TITLE, f"<h2>{BLOCKS[0]}</h2>"], ids=["h1", "h2"])
+def test_a_dense_story_wins_over_a_tagged_teaser(teaser, title):
+    story, teaser = f"<div>{title}{BODY}</div>", teaser.format(prose(8, 12))
+    assert article_text(story + teaser) == article_text(teaser + story) == "\n\n".join(BLOCKS)
+
+
 def test_links_and_tags_lower_the_density():
     plain, tagged, linked = (composite_density(500, *node, 0.2) for node in [(2, 0, 0), (20, 0, 0), (20, 400, 10)])
     assert plain > tagged > linked
