@@ -3,8 +3,12 @@
 A text is the set of its word shingles, weighted by TF-IDF so that boilerplate counts for less.
 Two texts are linked if their exact weighted Jaccard similarity reaches the threshold.
 
+Copies make their own shingles frequent, so under plain IDF an edit would weigh the more the larger
+its group is. Each text therefore has a ceiling, the IDF of its own bulk, and in a pair no shingle
+weighs more than the lower of the two ceilings. Shingles commoner than that still count for less.
+
 1. Identical texts are reduced to one. Frequencies are counted over the distinct texts.
-2. A text whose unique shingles weigh too much for it to reach the threshold with anything is done.
+2. A text with too many unique shingles to reach the threshold with anything is done.
 3. The others are sketched by improved consistent weighted sampling, and the sketch is banded.
 4. Every text is verified against the most typical text of each of its buckets. That settles most
    groups, however large, in linear work.
@@ -20,6 +24,7 @@ so null and repeated ids are no obstacle; a null id sorts last. No rows give no
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +44,8 @@ from lapledger.operators.joins import lookup
 from lapledger.runtime.scratch import materialize, scratch_scope
 
 _SKETCHES = (
-    "text_no long, total double, typicality double, load long, buckets array<long>, elements binary, weights binary"
+    "text_no long, length long, ceiling float, typicality double, load long, buckets array<long>,"
+    " elements binary, weights binary"
 )
 _LINKS = "text_no long, linked_to long"
 _ROUNDING_MARGIN = 1e-9
@@ -50,8 +56,9 @@ class Likeness:
     """What counts as a near duplicate, and how the work is portioned.
 
     With 25 bands of 5 samples, a pair at a similarity of 0.8 shares no bucket once in 20,000
-    times, and a pair at 0.85 once in two million. A block of a tile holds about ``block_shingles``
-    shingles and at most about ``block_texts`` texts.
+    times, and a pair at 0.85 once in two million; more often if their ceilings differ, as each is
+    sketched under its own. A block of a tile holds about ``block_shingles`` shingles and at most
+    about ``block_texts`` texts.
     """
 
     threshold: float = 0.8
@@ -131,7 +138,7 @@ def _components(sketches: DataFrame, likeness: Likeness) -> DataFrame:
         seated = lookup(seats, hosts.where("undecided"), ["bucket"])
         members = seated.select(arena, text_no, "load", settled.alias("settled"))
         blocked = assign_blocks(materialize(members.distinct()), ["arena"], "text_no", likeness.block_shingles)
-        loaded = lookup(blocked, sketches.select(text_no, "total", "elements", "weights"), ["text_no"])
+        loaded = lookup(blocked, sketches.select(text_no, "length", "ceiling", "elements", "weights"), ["text_no"])
         return store(compare_tiles(loaded, ["arena"], lambda *tile: _verify(*tile, likeness.threshold), _LINKS)).rows
 
     early = connected_components(verified(sketches.withColumn("component", text_no), settled=text_no != arena))
@@ -146,19 +153,22 @@ def _sketch(texts: WeightedTexts, likeness: Likeness) -> list[dict]:
     verification. Each repeat of a shingle becomes an element of its own, which turns the sum of
     smaller weights into a plain weighted intersection.
     """
-    weights = texts.tf * texts.idf.astype(np.float64)
-    totals, shareable = sums(weights, texts.edges), sums(weights * texts.is_shared, texts.edges)
+    lengths, shareable = sums(texts.tf, texts.edges), sums(texts.tf * texts.is_shared, texts.edges)
     rows = []
-    for text in np.flatnonzero((totals > 0) & (shareable >= (likeness.threshold - _ROUNDING_MARGIN) * totals)):
+    for text in np.flatnonzero((lengths > 0) & (shareable >= (likeness.threshold - _ROUNDING_MARGIN) * lengths)):
         own = slice(texts.edges[text], texts.edges[text + 1])
-        samples = consistent_samples(texts.shingles[own], weights[own], likeness.bands * likeness.samples_per_band)
+        idf = np.sort(np.repeat(texts.idf[own], texts.tf[own])).astype(np.float64)
+        ceiling = _ceiling(idf, likeness.threshold)
+        weights = texts.tf[own] * np.minimum(texts.idf[own] / ceiling, 1)
+        samples = consistent_samples(texts.shingles[own], weights, likeness.bands * likeness.samples_per_band)
         repeats = texts.tf[own] * texts.is_shared[own]
         elements = np.repeat(texts.shingles[own], repeats) + scramble(ranges(0, repeats).view(np.uint64))
         rows.append(
             {
                 "text_no": texts.rows["text_no"][text].as_py(),
-                "total": totals[text],
-                "typicality": texts.tf[own].sum() / totals[text],
+                "length": len(idf),
+                "ceiling": ceiling,
+                "typicality": 1 / idf.mean(),
                 "load": max(len(elements), likeness.block_shingles // likeness.block_texts),
                 "buckets": band_keys(samples, likeness.bands),
                 "elements": elements.tobytes(),
@@ -168,12 +178,29 @@ def _sketch(texts: WeightedTexts, likeness: Likeness) -> list[dict]:
     return rows
 
 
+def _ceiling(ascending_idf: np.ndarray, threshold: float) -> np.float32:
+    """The mean IDF of a text's bulk: the rarer half of what is left without the share that edits may take up."""
+    unedited = max(1, math.ceil(threshold * len(ascending_idf)))
+    return np.float32(ascending_idf[unedited // 2 : unedited].mean())
+
+
 def _verify(tile: pa.Table, left: np.ndarray, right: np.ndarray, threshold: float) -> pa.Table:
     """The links of a tile, thinned to one per text without disconnecting anything."""
+    if not len(left) or not len(right):
+        return pa.table({"text_no": tile["text_no"][:0], "linked_to": tile["text_no"][:0]})
     elements, sizes = unpack(tile["elements"], np.uint64)
-    totals = tile["total"].to_numpy()
-    shared = shared_weights(elements, unpack(tile["weights"], np.float32)[0], sizes, left, right)
-    similarity = shared / (totals[left, None] + totals[right] - shared)
+    idf, lengths, ceilings = unpack(tile["weights"], np.float32)[0], tile["length"], tile["ceiling"].to_numpy()
+    idf_by_text = np.split(idf.astype(np.float64), np.cumsum(sizes)[:-1])
+
+    def weight(text: int, others: np.ndarray) -> np.ndarray:
+        """What a text weighs beside each of the others. Its unique shingles are never below a ceiling."""
+        ascending, lower = np.sort(idf_by_text[text]), np.minimum(ceilings[text], ceilings[others])
+        below = np.searchsorted(ascending, lower)
+        return np.append(0, ascending.cumsum())[below] + (lengths[text].as_py() - below) * lower
+
+    shared = shared_weights(elements, np.minimum(idf, np.repeat(ceilings, sizes)), sizes, left, right)
+    both = np.array([weight(text, right) for text in left]) + np.array([weight(text, left) for text in right]).T
+    similarity = shared / (both - shared)
     i, j = np.nonzero((similarity >= threshold - _ROUNDING_MARGIN) & (left[:, None] < right))
     numbers, rank = np.unique(tile["text_no"].to_numpy(), return_inverse=True)
     linked_to = numbers[smallest_reachable(rank[left[i]], rank[right[j]], len(numbers))]

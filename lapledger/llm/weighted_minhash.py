@@ -44,8 +44,9 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
 def shared_weights(
     elements: np.ndarray, weights: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
-    """The weight that each left set has in common with each right set; an element weighs the same in all sets.
+    """The weight that each left set has in common with each right set, by the smaller of their weights.
 
+    Of any two sets, one must be the lighter in all the elements that they share.
     This is the product of the two incidence matrices, taken over the elements that two sets have.
     """
     owners = np.repeat(np.arange(len(sizes)), sizes)
@@ -63,5 +64,5 @@ def shared_weights(
         part = slice(*np.searchsorted(places, [start, start + width]))
         matrix = np.zeros((len(sizes), min(width, common - start)))
         matrix[owners[entries[part]], places[part] - start] = weights[entries[part]]
-        shared += matrix[left] @ np.sign(matrix[right]).T
+        shared += np.minimum(matrix[left] @ np.sign(matrix[right]).T, np.sign(matrix[left]) @ matrix[right].T)
     return shared

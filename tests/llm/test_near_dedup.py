@@ -1,7 +1,9 @@
 import math
 import random
 import re
+import statistics
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -24,11 +26,19 @@ def by_brute_force(texts):
         tf[doc_id] = Counter(tuple(split[at : at + 5]) for at in range(max(len(split) - 4, bool(split))))
     holders = Counter(shingle for counts in tf.values() for shingle in counts)
 
-    def weight(counts):
-        return sum(count * (1 + math.log((1 + len(tf)) / (1 + holders[shingle]))) for shingle, count in counts.items())
+    def idf(shingle):
+        return 1 + math.log((1 + len(tf)) / (1 + holders[shingle]))
+
+    def ceiling(counts):
+        unedited = sorted(map(idf, counts.elements()))[: math.ceil(0.8 * counts.total())]
+        return statistics.mean(unedited[len(unedited) // 2 :])
+
+    def weight(counts, pair):
+        most = min(ceiling(tf[text]) for text in pair)
+        return sum(count * Fraction(min(idf(shingle), most)) for shingle, count in counts.items())
 
     overlapping = ((a, b) for a, b in combinations(tf, 2) if not tf[a].keys().isdisjoint(tf[b]))
-    links = [(a, b) for a, b in overlapping if weight(tf[a] & tf[b]) >= 0.8 * weight(tf[a] | tf[b])]
+    links = [(a, b) for a, b in overlapping if 5 * weight(tf[a] & tf[b], (a, b)) >= 4 * weight(tf[a] | tf[b], (a, b))]
     groups = components_by_brute_force(tf, links)
     return [(doc_id, groups[first[text]], doc_id == groups[first[text]]) for doc_id, text in enumerate(texts)]
 
@@ -64,6 +74,24 @@ def test_groups_around_the_threshold_equal_brute_force_in_small_shards_and_tiles
     assert_rows(near_duplicate_groups(documents(spark, texts), finely_portioned), expected)
 
 
+@pytest.mark.parametrize("copies", [3, 300])
+def test_lightly_edited_copies_form_one_group_however_many_they_are(spark, copies):
+    texts = [" ".join(words(7, 150))]
+    for copy in range(copies):
+        edited = words(7, 150)
+        edited[5 + copy % 60], edited[80 + copy % 59] = f"first{copy}", f"second{copy}"
+        texts.append(" ".join(edited))
+    strangers = [prose(seed, 80) for seed in range(100, 130)]
+    expected = [(own, own if own > copies else 0, not 0 < own <= copies) for own in range(len(texts + strangers))]
+    assert_rows(near_duplicate_groups(documents(spark, texts + strangers)), expected)
+
+
+def test_a_footer_that_unrelated_texts_carry_counts_for_less_than_the_body(spark):
+    texts = [prose(100, 100), *(f"{prose(seed, 100)} {prose(8, 45)}" for seed in range(100, 160))]
+    expected = [(own, 0 if own == 1 else own, own != 1) for own in range(len(texts))]
+    assert_rows(near_duplicate_groups(documents(spark, texts)), expected)
+
+
 def test_exactly_one_row_of_each_odd_group_stays_with_all_its_columns(spark):
     long = prose(5, 50_000)
     kept = [(1, "two words"), (3, "words two"), (4, "?!"), (5, "..."), (7, long), (9, ""), (1, "other"), (None, "lone")]
