@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.checks import filled
-from lapledger.operators.joins import lookup
+from lapledger.operators.checks import CheckFailed, filled
+from lapledger.operators.joins import PackedParent, lookup
 from lapledger.plans import cleaning, pit_stops
 from lapledger.plans.pit_stops import ENTRY
 from lapledger.plans.results import TEAM_SEASON
-from lapledger.runtime.scratch import scratch_path
+from lapledger.runtime.scratch import materialize, scratch_path, scratch_scope
+from lapledger.runtime.session import RELEASE_SHUFFLES
 from lapledger.sources.schemas import DOUBLE, LONG, PROCESSED, TEXT, schema
 from lapledger.sources.versioned import PARENT_IDS, AppendTable, KeyedTable
 from lapledger.streaming import runner
@@ -19,6 +22,11 @@ from lapledger.streaming.state import first_sightings
 
 STOP = (*ENTRY, "stop")
 RUNNING_AVERAGES = schema(*PROCESSED["avg_pit_stop"], service_stops=LONG, service_ms=DOUBLE)
+MATCHES = schema(
+    result_id=LONG, stop=LONG, race_id=LONG, driver_id=LONG, constructor_id=LONG, lap=LONG, duration_seconds=DOUBLE
+)
+
+_RESULTS_OF_A_CROWDED_RACE = 100
 
 
 def track_team_averages(feed: DataFrame, results: DataFrame, races: DataFrame, target: Target) -> RunningJob:
@@ -58,18 +66,59 @@ def _add_up(totals: DataFrame) -> DataFrame:
 def match_stops_to_results(stop_feed: DataFrame, result_feed: DataFrame, target: Target, salts: int = 8) -> RunningJob:
     """Pair every distinct stop with every result of its entry, whichever side arrives first.
 
-    The results of an entry are spread over ``salts`` state partitions and its stops are offered to
-    each. Raise it, before the first start, if some entry is repeated on a massive scale.
+    No row is too late, so all must be remembered. They are kept once each in the Parquet table ``seen``,
+    which takes far less disk than the state of a streaming join. A batch is matched against the
+    rows of its own races. The results of a crowded race are spread over ``salts`` partitions per entry.
     """
-    stops = first_sightings(stop_feed.select(*STOP, "lap", "milliseconds"), STOP)
-    offered = stops.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    results = result_feed.select(
-        *ENTRY, "result_id", "constructor_id", F.pmod(F.hash("result_id"), F.lit(salts)).alias("salt")
+    stops = stop_feed.select(*STOP, "lap", "milliseconds", F.lit(True).alias("is_stop"))
+    results = result_feed.select(*ENTRY, "result_id", "constructor_id", F.lit(False).alias("is_stop"))
+    arrivals = stops.unionByName(results, allowMissingColumns=True).where(filled(*ENTRY))
+    layouts = {"seen": schema(*arrivals.schema, batch=LONG), "table": MATCHES}
+
+    @scratch_scope()
+    def handle(batch: DataFrame, number: int) -> None:
+        seen, table = (AppendTable(batch.sparkSession, target.path(name), layouts[name]) for name in layouts)
+        if not seen.has(number - 1):
+            raise CheckFailed(f"{seen.folder} lacks the rows of earlier batches; start afresh in a new folder")
+        race_ids = materialize(batch.select("race_id", F.lit(True).alias("is_touched")).distinct())
+        in_range = F.col("race_id").between(*race_ids.agg(F.min("race_id"), F.max("race_id")).first())
+        touched = PackedParent(race_ids, "race_id")
+
+        def remembered() -> DataFrame:
+            return touched.lookup(seen.read().where(in_range)).where("is_touched").drop("is_touched")
+
+        seen.append(_unseen(batch, remembered(), number), number)
+        if not table.has(number):
+            table.append(_new_matches(remembered(), number, salts), number)
+
+    query = runner.start(arrivals, replace(target, settings={**RELEASE_SHUFFLES, **target.settings}), handle)
+    return RunningJob(query, AppendTable(arrivals.sparkSession, target.path("table"), MATCHES))
+
+
+def _unseen(batch: DataFrame, seen: DataFrame, number: int) -> DataFrame:
+    """The results of a batch and one copy of each stop that is new, marked with the batch's number."""
+    arrived = batch.withColumn("batch", F.lit(number).cast("long"))
+    copies = arrived.unionByName(seen).where("is_stop").groupBy(*STOP, "is_stop")
+    stops = copies.agg(F.min("batch").alias("batch"), *(F.first(name).alias(name) for name in ("lap", "milliseconds")))
+    return arrived.where("NOT is_stop").unionByName(stops.where(F.col("batch") == number), allowMissingColumns=True)
+
+
+def _new_matches(seen: DataFrame, number: int, salts: int) -> DataFrame:
+    """The pairs of a stop and a result of which the later one came in batch ``number``."""
+    sizes = seen.where("NOT is_stop").groupBy("race_id").count()
+    crowded = sizes.where(F.col("count") >= _RESULTS_OF_A_CROWDED_RACE).select("race_id", F.lit(salts).alias("salts"))
+    rows = lookup(seen, materialize(crowded), ["race_id"], "left").fillna({"salts": 1})
+    is_new = F.col("batch") == number
+    every_salt, own_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)), F.pmod(F.hash("result_id"), "salts")
+    stops = rows.where("is_stop").select(
+        *STOP, "lap", "milliseconds", is_new.alias("is_new_stop"), every_salt.alias("salt")
     )
-    matches = offered.join(results, [*ENTRY, "salt"]).select(
-        "result_id", "stop", *ENTRY, "constructor_id", "lap", cleaning.seconds().alias("duration_seconds")
+    results = rows.where("NOT is_stop").select(
+        *ENTRY, "result_id", "constructor_id", is_new.alias("is_new_result"), own_salt.alias("salt")
     )
-    return runner.append_to_table(matches, target)
+    key, partitions = [*ENTRY, "salt"], int(seen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = results.repartition(partitions, *key).join(stops.repartition(partitions, *key).hint("merge"), key)
+    return pairs.where("is_new_stop OR is_new_result").withColumn("duration_seconds", cleaning.seconds())
 
 
 def monitor_stoppages(feed: DataFrame, target: Target) -> RunningJob:

@@ -108,6 +108,18 @@ def test_stops_meet_their_results_whichever_comes_first(replay, odd_folder):
     assert_rows(job.table.read(), run_sql(odd_folder, expected).fetchall())
 
 
+def test_matching_remembers_each_stop_once_and_keeps_no_join_state(spark, tmp_path):
+    stops = [made_up.stop(1, 1, number, 20_000) for number in (1, 2, 2)]
+    for batch in range(2):
+        for name, rows in {"pit_stops": stops, "race_results": [made_up.result(1, 1, 1)]}.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            made_up.write_parquet(tmp_path / name / f"{batch}.parquet", name, rows)
+    feeds = (read_feed(spark, str(tmp_path / name), name, 1) for name in ("pit_stops", "race_results"))
+    assert pit_stops.match_stops_to_results(*feeds, Target(str(tmp_path / "job"))).wait().count() == 4
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+    assert spark.read.parquet(str(tmp_path / "job" / "seen" / "rows-*")).where("is_stop").count() == 2
+
+
 def test_the_results_of_a_hot_entry_spread_over_the_state_partitions(spark, tmp_path):
     rows = {"pit_stops": [made_up.stop(1, 1, 1, 20_000)], "race_results": [made_up.result(1, 1, 1) for _ in range(200)]}
     for name in rows:
