@@ -6,9 +6,11 @@ import io
 import math
 import os
 import threading
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -56,6 +58,30 @@ def executed_plan(df: DataFrame) -> str:
     return plan(df)
 
 
+class Work(NamedTuple):
+    jobs: int
+    shuffled_rows: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """What Spark does for ``action``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return work_of_group(spark, group)
+
+
+def work_of_group(spark: SparkSession, group: str) -> Work:
+    core, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    return Work(len(jobs), sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages))
+
+
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run a DuckDB statement over the raw tables of a folder."""
     if folder not in _connections:
