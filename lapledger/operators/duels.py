@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from lapledger.operators import fixed_point
 from lapledger.operators.distribution import Distribution, Tally
 from lapledger.operators.joins import lookup
+from lapledger.operators.resident import repeated_lookup
 from lapledger.runtime.scratch import materialize
 
 _BAND_WIDTH = 0.05
+_LARGEST_LISTED_CONTEST = 6
 
 
 def duel_strengths(
@@ -24,11 +26,27 @@ def duel_strengths(
     Strengths maximise the likelihood in which a beats b with chance ``a / (a + b)``. Everyone also
     wins and loses ``prior_wins`` imagined duels against strength 1, which makes the maximum unique.
     ``tolerance`` is roughly the relative error left in a strength.
+
+    The duels of small contests are added up once per pair of members, so a pass costs the same however
+    often two members met. Only crowded contests, whose pairs would be too many, are revisited.
     """
     known = df.dropna(subset=[*contest, member, place])
     placings = materialize(known.groupBy(*contest, F.col(member).alias("member")).agg(F.min(place).alias("place")))
-    contests = _Contests(placings, contest)
-    totals = materialize(contests.seats.groupBy("member").agg(*(F.sum(name).alias(name) for name in ("duels", "wins"))))
+    sizes = placings.groupBy(*contest).agg((F.count("*") > _LARGEST_LISTED_CONTEST).alias("is_crowded"))
+    crowded = materialize(sizes.where("is_crowded").select(*contest))
+    pairs = materialize(_pairs(lookup(placings, crowded, contest, "left_anti"), contest))
+    crowds = None if crowded.isEmpty() else _Contests(materialize(lookup(placings, crowded, contest)), contest)
+    records = pairs.unionByName(crowds.seats, allowMissingColumns=True) if crowds else pairs
+    totals = materialize(records.groupBy("member").agg(*(F.sum(name).alias(name) for name in ("duels", "wins"))))
+
+    def surpluses(log_strengths: DataFrame) -> DataFrame:
+        met = lookup(with_rivals(log_strengths.toDF("rival", "rival_value")), log_strengths, ["member"])
+        chance = _win_chance(F.col("value") - F.col("rival_value"))
+        expected = F.col("duels") * chance
+        lines = met.select(
+            "member", "value", (F.col("wins") - expected).alias("surplus"), (expected * (1 - chance)).alias("curvature")
+        )
+        return lines.unionByName(crowds.surpluses(log_strengths)) if crowds else lines
 
     def newton_step(log_strengths: DataFrame) -> DataFrame:
         chance = _win_chance(F.max("value"))
@@ -36,7 +54,7 @@ def duel_strengths(
         curvature = F.sum("curvature") + 2 * prior_wins * chance * (1 - chance)
         stiffness = F.greatest(curvature, F.abs(gradient))
         return (
-            contests.surpluses(log_strengths)
+            surpluses(log_strengths)
             .groupBy("member")
             .agg(
                 (gradient / stiffness).alias("move"),
@@ -45,12 +63,24 @@ def duel_strengths(
             )
         )
 
-    solved = fixed_point.solve(totals, "member", newton_step, tolerance)
+    with repeated_lookup(pairs, ["rival"]) as with_rivals:
+        solved = fixed_point.solve(totals, "member", newton_step, tolerance)
     return totals.join(solved, "member").select(
         F.col("member").alias(member), "duels", "wins", F.exp("value").alias("strength")
     )
 
 
+def _pairs(placings: DataFrame, contest: Sequence[str]) -> DataFrame:
+    """The ``duels`` and ``wins`` of each ``member`` against each ``rival``, over contests that are all small."""
+    fields = placings.groupBy(*contest).agg(F.collect_list(F.struct("member", "place")).alias("field"))
+    duels = fields.withColumn("own", F.explode("field")).withColumn("other", F.explode("field"))
+    return (
+        duels.where(F.col("own.place") != F.col("other.place"))
+        .groupBy(F.col("own.member").alias("member"), F.col("other.member").alias("rival"))
+        .agg(F.count("*").alias("duels"), F.count_if(F.col("own.place") < F.col("other.place")).alias("wins"))
+    )
+
+
 def _win_chance(lead: Column) -> Column:
     return 1 / (1 + F.exp(-lead))
 

@@ -7,13 +7,15 @@ grows with the data. Here they stay in a table throughout.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lapledger.functions.numeric import add_up
+from lapledger.operators.resident import cache_now, hold, partitions_for
 from lapledger.runtime.scratch import ScratchTable
 
 logger = logging.getLogger(__name__)
@@ -22,6 +24,9 @@ _REMEMBERED_STEPS = 8
 _SETBACK_FACTOR = 4.0
 _RIDGE = 1e-10
 
+# A step as it is stored and as it is cached.
+_Step = tuple[ScratchTable, DataFrame]
+
 
 class NotConverged(RuntimeError):
     """The iteration did not reach the requested tolerance."""
@@ -39,49 +44,67 @@ def solve(
     ``step`` takes the current values and returns per key a ``move``, the ``stiffness`` of that
     unknown and its remaining ``error``. Each next guess mixes the last few outcomes (Anderson 1965),
     which needs far fewer passes than plain repetition when hubs tie many unknowns together. Every
-    pass is written to shared storage, and only a few dot products leave the executors.
+    pass is written to shared storage once and then cached by key, so the earlier ones never move
+    again, and only a few dot products leave the executors.
     """
-    values = unknowns.select(key, F.lit(0.0).alias("value"))
-    state, products = None, np.empty((0, 0))
-    for iteration in range(1, max_iterations + 1):
-        kept = min(len(products), _REMEMBERED_STEPS - 1)
-        previous = state
-        state, error, newest = _advance(values, key, step, kept)
-        if previous:
-            previous.discard()
-        logger.debug("iteration %d: largest error %s", iteration, error)
-        if error <= tolerance:
-            return state.rows.select(key, F.col("outcome_0").alias("value"))
-
-        history = state.rows.drop("error")
-        if kept > 1 and newest[0] > _SETBACK_FACTOR * products[0, 0]:
-            # The mix overshot: forget it and go on from the last plain step.
-            history = history.select(key, F.col("outcome_1").alias("outcome_0"), F.col("strain_1").alias("strain_0"))
-            products = products[:1, :1]
-        else:
-            products = np.pad(products[:kept, :kept], (1, 0))
-            products[0, :] = products[:, 0] = newest
-        mix = add_up(F.col(f"outcome_{age}") * float(share) for age, share in enumerate(_mixing_shares(products)))
-        values = history.withColumn("value", mix)
-    raise NotConverged(f"the error is still {error} after {max_iterations} iterations")
-
-
-def _advance(
-    values: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], kept: int
-) -> tuple[ScratchTable, float, list[float]]:
-    """Store one more step beside the ``kept`` latest ones; measure its error and its overlap with them."""
-    history = values.join(step(values.select(key, "value")), key).select(
-        key,
-        "error",
-        (F.col("value") + F.col("move")).alias("outcome_0"),
-        (F.col("move") * F.sqrt("stiffness")).alias("strain_0"),
-        *(F.col(f"{part}_{age}").alias(f"{part}_{age + 1}") for age in range(kept) for part in ("outcome", "strain")),
+    partitions = partitions_for(unknowns)
+    values = hold(unknowns.select(key, F.lit(0.0).alias("value")), [key], partitions)
+    history: list[_Step] = []
+    products = np.empty((0, 0))
+    try:
+        for iteration in range(1, max_iterations + 1):
+            kept = min(len(history), _REMEMBERED_STEPS - 1)
+            moves = step(values.select(key, "value")).repartition(partitions, key)
+            state, error, newest = _advance(values, key, moves, kept)
+            logger.debug("iteration %d: largest error %s", iteration, error)
+            if error <= tolerance:
+                return state.rows.select(key, F.col("outcome").alias("value"))
+
+            values.unpersist()
+            if kept > 1 and newest[0] > _SETBACK_FACTOR * products[0, 0]:
+                # The mix overshot: forget it and go on from the last plain step.
+                state.discard()
+                _forget(history, keep=1)
+                products = products[:1, :1]
+            else:
+                _forget(history, keep=kept)
+                history.insert(0, (state, hold(state.rows, [key], partitions)))
+                products = np.pad(products[:kept, :kept], (1, 0))
+                products[0, :] = products[:, 0] = newest
+            values = cache_now(_mix(history, key, _mixing_shares(products)))
+        raise NotConverged(f"the error is still {error} after {max_iterations} iterations")
+    finally:
+        values.unpersist()
+        _forget(history, keep=0)
+
+
+def _advance(values: DataFrame, key: str, moves: DataFrame, kept: int) -> tuple[ScratchTable, float, list[float]]:
+    """Store one more step; measure its error and its overlap with itself and the ``kept`` latest ones."""
+    moved = values.join(moves.hint("merge"), key).withColumns(
+        {"outcome": F.col("value") + F.col("move"), "strain": F.col("move") * F.sqrt("stiffness")}
     )
-    overlaps = (F.sum(F.col("strain_0") * F.col(f"strain_{age}")).alias(f"overlap_{age}") for age in range(kept + 1))
+    strains = ["strain", *(f"strain_{age}" for age in range(kept))]
+    overlaps = (F.sum(F.col("strain") * F.col(name)).alias(name) for name in strains)
     measured = Observation()
-    state = ScratchTable(history.observe(measured, F.zeroifnull(F.max("error")).alias("error"), *overlaps))
+    watched = moved.observe(measured, F.zeroifnull(F.max("error")).alias("error"), *overlaps)
+    state = ScratchTable(watched.select(key, "outcome", "strain"))
     figures = measured.get
-    return state, figures["error"], [figures[f"overlap_{age}"] for age in range(kept + 1)]
+    return state, figures["error"], [figures[name] for name in strains]
+
+
+def _mix(history: Sequence[_Step], key: str, shares: np.ndarray) -> DataFrame:
+    """The next guess as ``value``, beside the strains of the steps that it is mixed from."""
+    steps = (held.toDF(key, f"outcome_{age}", f"strain_{age}") for age, (_, held) in enumerate(history))
+    joined = reduce(lambda newer, older: newer.join(older.hint("merge"), key), steps)
+    mix = add_up(F.col(f"outcome_{age}") * float(share) for age, share in enumerate(shares))
+    return joined.select(key, mix.alias("value"), *(f"strain_{age}" for age in range(len(history))))
+
+
+def _forget(history: list[_Step], keep: int) -> None:
+    while len(history) > keep:
+        stored, held = history.pop()
+        held.unpersist()
+        stored.discard()
 
 
 def _mixing_shares(products: np.ndarray) -> np.ndarray:
