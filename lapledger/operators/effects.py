@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators import fixed_point
-from lapledger.operators.joins import lookup
+from lapledger.operators.resident import repeated_lookup
 from lapledger.runtime.scratch import materialize
 
 
@@ -21,7 +21,8 @@ def two_way_effects(
     plus its effect. The rows are reduced once to one link per member and team; each pass then
     solves the teams exactly and moves the members. The equations are diagonally dominant by
     ``penalty``, so no effect is further from the optimum than the largest gradient divided by
-    ``penalty``, and that bound is what ``tolerance`` limits.
+    ``penalty``, and that bound is what ``tolerance`` limits. The links stay cached by member and by
+    team, so a pass shuffles only effects and partial sums.
     """
     if penalty <= 0:
         raise ValueError("the effects are only unique under a positive penalty")
@@ -32,25 +33,27 @@ def two_way_effects(
         .agg(F.count("*").alias("rows"), F.sum(F.col(measure).cast("double")).alias("total"))
     )
     mean = links.agg(F.zeroifnull(F.sum("total") / F.sum(rows))).first()[0]
-    unexplained = F.col("total") - rows * (mean + F.col("value"))
     stiffness = F.sum(rows) + penalty
 
+    def unexplained(by: str) -> Column:
+        return F.sum(F.col("total") - rows * (mean + F.col(by)))
+
     def team_effects(members: DataFrame) -> DataFrame:
-        effect = F.sum(unexplained) / stiffness
-        return lookup(links, members, [member]).groupBy(*team).agg(F.sum(rows).alias("rows"), effect.alias("effect"))
+        effect = unexplained("value") / stiffness
+        return with_members(members).groupBy(*team).agg(F.sum(rows).alias("rows"), effect.alias("effect"))
 
     def step(members: DataFrame) -> DataFrame:
-        both = lookup(lookup(links, team_effects(members).drop("rows"), team), members, [member])
-        gradient = F.sum(unexplained - rows * F.col("effect")) - penalty * F.max("value")
-        return both.groupBy(member).agg(
-            (gradient / stiffness).alias("move"),
-            stiffness.alias("stiffness"),
-            (F.abs(gradient) / penalty).alias("error"),
-        )
-
-    sizes = links.groupBy(member).agg(F.sum(rows).alias("rows"))
-    members = fixed_point.solve(sizes, member, step, tolerance)
+        linked = with_teams(team_effects(members).drop("rows"))
+        pulls = linked.groupBy(member).agg(unexplained("effect").alias("pull"), stiffness.alias("stiffness"))
+        gradient = F.col("pull") - F.col("stiffness") * F.col("value")
+        move, error = gradient / F.col("stiffness"), F.abs(gradient) / penalty
+        return pulls.join(members, member).select(member, move.alias("move"), "stiffness", error.alias("error"))
+
+    sizes = materialize(links.groupBy(member).agg(F.sum(rows).alias("rows")))
+    with repeated_lookup(links, [member]) as with_members, repeated_lookup(links, team) as with_teams:
+        members = fixed_point.solve(sizes, member, step, tolerance)
+        teams = materialize(team_effects(members))
     return (
         sizes.join(members, member).select(member, rows, (mean + F.col("value")).alias("level")),
-        team_effects(members).select(*team, rows, (mean + F.col("effect")).alias("level")),
+        teams.select(*team, rows, (mean + F.col("effect")).alias("level")),
     )

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.operators.duels import duel_strengths
+from lapledger.operators.effects import two_way_effects
 from lapledger.operators.resident import repeated_lookup
 from lapledger.runtime.scratch import materialize
 from tests.support import assert_rows, work_of
@@ -25,3 +26,8 @@ def test_a_repeated_lookup_spreads_a_hot_key_and_shuffles_only_the_parent(spark,
         assert_rows(join(parent), rows.join(parent, "key").collect())
         assert work_of(spark, join(parent).collect).shuffled_rows < 20
         assert join(parent).where("key = 0").select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_links_between_members_and_teams_are_not_shuffled_again_in_every_pass(spark):
+    rows = spark.range(6000).selectExpr("id % 60 AS driver", "id div 60 AS team", "pmod(hash(id), 9) + id % 3 AS place")
+    assert work_of(spark, lambda: two_way_effects(rows, "place", "driver", ["team"], 10)).shuffled_rows < 5 * 6000
