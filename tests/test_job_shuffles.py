@@ -3,6 +3,7 @@
 import pytest
 
 from lapledger.jobs import clean
+from lapledger.plans import results
 from tests import made_up
 from tests.support import work_of
 
@@ -18,3 +19,9 @@ def test_cleaning_shuffles_neither_results_nor_stops(spark, tmp_path):
     tables["pit_stops"] = [made_up.stop(1, 1, number, 20_000) for number in range(FACTS)]
     raw = made_up.export_csv(made_up.write_tables(tmp_path / "tables", **tables), tmp_path / "raw")
     assert work_of(spark, lambda: clean.build_clean_layer(spark, raw, str(tmp_path / "clean"))).shuffled_rows < FACTS
+
+
+def test_results_get_their_season_where_they_lie(spark):
+    rows = spark.range(FACTS).selectExpr("id % 9 AS race_id", "id AS grid", "id AS position")
+    races = spark.range(9).selectExpr("id AS race_id", "2012 + id AS year")
+    assert work_of(spark, lambda: results.enrich_all(rows, races).collect()).shuffled_rows < FACTS
