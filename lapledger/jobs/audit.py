@@ -10,6 +10,7 @@ from lapledger.operators.reshape import aggregate_lines
 from lapledger.plans import results
 from lapledger.plans.archive import Archive
 from lapledger.plans.audits import per_table
+from lapledger.runtime.scratch import scratch_scope
 from lapledger.sources.layers import Layer
 from lapledger.sources.schemas import CLEAN, PROCESSED
 
@@ -22,7 +23,9 @@ def audit_processed_nulls(spark: SparkSession, processed_folder: str, clean_fold
     """
     processed = Layer(spark, processed_folder, PROCESSED).load(allow_empty=True)
     races = Layer(spark, clean_folder, CLEAN).load("races", allow_empty=True)["races"]
-    return per_table({**processed, "frame_before_drop": layer_candidates(processed, races)}, _nulls_by_season)
+    with scratch_scope() as scope:
+        tables = {**processed, "frame_before_drop": layer_candidates(processed, races)}
+        return scope.keep(per_table(tables, _nulls_by_season))
 
 
 def _nulls_by_season(table: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lapledger.jobs import clean
+from lapledger.jobs import clean, frame
 from lapledger.plans import results
 from tests import made_up
 from tests.support import work_of
@@ -25,3 +25,11 @@ def test_results_get_their_season_where_they_lie(spark):
     rows = spark.range(FACTS).selectExpr("id % 9 AS race_id", "id AS grid", "id AS position")
     races = spark.range(9).selectExpr("id AS race_id", "2012 + id AS year")
     assert work_of(spark, lambda: results.enrich_all(rows, races).collect()).shuffled_rows < FACTS
+
+
+def test_finishers_are_shuffled_for_their_pit_mean_but_not_for_their_circuit(spark):
+    team = "id % 2 AS constructor_id", "2021 + id % 3 AS year"
+    rows = spark.range(FACTS).selectExpr("id % 9 AS race_id", "id + 1 AS grid", "id AS position", "'2021' AS era", *team)
+    layer = {"results": rows, "avg_pit_stop": spark.range(1).selectExpr("22.5D AS avg_pit_stop_duration", *team)}
+    races = spark.range(9).selectExpr("id AS race_id", "id AS circuit_id")
+    assert work_of(spark, lambda: frame.layer_candidates(layer, races).collect()).shuffled_rows < 1.5 * FACTS
