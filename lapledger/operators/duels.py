@@ -34,8 +34,8 @@ def duel_strengths(
     placings = materialize(known.groupBy(*contest, F.col(member).alias("member")).agg(F.min(place).alias("place")))
     sizes = placings.groupBy(*contest).agg((F.count("*") > _LARGEST_LISTED_CONTEST).alias("is_crowded"))
     crowded = materialize(sizes.where("is_crowded").select(*contest))
-    pairs = materialize(_pairs(lookup(placings, crowded, contest, "left_anti"), contest))
     crowds = None if crowded.isEmpty() else _Contests(materialize(lookup(placings, crowded, contest)), contest)
+    pairs = materialize(_pairs(lookup(placings, crowded, contest, "left_anti") if crowds else placings, contest))
     records = pairs.unionByName(crowds.seats, allowMissingColumns=True) if crowds else pairs
     totals = materialize(records.groupBy("member").agg(*(F.sum(name).alias(name) for name in ("duels", "wins"))))
 
