@@ -5,6 +5,7 @@ import re
 import subprocess
 import sys
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -198,3 +199,9 @@ def test_strict_acceptance_names_the_drifted_score_and_the_bias_of_an_underfitte
     with pytest.raises(CheckFailed, match="boosted_rmse") as failure:
         models.model_acceptance_checks(spark, odd_folder, Boosting(trees=2, max_depth=1), recorded, strict=True)
     assert re.findall(r"'check_name': '(\w+)'", str(failure.value)) == ["boosted_rmse", "residual_bias"]
+
+
+def test_acceptance_checks_apply_each_model_to_the_test_rows_once(spark, odd_folder):
+    with patch.object(Model, "predict", autospec=True, side_effect=Model.predict) as predict:
+        assert models.model_acceptance_checks(spark, odd_folder, Boosting(trees=2, max_depth=1)).count() == 6
+    assert predict.call_count == 2
