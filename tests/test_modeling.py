@@ -205,3 +205,10 @@ def test_acceptance_checks_apply_each_model_to_the_test_rows_once(spark, odd_fol
     with patch.object(Model, "predict", autospec=True, side_effect=Model.predict) as predict:
         assert models.model_acceptance_checks(spark, odd_folder, Boosting(trees=2, max_depth=1)).count() == 6
     assert predict.call_count == 2
+
+
+def test_shuffling_features_computes_the_test_rows_once(spark, boosted, divided):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: reads.add(1) or True, "boolean").asNondeterministic()
+    explain.permutation_importance(boosted, scoring.held_out_rows(divided).where(counted("row_key"))).collect()
+    assert reads.value == 800
