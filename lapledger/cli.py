@@ -39,6 +39,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "stop on problems that are otherwise only logged"},
     "--only": {"choices": list(stages.STAGES), "help": "run just this stage"},
     "--force": {"action": "store_true", "help": "rebuild stages that are up to date"},
+    "--compression": {"choices": ["gzip"], "help": "compress the CSV files of the layers"},
     "--seasons": {"type": int, "nargs": "+", "help": "republish just these years"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--files-per-batch": {"type": int},
@@ -84,9 +85,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
 
     seasons = ("--first-season", "--last-season")
-    command("run", stages.run_stages, *seasons, "--only", "--force", "--strict")
-    command("clean", clean.build_clean_layer, *seasons, "--strict")
-    command("features", features.build_processed_layer, "--strict")
+    command("run", stages.run_stages, *seasons, "--only", "--force", "--strict", "--compression")
+    command("clean", clean.build_clean_layer, *seasons, "--strict", "--compression")
+    command("features", features.build_processed_layer, "--strict", "--compression")
     command("explore", exploration.build_exploration_report)
     command("hypotheses", hypotheses.build_hypothesis_report)
     command("train", training.train_models, "--strict")

@@ -265,3 +265,10 @@ def test_what_a_query_delivers_goes_to_the_output_folder_of_the_command_line(spa
     monkeypatch.setitem(cli.QUERIES, "boosting_grid_search", short)
     assert cli.main(["query", "boosting_grid_search", odd_folder, "--output", str(tmp_path / "model")]) == 0
     assert Model.load(spark, str(tmp_path / "model")).regressor.getNumTrees == 1
+
+
+def test_compressed_layers_hold_the_same_rows_and_count_as_finished(spark, raw, odd_folder, tmp_path):
+    assert stages.run_stages(spark, raw, str(tmp_path), compression="gzip") == ["clean", "processed", "frame"]
+    assert {path.suffix for path in tmp_path.rglob("part-*")} == {".gz"}
+    assert_layers_are_right(spark, str(tmp_path), odd_folder)
+    assert stages.run_stages(spark, raw, str(tmp_path)) == []
