@@ -11,7 +11,8 @@ from lapledger import study
 from lapledger.operators.reshape import stack
 from lapledger.plans import exploration, hypotheses
 from lapledger.plans.results import team_points, team_season_rates, with_points_per_race
-from lapledger.runtime.scratch import materialize, scratch_scope
+from lapledger.runtime.scratch import materialize_compact, scratch_scope
+from lapledger.runtime.session import bounded_tasks
 from lapledger.runtime.threads import call_concurrently
 from lapledger.sources.layers import Layer, publish_report
 from lapledger.sources.schemas import PROCESSED
@@ -26,7 +27,12 @@ def build_hypothesis_report(spark: SparkSession, processed_folder: str, report_f
     """
     source = Layer(spark, processed_folder, PROCESSED)
     processed = source.load(allow_empty=True)
-    results, gaps = materialize(processed["results"]), processed["team_season"]
+    with bounded_tasks(spark, processed_folder):
+        return _findings(publish_report(report_folder, _test_tables(spark, processed), {"processed": source.version()}))
+
+
+def _test_tables(spark: SparkSession, processed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    results, gaps = materialize_compact(processed["results"]), processed["team_season"]
     teams = team_points(gaps, processed["avg_pit_stop"])
 
     tests = call_concurrently(
@@ -44,14 +50,13 @@ def build_hypothesis_report(spark: SparkSession, processed_folder: str, report_f
         },
     )
     changes, gap_cohorts = tests.pop("changes"), tests.pop("gaps")
-    tables = {
+    return {
         **tests,
         "position_change_omnibus": changes.omnibus(),
         "position_change_era_pairs": hypotheses.change_pairs(changes),
         "teammate_gap_omnibus": gap_cohorts.omnibus(),
         "teammate_gap_era_comparison": hypotheses.gap_pairs(gap_cohorts),
     }
-    return _findings(publish_report(report_folder, tables, {"processed": source.version()}))
 
 
 def _findings(stored: Mapping[str, DataFrame]) -> DataFrame:

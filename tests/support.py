@@ -65,21 +65,44 @@ class Work(NamedTuple):
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
     """What Spark does for ``action``."""
+    return work_of_group(spark, _run_as_group(spark, action))
+
+
+def most_rows_shuffled_by_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any one task of ``action`` writes to a shuffle or reads from one."""
+    _, stages = _jobs_and_stages(spark, _run_as_group(spark, action))
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in stages:
+        tasks = store.taskList(stage, 0, 2**31 - 1).iterator()
+        while tasks.hasNext():
+            if (metrics := tasks.next().taskMetrics()).isDefined():
+                written, read = metrics.get().shuffleWriteMetrics(), metrics.get().shuffleReadMetrics()
+                most = max(most, written.recordsWritten(), read.recordsRead())
+    return most
+
+
+def _run_as_group(spark: SparkSession, action: Callable[[], object]) -> str:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    return work_of_group(spark, group)
+    return group
 
 
 def work_of_group(spark: SparkSession, group: str) -> Work:
+    jobs, stages = _jobs_and_stages(spark, group)
+    store = spark.sparkContext._jsc.sc().statusStore()
+    return Work(len(jobs), sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages))
+
+
+def _jobs_and_stages(spark: SparkSession, group: str) -> tuple[list[int], set[int]]:
     core, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     core.listenerBus().waitUntilEmpty()
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
-    return Work(len(jobs), sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages))
+    return jobs, stages
 
 
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
