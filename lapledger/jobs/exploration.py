@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lapledger.functions.statistics import pair_sums, pearson_of_sums
 from lapledger.plans import exploration
 from lapledger.plans.results import team_points, with_points_per_race
-from lapledger.runtime.scratch import materialize, scratch_scope
+from lapledger.runtime.scratch import materialize_compact, scratch_scope
+from lapledger.runtime.session import bounded_tasks
 from lapledger.runtime.threads import call_concurrently
 from lapledger.sources.layers import Layer, publish_report
 from lapledger.sources.raw import read_raw_csv
@@ -26,7 +27,16 @@ def build_exploration_report(
     processed = source.load(allow_empty=True)
     clean = Layer(spark, clean_folder, CLEAN).load("races", "constructors", allow_empty=True)
     circuits = read_raw_csv(spark, raw_folder, "circuits")
-    results = materialize(processed["results"].drop("driver_id", "constructor_id", "points", "status_id"))
+    with bounded_tasks(spark, processed_folder):
+        tables = _chart_tables(spark, processed, clean, circuits)
+        charts = publish_report(report_folder, tables, {"processed": source.version()})
+    return _headlines(processed["results"].select("era").distinct(), charts)
+
+
+def _chart_tables(
+    spark: SparkSession, processed: Mapping[str, DataFrame], clean: Mapping[str, DataFrame], circuits: DataFrame
+) -> dict[str, DataFrame]:
+    results = materialize_compact(processed["results"].drop("driver_id", "constructor_id", "points", "status_id"))
     gaps, pit_averages = processed["team_season"], processed["avg_pit_stop"]
     by_circuit = exploration.circuit_eras(results, clean["races"], circuits)
 
@@ -39,7 +49,7 @@ def build_exploration_report(
             "circuits": lambda: exploration.circuit_ranking(by_circuit),
         },
     )
-    tables = {
+    return {
         "grid_finish_counts": exploration.grid_finish_counts(results),
         "position_change_density": ordered["changes"].density(),
         "position_change_summary": exploration.change_summary(ordered["changes"]),
@@ -51,8 +61,6 @@ def build_exploration_report(
         "non_finish_rate_by_era": exploration.non_finish_rates(results),
         "circuit_correlation_ranking": ordered["circuits"],
     }
-    charts = publish_report(report_folder, tables, {"processed": source.version()})
-    return _headlines(processed["results"].select("era").distinct(), charts)
 
 
 def _headlines(eras: DataFrame, charts: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,11 +5,11 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from lapledger.jobs import features, hypotheses
+from lapledger.jobs import exploration, features, hypotheses
 from lapledger.runtime.scratch import materialize_compact
 from lapledger.runtime.session import bounded_tasks, session_settings
 from lapledger.sources.layers import Layer
-from lapledger.sources.schemas import CLEAN, PROCESSED
+from lapledger.sources.schemas import CLEAN, PROCESSED, RAW
 from tests.support import assert_rows, most_rows_shuffled_by_a_task
 
 ENTRIES = 6000
@@ -62,6 +62,15 @@ def test_no_task_of_the_hypothesis_report_groups_most_of_the_races(spark, proces
     assert_rows(report[0].where("test_name = 'position_change_omnibus'").select("n"), [(ENTRIES,)])
 
 
+def test_no_task_of_the_exploration_report_groups_most_of_the_races(spark, processed_folder, clean_folder, tmp_path):
+    (tmp_path / "circuits.csv").write_text(",".join(RAW["circuits"].names) + "\n1,ring,Ring,,,0,0,,\n")
+    folders = processed_folder, clean_folder, str(tmp_path), str(tmp_path / "report")
+    job, report = partial(exploration.build_exploration_report, spark, *folders), []
+    with session_settings(spark, OUTGROWN):
+        assert 0 < most_rows_shuffled_by_a_task(spark, lambda: report.append(job())) < ENTRIES / 2
+    assert_rows(report[0].select("era", "finishers"), [("2022-2024", ENTRIES)])
+
+
 def test_task_sizes_are_put_back_after_a_failure(spark, clean_folder):
     with session_settings(spark, OUTGROWN):
         before = spark.conf.getAll
